@@ -1,0 +1,18 @@
+"""Join helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only when it provably has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap for big
+    inputs; beyond the bound the frame is returned as is and Spark joins it
+    with a shuffle (adaptive execution may still switch to a broadcast once
+    the real size is known).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
