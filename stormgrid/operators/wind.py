@@ -53,14 +53,19 @@ def cell_tiles(cells: DataFrame, tile_deg: float) -> DataFrame:
     )
 
 
-def _tile_cols(lon_lo: Column, lon_hi: Column, tile_deg: float) -> Column:
-    """Wrapped tile columns spanning [lon_lo, lon_hi]; the whole circle if wider."""
+def _with_tile_cols(df: DataFrame, lon_lo: Column, lon_hi: Column, tile_deg: float) -> DataFrame:
+    """Explode rows to the wrapped tile columns spanning [lon_lo, lon_hi] (the whole circle if wider).
+
+    The span is exploded first and wrapped afterwards, so no lambda runs per row.
+    """
     n = _tile_count(tile_deg)
     c0 = F.floor((lon_lo + F.lit(180.0)) / F.lit(tile_deg)).cast("int")
     c1 = F.floor((lon_hi + F.lit(180.0)) / F.lit(tile_deg)).cast("int")
     full = (c1 - c0) >= F.lit(n - 1)
-    span = F.when(full, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.sequence(c0, c1))
-    return F.array_distinct(F.transform(span, lambda c: F.pmod(c, F.lit(n))))
+    lo = F.when(full, F.lit(0)).otherwise(c0)
+    hi = F.when(full, F.lit(n - 1)).otherwise(c1)
+    return df.withColumn("tile_c", F.explode(F.sequence(lo, hi))).withColumn(
+        "tile_c", F.pmod(F.col("tile_c"), F.lit(n)))
 
 
 def _tile_rows(lat_lo: Column, lat_hi: Column, tile_deg: float) -> Column:
@@ -90,8 +95,8 @@ def _near_pairs(points: DataFrame, cells: DataFrame, max_km: float, tile_deg: fl
     worst = F.greatest(F.abs(lat_lo), F.abs(lat_hi))
     # Longitude reach widens with latitude; at or near a pole it is the whole circle.
     half = F.when(worst >= F.lit(89.0), F.lit(360.0)).otherwise(F.lit(reach) / F.cos(F.radians(worst)))
-    tiled = points.withColumn("tile_r", F.explode(_tile_rows(lat_lo, lat_hi, tile_deg))) \
-        .withColumn("tile_c", F.explode(_tile_cols(F.col("lon") - half, F.col("lon") + half, tile_deg)))
+    tiled = _with_tile_cols(points.withColumn("tile_r", F.explode(_tile_rows(lat_lo, lat_hi, tile_deg))),
+                            F.col("lon") - half, F.col("lon") + half, tile_deg)
     ct = cell_tiles(cells, tile_deg).select("cell_id", F.col("lon").alias("_clon"), F.col("lat").alias("_clat"),
                                             "tile_r", "tile_c")
     pairs = tiled.join(ct, ["tile_r", "tile_c"], "inner").drop("tile_r", "tile_c")
@@ -168,8 +173,7 @@ def corridor_tiles(raw: DataFrame, buffer_deg: float = 6.0, tile_deg: float = DE
     ymin = F.least(F.col("y1"), F.col("y2")) - F.lit(buffer_deg)
     ymax = F.greatest(F.col("y1"), F.col("y2")) + F.lit(buffer_deg)
     st = (
-        seg.withColumn("tile_r", F.explode(_tile_rows(ymin, ymax, tile_deg)))
-        .withColumn("tile_c", F.explode(_tile_cols(xmin, xmax, tile_deg)))
+        _with_tile_cols(seg.withColumn("tile_r", F.explode(_tile_rows(ymin, ymax, tile_deg))), xmin, xmax, tile_deg)
         .withColumn("_w", F.lit(-180.0) + F.col("tile_c") * F.lit(tile_deg))
         .withColumn("_s", F.lit(-90.0) + F.col("tile_r") * F.lit(tile_deg))
         .withColumn("_e", F.col("_w") + F.lit(tile_deg))

@@ -15,6 +15,7 @@ and by tile instead of one task per storm.  Order of steps:
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -25,7 +26,8 @@ from stormgrid.functions import geo
 from stormgrid.operators import tracks as trk
 from stormgrid.operators import wind
 from stormgrid.operators.common import broadcast_if_small
-from stormgrid.plans.store import SERIES_PARTITIONS, PublishResult, Warehouse, publish_series, stage_series
+from stormgrid.plans.store import PublishResult, Warehouse, publish_series, replace_runs, stage_series
+from stormgrid.session import cut_lineage
 from stormgrid.schemas import TRACK_KEY
 
 # Sort key for is_ensemble: false, true, then null.
@@ -109,10 +111,25 @@ class ForecastOutput(NamedTuple):
 
 def run_forecast(raw: DataFrame, cells: DataFrame, stored_tracks: DataFrame, insert_time: _dt.datetime,
                  buffer_deg: float = 6.0, max_km: float = 300.0, threshold: float = wind.GALE_MS,
-                 type_id: int = 1, tile_deg: float = wind.DEFAULT_TILE_DEG) -> ForecastOutput:
-    """The whole forecast transformation as lazy DataFrames (nothing is written)."""
-    ok = broadcast_if_small(storms_with_corridor(raw, cells, buffer_deg, tile_deg), MAX_BROADCAST_STORMS)
-    pts = trk.resample_tracks(raw).join(ok, ["basetime", "storm_id"], "left_semi")
+                 type_id: int = 1, tile_deg: float = wind.DEFAULT_TILE_DEG,
+                 materialize: bool = True) -> ForecastOutput:
+    """The whole forecast transformation.
+
+    With ``materialize`` the three results every later step reuses (storms
+    that are not skipped, track ids, and the resampled points with their ids)
+    are checkpointed to the shared folder once, so writing metadata, points
+    and series does not recompute the corridor and resampling each time.
+    """
+    keep = cut_lineage if materialize else (lambda df: df)
+    ok = keep(storms_with_corridor(raw, cells, buffer_deg, tile_deg))
+    ok_b = broadcast_if_small(ok, MAX_BROADCAST_STORMS)
+    meta = keep(assign_track_ids(landed_tracks(raw).join(ok_b, ["basetime", "storm_id"], "left_semi"),
+                                 stored_tracks, insert_time))
+    ids = broadcast_if_small(meta.select(*TRACK_KEY[:3], _ie(), "track_id"), 5_000_000)
+    pts = keep(
+        trk.resample_tracks(raw).join(ok_b, ["basetime", "storm_id"], "left_semi")
+        .withColumn("_ie", _ie()).join(ids, _KEY).drop("_ie")
+    )
     motion = trk.track_motion(pts)
     vec = wind.wind_vectors(motion, cells, max_km, tile_deg).where(wind.gale_filter(F.col("wind"), threshold))
     # A cell within buffer_deg of a resampled point is in the corridor (the point lies on
@@ -125,38 +142,28 @@ def run_forecast(raw: DataFrame, cells: DataFrame, stored_tracks: DataFrame, ins
     far_corridor = wind.corridor_cells(raw.join(far_storms, ["basetime", "storm_id"], "left_semi"), cells,
                                        buffer_deg, tile_deg)
     far = far.join(far_corridor, ["basetime", "storm_id", "cell_id"], "left_semi")
-    gale = near.unionByName(far)
-
-    meta = assign_track_ids(landed_tracks(raw).join(ok, ["basetime", "storm_id"], "left_semi"),
-                            stored_tracks, insert_time)
-    ids = meta.select(*TRACK_KEY[:3], _ie(), "track_id")
-    ids = broadcast_if_small(ids, 5_000_000)
-    series = (
-        gale.withColumn("_ie", _ie()).join(ids, _KEY)
-        .select("cell_id", "track_id", F.lit(type_id).cast("int").alias("type_id"),
-                F.col("wind").alias("value"), "ts", "basetime", "storm_id")
-    )
-    points = pts.withColumn("_ie", _ie()).join(ids, _KEY).select(
-        "track_id", "ts", "lon", "lat", "basetime", "storm_id")
+    series = near.unionByName(far).select(
+        "cell_id", "track_id", F.lit(type_id).cast("int").alias("type_id"),
+        F.col("wind").alias("value"), "ts", "basetime", "storm_id")
+    points = pts.select("track_id", "ts", "lon", "lat", "basetime", "storm_id")
     return ForecastOutput(meta, points, series)
 
 
 def store_forecast(wh: Warehouse, out: ForecastOutput, cells: DataFrame, series_types: DataFrame) -> PublishResult:
-    """Persist a forecast: new track metadata, points, then staged and published series.
+    """Persist a forecast: points and staged series first, then new track metadata, then publish.
 
     Only tracks whose key is not yet stored are appended, so rerunning the same
-    run adds nothing.  A failed metadata write raises before any series is
-    staged.
+    run adds nothing.  A failed metadata write raises before the series is
+    published.
     """
     stored = wh.read("tracks")
     stored_keys = stored.select(*TRACK_KEY[:3], _ie()).distinct()
     new_meta = out.tracks.withColumn("_ie", _ie()).join(stored_keys, _KEY, "left_anti").drop("_ie")
     new_meta = new_meta.select(*[f.name for f in schemas.TRACKS.fields])
-    staged_meta = wh.path(f"staging/tracks-{_dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}")
+    staged_meta = wh.path(f"staging/tracks-{uuid.uuid4().hex[:12]}")
     new_meta.write.mode("overwrite").parquet(staged_meta)
-    runs = [r["basetime"] for r in out.points.select("basetime").distinct().collect()]
-    from stormgrid.plans.store import replace_runs
-    replace_runs(wh, "track_points", out.points.select(*[f.name for f in schemas.TRACK_POINTS.fields]), sorted(runs))
+    runs = sorted(r["basetime"] for r in out.points.select("basetime").distinct().collect())
+    replace_runs(wh, "track_points", out.points.select(*[f.name for f in schemas.TRACK_POINTS.fields]), runs)
     staging = stage_series(wh, out.series)
     wh.spark.read.schema(schemas.TRACKS).parquet(staged_meta).write.mode("append").parquet(wh.path("tracks"))
     wh.remove_own(staged_meta)
