@@ -6,7 +6,7 @@ import pytest
 
 from stormgrid.plans import jobs
 from stormgrid.sql_catalog import query_sql
-from tests.compare import assert_same_rows, duckdb_views
+from tests.compare import assert_same_rows, duck_rows, duckdb_views, spark_rows
 from tests.conftest import data_dir
 
 STATEMENTS = query_sql()
@@ -16,7 +16,6 @@ STATEMENTS = query_sql()
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_query_matches_sql(spark, name, scale):
     root = data_dir(scale)
-    con = duckdb_views(root)
-    expected = con.execute(STATEMENTS[name]).fetchdf()
-    got = getattr(jobs, name)(spark, root).toPandas()
+    expected = duck_rows(duckdb_views(root), STATEMENTS[name])
+    got = spark_rows(getattr(jobs, name)(spark, root))
     assert_same_rows(got, expected)
