@@ -212,3 +212,35 @@ def validate_regions(regions: DataFrame) -> DataFrame:
         F.coalesce(in_range, F.lit(False)).alias("in_range"),
         F.coalesce(F.col("iso_n3").rlike("^[0-9]{3}$"), F.lit(False)).alias("iso_n3_valid"),
     ).withColumn("valid", F.col("closed") & F.col("in_range"))
+
+
+def generate_grid(spark, level: int, bbox: tuple[float, float, float, float] | None = None) -> DataFrame:
+    """Every level-``level`` cell (optionally those whose centre lies in lon/lat ``bbox``) with its centre.
+
+    ``spark.range`` spreads the ids over tasks; nothing is listed on the driver.
+    """
+    d = 4.0 / (2 ** level)
+    nrows, ncols = int(round(180.0 / d)), int(round(360.0 / d))
+    r0, r1, c0, c1 = 0, nrows - 1, 0, ncols - 1
+    if bbox is not None:
+        west, south, east, north = bbox
+        c0 = max(0, int(-(-((west + 180.0) / d - 0.5) // 1)))
+        c1 = min(ncols - 1, int(((east + 180.0) / d - 0.5) // 1))
+        r0 = max(0, int(-(-((south + 90.0) / d - 0.5) // 1)))
+        r1 = min(nrows - 1, int(((north + 90.0) / d - 0.5) // 1))
+    width = c1 - c0 + 1
+    n = max(0, (r1 - r0 + 1) * width)
+    ids = spark.range(n).select((F.col("id") / width).cast("long").alias("_r"), (F.col("id") % width).alias("_c"))
+    cell = grid.make_cell_id(F.lit(level), F.col("_r") + r0, F.col("_c") + c0)
+    return ids.select(cell.alias("cell_id")).select(
+        "cell_id", grid.centre_lon("cell_id").alias("lon"), grid.centre_lat("cell_id").alias("lat"))
+
+
+def operational_cells(cells: DataFrame) -> DataFrame:
+    """The grid narrowed to id, centre and coast distance."""
+    return cells.select("cell_id", "lon", "lat", "dist_coast")
+
+
+def attach_cell_attributes(cells: DataFrame, attrs: DataFrame) -> DataFrame:
+    """Cell geometry joined to sampled values on the id; cells without values drop out."""
+    return cells.join(attrs, "cell_id", "inner")

@@ -235,3 +235,16 @@ def to_series(wind: DataFrame, type_id: int = 1, threshold: float = GALE_MS) ->
     return wind.where(gale_filter(F.col("wind"), threshold)).select(
         "cell_id", "track_id", F.lit(type_id).cast("int").alias("type_id"), F.col("wind").alias("value"),
         "ts", "basetime", "storm_id")
+
+
+def union_series(*frames: DataFrame) -> DataFrame:
+    """Bag union of per-track series frames, matched by column name."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def union_footprints(corridor: DataFrame) -> DataFrame:
+    """One cell set per storm and run from the members' corridors (a distinct, no polygon union)."""
+    return corridor.select("basetime", "storm_id", "cell_id").distinct()

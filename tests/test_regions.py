@@ -121,7 +121,7 @@ def test_all_children_compact_to_parent(spark):
 
 def test_region_of_cell_matches_self_and_ancestors(spark):
     regions = _regions(spark)
-    covers = spark.createDataFrame([(1, (1 << 56) + (5 << 28) + 7, 1), (2, (3 << 56) + (40 << 28) + 56, 3)],
+    covers = spark.createDataFrame([(1, (1 << 56) + (10 << 28) + 14, 1), (2, (3 << 56) + (40 << 28) + 56, 3)],
                                    "region_key int, cell_id long, level int")
     probes = spark.createDataFrame([((3 << 56) + (40 << 28) + 56,), ((3 << 56) + (41 << 28) + 59,),
                                     ((3 << 56) + (0 << 28) + 0,)], "cell_id long")

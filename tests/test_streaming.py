@@ -12,8 +12,9 @@ from stormgrid.streaming.sources import stream_table
 RUN = dt.datetime(2024, 8, 1)
 
 
-def _write_batch(spark, folder, rows, name):
-    spark.createDataFrame(rows, schemas.RAW_TRACKS).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
+def _write_batch(spark, folder, rows):
+    """Land one more file in the landing folder."""
+    spark.createDataFrame(rows, schemas.RAW_TRACKS).coalesce(1).write.mode("append").parquet(folder)
 
 
 def _row(run, member, hour, landed, cat="TS", p=990.0):
@@ -24,13 +25,13 @@ def _row(run, member, hour, landed, cat="TS", p=990.0):
 def test_landing_dedup_across_restart(spark, tmp_path):
     land = str(tmp_path / "landing_in" / "raw_tracks.parquet")
     first = [_row(RUN, 1, 0, RUN), _row(RUN, 1, 0, RUN), _row(RUN, 1, 6, RUN, p=float("nan"))]
-    _write_batch(spark, land, first, "part-a")
+    _write_batch(spark, land, first)
     out = str(tmp_path / "landing_out")
     ckpt = str(tmp_path / "ckpt")
     landing.start_landing_dedup(stream_table(spark, str(tmp_path / "landing_in"), "raw_tracks"), out,
                                 ckpt).awaitTermination()
     # The same rows again (a redelivery) plus one that differs only in category.
-    _write_batch(spark, land, first + [_row(RUN, 1, 0, RUN, cat="1")], "part-b")
+    _write_batch(spark, land, first + [_row(RUN, 1, 0, RUN, cat="1")])
     landing.start_landing_dedup(stream_table(spark, str(tmp_path / "landing_in"), "raw_tracks"), out,
                                 ckpt).awaitTermination()
     rows = spark.read.schema(schemas.RAW_TRACKS).parquet(out).collect()
