@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions import geo
 from stormgrid.operators import tracks as trk
+from stormgrid.operators.common import broadcast_if_small
 from stormgrid.schemas import TRACK_KEY
+from stormgrid.session import cut_lineage
 
 GALE_MS = 17.5
 OMEGA = 7.292e-5
 DEFAULT_TILE_DEG = 2.0
+# A tile table lists at most one row per tile of the globe (16,200 at 2 degrees).
+MAX_TILES = 1_000_000
 
 
 def gale_filter(value: Column, threshold: float = GALE_MS) -> Column:
@@ -44,13 +48,19 @@ def _tile_count(tile_deg: float) -> int:
 
 
 def cell_tiles(cells: DataFrame, tile_deg: float) -> DataFrame:
-    """Each cell with its one tile (row, col) of ``tile_deg`` degrees."""
+    """Each cell with its one tile (row, col) of ``tile_deg`` degrees, hash-partitioned by tile.
+
+    When the track side is large the tile join shuffles both sides by tile
+    anyway, so the partitioning is reused; when the track side is broadcast,
+    it spreads the per-pair model work over tasks even if the grid is stored
+    in few files.
+    """
     return cells.select(
         "cell_id", "lon", "lat",
         F.floor((F.col("lat") + F.lit(90.0)) / F.lit(tile_deg)).cast("int").alias("tile_r"),
         F.pmod(F.floor((F.col("lon") + F.lit(180.0)) / F.lit(tile_deg)), F.lit(_tile_count(tile_deg))).cast("int")
         .alias("tile_c"),
-    )
+    ).repartition("tile_r", "tile_c")
 
 
 def _with_tile_cols(df: DataFrame, lon_lo: Column, lon_hi: Column, tile_deg: float) -> DataFrame:
@@ -159,15 +169,25 @@ def track_segments(raw: DataFrame) -> DataFrame:
     )
 
 
-def corridor_tiles(raw: DataFrame, buffer_deg: float = 6.0, tile_deg: float = DEFAULT_TILE_DEG) -> DataFrame:
+def occupied_tiles(cells: DataFrame, tile_deg: float = DEFAULT_TILE_DEG) -> DataFrame:
+    """Distinct tiles holding at least one cell: at most 360*180/tile_deg^2 rows."""
+    return cell_tiles(cells, tile_deg).select("tile_r", "tile_c").distinct()
+
+
+def corridor_tiles(raw: DataFrame, buffer_deg: float = 6.0, tile_deg: float = DEFAULT_TILE_DEG,
+                   cells: DataFrame | None = None, materialize: bool = False) -> DataFrame:
     """Segment-tile rows with ``_full``: the tile lies wholly inside some segment's buffer of that storm.
 
-    Segments are exploded to the tiles their buffered box touches.  Distance to
-    a segment is convex, so a tile is inside one segment's buffer when its four
-    corners are.
+    Segments are exploded to the tiles their buffered box touches; with
+    ``cells`` only tiles that hold a cell are kept (a broadcast of the small
+    occupied-tile set).  Distance to a segment is convex, so a tile is inside
+    one segment's buffer when its four corners are.  ``materialize``
+    checkpoints the result for callers that read it more than once.
     """
-    seg = geo.with_segment_terms(
-        track_segments(raw).dropDuplicates(["basetime", "storm_id", "x1", "y1", "x2", "y2"]))
+    # Segments are few and small but each explodes to dozens of tiles: spread them
+    # round-robin so the tile and distance work runs on every core.
+    segs = track_segments(raw).dropDuplicates(["basetime", "storm_id", "x1", "y1", "x2", "y2"])
+    seg = geo.with_segment_terms(segs.repartition(raw.sparkSession.sparkContext.defaultParallelism))
     xmin = F.least(F.col("x1"), F.col("x1") + F.col("_bx")) - F.lit(buffer_deg)
     xmax = F.greatest(F.col("x1"), F.col("x1") + F.col("_bx")) + F.lit(buffer_deg)
     ymin = F.least(F.col("y1"), F.col("y2")) - F.lit(buffer_deg)
@@ -181,10 +201,14 @@ def corridor_tiles(raw: DataFrame, buffer_deg: float = 6.0, tile_deg: float = DE
     )
     for i, (cx, cy) in enumerate([("_w", "_s"), ("_e", "_s"), ("_w", "_n"), ("_e", "_n")]):
         st = geo.with_segment_distance(st, F.col(cx), F.col(cy), f"_d{i}")
+    if cells is not None:
+        occupied = broadcast_if_small(occupied_tiles(cells, tile_deg), MAX_TILES)
+        st = st.join(occupied, ["tile_r", "tile_c"], "left_semi")
     tile_key = ["basetime", "storm_id", "tile_r", "tile_c"]
     full_here = F.greatest("_d0", "_d1", "_d2", "_d3") <= F.lit(buffer_deg)
-    return st.withColumn("_full", F.max(full_here.cast("int")).over(Window.partitionBy(*tile_key)) == 1).select(
+    out = st.withColumn("_full", F.max(full_here.cast("int")).over(Window.partitionBy(*tile_key)) == 1).select(
         *tile_key, "x1", "y1", "_bx", "_by", "_seg2", "_full")
+    return cut_lineage(out) if materialize else out
 
 
 def corridor_cells(raw: DataFrame, cells: DataFrame, buffer_deg: float = 6.0,
@@ -194,7 +218,7 @@ def corridor_cells(raw: DataFrame, cells: DataFrame, buffer_deg: float = 6.0,
     Wholly covered tiles take all their cells without a per-cell test; only
     tiles on the buffer's edge test each cell against each nearby segment.
     """
-    st = corridor_tiles(raw, buffer_deg, tile_deg)
+    st = corridor_tiles(raw, buffer_deg, tile_deg, cells=cells, materialize=True)
     tile_key = ["basetime", "storm_id", "tile_r", "tile_c"]
     ct = cell_tiles(cells, tile_deg)
     inside_full = (

@@ -88,11 +88,8 @@ def storms_with_corridor(raw: DataFrame, cells: DataFrame, buffer_deg: float = 6
     join with the small set of occupied tiles); only the rest are tested cell
     by cell on the buffer's edge tiles.
     """
-    st = wind.corridor_tiles(raw, buffer_deg, tile_deg)
-    occupied = wind.cell_tiles(cells, tile_deg).select("tile_r", "tile_c").distinct()
-    occupied = broadcast_if_small(occupied, 10_000_000)
-    by_full = st.where("_full").join(occupied, ["tile_r", "tile_c"], "left_semi").select(
-        "basetime", "storm_id").distinct()
+    st = wind.corridor_tiles(raw, buffer_deg, tile_deg, cells=cells, materialize=True)
+    by_full = st.where("_full").select("basetime", "storm_id").distinct()
     rest = st.where(~F.col("_full")).join(by_full, ["basetime", "storm_id"], "left_anti")
     by_edge = (
         geo.with_segment_distance(rest.join(wind.cell_tiles(cells, tile_deg), ["tile_r", "tile_c"]),

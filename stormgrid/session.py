@@ -62,10 +62,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/stormgrid-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint to the shared folder; survives executor loss."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work folder and read it back.
+
+    Later steps read the stored rows instead of recomputing the plan, and the
+    files survive executor loss.  (A reliable ``checkpoint()`` would compute
+    the plan twice unless it were also cached.)
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_path(path: str) -> str:
