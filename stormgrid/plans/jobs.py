@@ -182,15 +182,14 @@ def landfall_times(spark: SparkSession, root: str) -> DataFrame:
     """First forecast point of each landed track that lies over a country."""
     t = Tables(spark, root)
     pts = trk.unique_points(t.raw_tracks).select(*schemas.TRACK_KEY, "ts", "lon", "lat")
-    key = [*schemas.TRACK_KEY, "ts"]
-    inside = reg.points_in_regions(pts, t.regions, key)
-    first = inside.groupBy(*schemas.TRACK_KEY).agg(F.min(F.struct("ts", "region_key")).alias("_f"))
-    out = first.select(*schemas.TRACK_KEY, F.col("_f.ts").alias("first_ts"), F.col("_f.region_key").alias("region_key"))
-    pos = pts.select(*schemas.TRACK_KEY, F.col("ts").alias("first_ts"), "lon", "lat")
+    # The point's position rides along in the key, so no join back (a null is_ensemble never equi-joins).
+    inside = reg.points_in_regions(pts, t.regions, [*schemas.TRACK_KEY, "ts", "lon", "lat"])
+    first = inside.groupBy(*schemas.TRACK_KEY).agg(F.min(F.struct("ts", "region_key", "lon", "lat")).alias("_f"))
     from stormgrid.functions.codes import hours_between
-    return out.join(pos, [*schemas.TRACK_KEY, "first_ts"]).select(
-        *schemas.TRACK_KEY, "first_ts", "region_key", "lon", "lat",
-        hours_between(F.col("basetime"), F.col("first_ts")).alias("lead_hours"))
+    return first.select(
+        *schemas.TRACK_KEY, F.col("_f.ts").alias("first_ts"), F.col("_f.region_key").alias("region_key"),
+        F.col("_f.lon").alias("lon"), F.col("_f.lat").alias("lat"),
+        hours_between(F.col("basetime"), F.col("_f.ts")).alias("lead_hours"))
 
 
 def quarantine_raw_tracks(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ Layout under ``root``:
 * ``tracks/``        track metadata, appended per load
 * ``track_points/``  resampled points, partitioned by basetime and storm_id
 * ``series/``        published wind series, partitioned by basetime and storm_id
-* ``series_types/``, ``cells/``, ``exposure/``, ``regions/``  reference tables
+* ``series_types/``, ``cells/``, ``exposure/``, ``regions/``  lookup tables
 * ``staging/<id>/``  series staged by one job run, removed once published
 * ``latest_run_tracks/``, ``latest_intensity/``  materialised latest-run views
 
