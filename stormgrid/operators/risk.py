@@ -231,3 +231,29 @@ def coastal_gale_rows(series: DataFrame, cells: DataFrame, max_km: float = 50.0,
         "cell_id", "dist_coast")
     return _gale_type1(series, threshold).join(coast, "cell_id").select(
         "cell_id", "track_id", "value", "ts", "basetime", "storm_id", "dist_coast")
+
+
+def exposure_timeline(tracks: DataFrame, series: DataFrame, cells: DataFrame, exposure: DataFrame,
+                      threshold: float = GALE_MS, n: int = N_MEMBERS) -> DataFrame:
+    """Per storm of the latest run and forecast time: when the exposure is hit.
+
+    At each time a cell's share is the fraction of the n members with wind
+    above the threshold there; expected_exposure sums share times the cell's
+    exposure (0 when it has none).  Grouping keys include the cell until the
+    last step, so a storm with a very large footprint still spreads over tasks.
+    """
+    run = latest_basetime(tracks)
+    shares = (
+        _gale_member_rows(tracks, series, run, threshold, n)
+        .join(cells.select("cell_id"), "cell_id", "left_semi")
+        .select("storm_id", "ts", "cell_id", "ensemble_no").distinct()
+        .groupBy("storm_id", "ts", "cell_id").agg((F.count(F.lit(1)) / F.lit(float(n))).alias("share"))
+    )
+    exp = cell_exposure(exposure).select("cell_id", "exposure")
+    rows = shares.join(exp, "cell_id", "left").withColumn("exposure", F.coalesce("exposure", F.lit(0.0)))
+    return rows.groupBy("storm_id", "ts").agg(
+        F.count(F.lit(1)).alias("n_cells"),
+        F.max("share").alias("max_share"),
+        F.sum(F.col("share") * F.col("exposure")).alias("expected_exposure"),
+    ).select("storm_id", "ts", codes.hours_between(_ts_lit(run), F.col("ts")).alias("lead_hours"),
+             "n_cells", "max_share", "expected_exposure")

@@ -426,6 +426,12 @@ def approx_wind_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return risk.approx_wind_quantiles(Tables(spark, root).series)
 
 
+def exposure_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per storm of the latest run and forecast time: cells under member gale and expected exposure."""
+    t = Tables(spark, root)
+    return risk.exposure_timeline(t.tracks, t.series, t.cells, t.exposure)
+
+
 def coastal_gale_rows(spark: SparkSession, root: str, max_km: float = 50.0) -> DataFrame:
     """Gale rows in cells near the coast."""
     t = Tables(spark, root)

@@ -121,10 +121,17 @@ def _run_folder(run: _dt.datetime) -> str:
 def replace_runs(wh: Warehouse, name: str, rows: DataFrame, runs: list[_dt.datetime]) -> None:
     """Make ``rows`` the whole content of each listed run; other runs keep theirs.
 
-    Each run folder is overwritten as a unit (with ``storm_id`` partitions
-    below it), so a storm that vanished from a rerun leaves no stale rows.
+    Runs not yet stored are written together in one job.  A run that is
+    already stored is overwritten as a unit (its folder with the ``storm_id``
+    partitions below it), so a storm that vanished from a rerun leaves no
+    stale rows; reruns are rare, so this per-run step stays short.
     """
-    for run in runs:
+    stored = [r for r in runs if wh.exists(f"{name}/{_run_folder(r)}")]
+    fresh = [r for r in runs if r not in stored]
+    if fresh:
+        (rows.where(F.col("basetime").isin([F.lit(r).cast("timestamp_ntz") for r in fresh]))
+         .write.mode("append").partitionBy("basetime", "storm_id").parquet(wh.path(name)))
+    for run in stored:
         part = rows.where(F.col("basetime") == F.lit(run).cast("timestamp_ntz")).drop("basetime")
         part.write.mode("overwrite").partitionBy("storm_id").parquet(f"{wh.path(name)}/{_run_folder(run)}")
 
