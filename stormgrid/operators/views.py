@@ -141,15 +141,20 @@ def impact_by_map_cell(tracks: DataFrame, series: DataFrame, cells: DataFrame, e
 
 
 def latest_intensity(tracks: DataFrame, series: DataFrame, cells: DataFrame, exposure: DataFrame,
-                     regions: DataFrame, level: int) -> DataFrame:
-    """Every stored value of the latest run with position, country, exposure and track attributes."""
+                     regions: DataFrame, level: int, cell_regions: DataFrame | None = None) -> DataFrame:
+    """Every stored value of the latest run with position, country, exposure and track attributes.
+
+    ``cell_regions`` (cell_id, region_key) may be passed when the assignment
+    is already stored, e.g. by a job that refreshes the view after every run.
+    """
     latest = latest_basetime(tracks)
     attrs = ["basetime", "storm_name", "category", "basin", "is_ensemble", "ensemble_no"]
     run_tracks = broadcast_if_small(
         tracks.where(F.col("basetime") == _ts_lit(latest)).select("track_id", *attrs), MAX_BROADCAST_TRACKS)
     rows = run_series(series, latest, None).select("cell_id", "track_id", "ts", "value").join(run_tracks, "track_id")
     with_cell = rows.join(cells.select("cell_id", "lon", "lat"), "cell_id")
-    region = reg.cell_region(regions, level).join(
+    assigned = reg.cell_region(regions, level) if cell_regions is None else cell_regions
+    region = assigned.join(
         F.broadcast(regions.select("region_key", "iso_a3")), "region_key").select("cell_id", "iso_a3")
     out = (
         with_cell.join(exposure.select("cell_id", "exposure"), "cell_id", "left")

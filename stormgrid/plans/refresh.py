@@ -9,13 +9,13 @@ from stormgrid.plans.store import Warehouse
 
 
 def refresh_latest(wh: Warehouse, tracks: DataFrame, series: DataFrame, cells: DataFrame, exposure: DataFrame,
-                   regions: DataFrame, level: int) -> DataFrame:
+                   regions: DataFrame, level: int, cell_regions: DataFrame | None = None) -> DataFrame:
     """Replace the latest-run tracks and intensity tables; return the stored intensities.
 
     The latest run is the greatest basetime in ``tracks``, so a late, older run
     stored later never replaces it.
     """
     views.latest_run_tracks(tracks).write.mode("overwrite").parquet(wh.path("latest_run_tracks"))
-    views.latest_intensity(tracks, series, cells, exposure, regions, level).write.mode("overwrite").parquet(
+    views.latest_intensity(tracks, series, cells, exposure, regions, level, cell_regions).write.mode("overwrite").parquet(
         wh.path("latest_intensity"))
     return wh.spark.read.parquet(wh.path("latest_intensity"))

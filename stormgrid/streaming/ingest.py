@@ -22,9 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stormgrid import schemas
 from stormgrid.functions import grid
+from stormgrid.operators import regions as reg
 from stormgrid.plans import forecast as fc
 from stormgrid.plans.refresh import refresh_latest
 from stormgrid.plans.store import Warehouse
+from stormgrid.session import cut_lineage
 from stormgrid.sources.tables import Tables
 from stormgrid.streaming.sources import stream_table
 
@@ -32,8 +34,13 @@ from stormgrid.streaming.sources import stream_table
 def process_batch(wh: Warehouse, cells: DataFrame, exposure: DataFrame, regions: DataFrame,
                   series_types: DataFrame, level: int):
     """foreachBatch function: run the forecast job for every run of the batch, in landing order."""
+    assigned = {}
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if "cells" not in assigned:
+            # The region of each cell does not change between runs: store it once per query.
+            assigned["cells"] = cut_lineage(reg.cell_region(regions, level), "cell_regions")
         landed = wh.path(f"staging/landed-{batch_id}")
         batch.write.mode("overwrite").partitionBy("basetime").parquet(landed)
         rows = spark.read.schema(schemas.RAW_TRACKS).parquet(landed)
@@ -46,7 +53,8 @@ def process_batch(wh: Warehouse, cells: DataFrame, exposure: DataFrame, regions:
             out = fc.run_forecast(run_rows, cells, wh.read("tracks"), _dt.datetime.now(_dt.timezone.utc)
                                   .replace(tzinfo=None))
             fc.store_forecast(wh, out, cells, series_types)
-            refresh_latest(wh, wh.read("tracks"), wh.read("series"), cells, exposure, regions, level)
+            refresh_latest(wh, wh.read("tracks"), wh.read("series"), cells, exposure, regions, level,
+                           assigned["cells"])
         wh.remove_own(landed)
 
     return process
