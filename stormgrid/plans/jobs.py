@@ -97,8 +97,10 @@ def build_region_covers(spark: SparkSession, root: str) -> DataFrame:
     """Compacted cell cover of each region; also stores each cover as a sorted id array."""
     t = Tables(spark, root)
     lv = _level(t)
-    covers = grid_prep.build_region_covers(t.regions, t.cells, lv, checkpoint=True)
     wh = Warehouse.scratch(spark, "region_covers")
+    # Geometry problems are reported before any cover is built from it.
+    wh.write("region_checks", reg.validate_regions(t.regions))
+    covers = grid_prep.build_region_covers(t.regions, t.cells, lv, checkpoint=True)
     wh.write("region_cells", covers)
     stored = spark.read.parquet(wh.path("region_cells"))
     wh.write("region_cover_arrays", reg.cover_arrays(stored))

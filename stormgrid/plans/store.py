@@ -149,6 +149,8 @@ def publish_series(wh: Warehouse, staging_path: str, tracks: DataFrame, cells: D
     replace_runs(wh, "series", published, sorted(runs))
     # The counts are a three-row summary; keep them before the staged files go.
     rejected = wh.spark.createDataFrame(result.rejected.collect(), "check string, n_rows long")
+    rejected.withColumn("published_at", F.lit(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
+                        .cast("timestamp_ntz")).write.mode("append").parquet(wh.path("publish_rejects"))
     if remove_staging:
         wh.remove_own(staging_path)
         wh.remove_own(checked_path)
