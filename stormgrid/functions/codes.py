@@ -57,3 +57,14 @@ def hours_between(start, end) -> Column:
 
 def seconds_between(start, end) -> Column:
     return _micros_between(_c(start), _c(end)) / F.lit(1e6)
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp_ntz literal from a naive datetime, built from its text.
+
+    Going through text keeps the value independent of the Python process and
+    session time zones; None gives a null literal.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

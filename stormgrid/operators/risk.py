@@ -27,6 +27,15 @@ from stormgrid.operators.views import (
 from stormgrid.operators.wind import GALE_MS, gale_filter
 
 
+# Country lookup tables hold one row per country; beyond this they are joined with a shuffle.
+MAX_REGIONS = 100_000
+
+
+def _codes(df: DataFrame) -> DataFrame:
+    """A country code lookup, broadcast when its size check passes."""
+    return broadcast_if_small(df, MAX_REGIONS)
+
+
 def _gale_member_rows(tracks: DataFrame, series: DataFrame, run: _dt.datetime | None, threshold: float,
                       n: int) -> DataFrame:
     members = broadcast_if_small(
@@ -147,7 +156,7 @@ def country_exposure_at_risk(tracks: DataFrame, series: DataFrame, cells: DataFr
         F.max("probability").alias("max_probability"),
         F.sum(F.col("probability") * F.col("exposure")).alias("expected_exposure"),
     )
-    return agg.join(F.broadcast(regions.select("region_key", "iso_a3")), "region_key").select(
+    return agg.join(_codes(regions.select("region_key", "iso_a3")), "region_key").select(
         "storm_id", "region_key", "iso_a3", "n_cells", "max_probability", "expected_exposure")
 
 
@@ -200,7 +209,7 @@ def region_daily_peak(tracks: DataFrame, series: DataFrame, cells: DataFrame, ex
     exp = cell_exposure(exposure).select("cell_id", F.when(F.col("n_values") > 0, F.col("exposure")).alias("_exp"))
     agg = per_cell.join(exp, "cell_id", "left").groupBy("region_key", "day").agg(
         F.max("_max").alias("max_wind"), F.count(F.lit(1)).alias("n_cells"), F.sum("_exp").alias("exposure"))
-    return agg.join(F.broadcast(regions.select("region_key", "iso_a3")), "region_key").select(
+    return agg.join(_codes(regions.select("region_key", "iso_a3")), "region_key").select(
         "region_key", "iso_a3", "day", "max_wind", "n_cells", "exposure")
 
 

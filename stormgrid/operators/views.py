@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormgrid.functions import codes, grid
+from stormgrid.functions.codes import ntz_literal
 from stormgrid.operators import regions as reg
 from stormgrid.operators.common import broadcast_if_small
 
@@ -22,6 +23,15 @@ N_MEMBERS = 50
 MAX_BROADCAST_TRACKS = 1_000_000
 
 
+# Country lookup tables hold one row per country; beyond this they are joined with a shuffle.
+MAX_REGIONS = 100_000
+
+
+def _codes(df: DataFrame) -> DataFrame:
+    """A country code lookup, broadcast when its size check passes."""
+    return broadcast_if_small(df, MAX_REGIONS)
+
+
 def latest_basetime(tracks: DataFrame) -> _dt.datetime | None:
     """The greatest basetime over all stored tracks, or None when there are none."""
     row = tracks.agg(F.max("basetime").alias("m")).first()
@@ -29,7 +39,7 @@ def latest_basetime(tracks: DataFrame) -> _dt.datetime | None:
 
 
 def _ts_lit(value: _dt.datetime | None) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def latest_run_tracks(tracks: DataFrame) -> DataFrame:
@@ -155,7 +165,7 @@ def latest_intensity(tracks: DataFrame, series: DataFrame, cells: DataFrame, exp
     with_cell = rows.join(cells.select("cell_id", "lon", "lat"), "cell_id")
     assigned = reg.cell_region(regions, level) if cell_regions is None else cell_regions
     region = assigned.join(
-        F.broadcast(regions.select("region_key", "iso_a3")), "region_key").select("cell_id", "iso_a3")
+        _codes(regions.select("region_key", "iso_a3")), "region_key").select("cell_id", "iso_a3")
     out = (
         with_cell.join(exposure.select("cell_id", "exposure"), "cell_id", "left")
         .join(region, "cell_id", "left")
@@ -166,7 +176,7 @@ def latest_intensity(tracks: DataFrame, series: DataFrame, cells: DataFrame, exp
 def exposure_view(cells: DataFrame, exposure: DataFrame, regions: DataFrame, level: int) -> DataFrame:
     """Every cell with position, exposure (one row per exposure row), coast distance and numeric country code."""
     region = reg.cell_region(regions, level).join(
-        F.broadcast(regions.select("region_key", "iso_n3")), "region_key").select("cell_id", "iso_n3")
+        _codes(regions.select("region_key", "iso_n3")), "region_key").select("cell_id", "iso_n3")
     return (
         cells.join(exposure.select("cell_id", "exposure"), "cell_id", "left")
         .join(region, "cell_id", "left")
@@ -180,7 +190,7 @@ def cells_with_region(cells: DataFrame, regions: DataFrame, level: int) -> DataF
     """Every cell with its containing region and that region's numeric code kept as text."""
     return (
         reg.assign_region(cells, regions, level)
-        .join(F.broadcast(regions.select("region_key", F.col("iso_n3").alias("region_id"))), "region_key", "left")
+        .join(_codes(regions.select("region_key", F.col("iso_n3").alias("region_id"))), "region_key", "left")
         .select("cell_id", "lon", "lat", "dist_coast", "region_key", "region_id",
                 F.col("region_key").isNotNull().alias("on_land"))
     )
@@ -201,5 +211,5 @@ def exposure_by_region(cells: DataFrame, exposure: DataFrame, regions: DataFrame
         F.count(F.when(F.col("n_values") > 0, F.lit(1))).alias("n_exposed"),
         F.coalesce(F.sum("exposure"), F.lit(0.0)).alias("exposure"),
     )
-    return agg.join(F.broadcast(regions.select("region_key", "iso_a3")), "region_key", "left").select(
+    return agg.join(_codes(regions.select("region_key", "iso_a3")), "region_key", "left").select(
         "region_key", "iso_a3", "n_cells", "n_exposed", "exposure")

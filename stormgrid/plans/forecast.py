@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from stormgrid import schemas
 from stormgrid.functions import geo
+from stormgrid.functions.codes import ntz_literal
 from stormgrid.operators import tracks as trk
 from stormgrid.operators import wind
 from stormgrid.operators.common import broadcast_if_small
 from stormgrid.plans.store import PublishResult, Warehouse, publish_series, replace_runs, stage_series
-from stormgrid.session import cut_lineage
 from stormgrid.schemas import TRACK_KEY
+from stormgrid.session import cut_lineage
 
 # Sort key for is_ensemble: false, true, then null.
 def _ie():
@@ -76,7 +77,7 @@ def assign_track_ids(landed: DataFrame, stored: DataFrame, insert_time: _dt.date
     return (
         old.select(*cols).unionByName(numbered.select(*cols))
         .withColumn("track_id", F.col("track_id").cast("long"))
-        .withColumn("insert_time", F.lit(insert_time).cast("timestamp_ntz"))
+        .withColumn("insert_time", ntz_literal(insert_time))
     )
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgrid import schemas
+from stormgrid.functions.codes import ntz_literal
 from stormgrid.session import work_path
 
 SERIES_PARTITIONS = ["basetime", "storm_id"]
@@ -129,10 +130,10 @@ def replace_runs(wh: Warehouse, name: str, rows: DataFrame, runs: list[_dt.datet
     stored = [r for r in runs if wh.exists(f"{name}/{_run_folder(r)}")]
     fresh = [r for r in runs if r not in stored]
     if fresh:
-        (rows.where(F.col("basetime").isin([F.lit(r).cast("timestamp_ntz") for r in fresh]))
+        (rows.where(F.col("basetime").isin([ntz_literal(r) for r in fresh]))
          .write.mode("append").partitionBy("basetime", "storm_id").parquet(wh.path(name)))
     for run in stored:
-        part = rows.where(F.col("basetime") == F.lit(run).cast("timestamp_ntz")).drop("basetime")
+        part = rows.where(F.col("basetime") == ntz_literal(run)).drop("basetime")
         part.write.mode("overwrite").partitionBy("storm_id").parquet(f"{wh.path(name)}/{_run_folder(run)}")
 
 
@@ -156,7 +157,7 @@ def publish_series(wh: Warehouse, staging_path: str, tracks: DataFrame, cells: D
         wh.remove_own(checked_path)
     stored = wh.read("series")
     if runs:
-        stored = stored.where(F.col("basetime").isin([F.lit(r).cast("timestamp_ntz") for r in runs]))
+        stored = stored.where(F.col("basetime").isin([ntz_literal(r) for r in runs]))
     else:
         stored = stored.limit(0)
     return PublishResult(stored, rejected)

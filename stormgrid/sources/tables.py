@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgrid import schemas
+from stormgrid.functions.codes import ntz_literal
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,7 +41,7 @@ def read_forecast_run(spark: SparkSession, root: str, run: _dt.datetime | str |
     if run is not None:
         if isinstance(run, str):
             run = _dt.datetime.fromisoformat(run)
-        df = df.where(F.col("basetime") == F.lit(run).cast("timestamp_ntz"))
+        df = df.where(F.col("basetime") == ntz_literal(run))
     return df
 
 

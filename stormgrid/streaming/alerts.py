@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stormgrid.functions.codes import ntz_literal
 from stormgrid.plans.store import Warehouse, replace_runs
 from stormgrid.streaming.sources import stream_table
 
@@ -40,7 +41,7 @@ def fold_into(wh: Warehouse, name: str = "alert_parts", threshold: float = HURRI
         merged = new
         if wh.exists(name):
             old = spark.read.parquet(wh.path(name)).where(
-                F.col("basetime").isin([F.lit(r).cast("timestamp_ntz") for r in runs]))
+                F.col("basetime").isin([ntz_literal(r) for r in runs]))
             merged = _partials(new.select(*_KEY, F.col("first_ts").alias("ts"), F.col("peak").alias("value"))
                                .unionByName(old.select(*_KEY, F.col("first_ts").alias("ts"),
                                                        F.col("peak").alias("value"))))

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stormgrid import schemas
 from stormgrid.functions import grid
+from stormgrid.functions.codes import ntz_literal
 from stormgrid.operators import regions as reg
 from stormgrid.plans import forecast as fc
 from stormgrid.plans.refresh import refresh_latest
@@ -49,7 +50,7 @@ def process_batch(wh: Warehouse, cells: DataFrame, exposure: DataFrame, regions:
             "first_landed", "basetime").collect()
         for r in order:
             run = r["basetime"]
-            run_rows = rows.where(F.col("basetime") == F.lit(run).cast("timestamp_ntz"))
+            run_rows = rows.where(F.col("basetime") == ntz_literal(run))
             out = fc.run_forecast(run_rows, cells, wh.read("tracks"), _dt.datetime.now(_dt.timezone.utc)
                                   .replace(tzinfo=None))
             fc.store_forecast(wh, out, cells, series_types)

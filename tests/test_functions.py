@@ -75,3 +75,16 @@ def test_haversine_and_bearing(spark):
     ).first()
     assert abs(r["d"] - 6371.0 * math.pi / 180) < 1e-9
     assert abs(r["north"]) < 1e-9 and abs(r["east"] - 90) < 1e-9 and abs(r["west"] - 270) < 1e-9
+
+
+def test_run_literals_ignore_the_session_time_zone(spark):
+    from stormgrid.functions.codes import ntz_literal
+
+    run = dt.datetime(2024, 8, 1, 12)
+    df = spark.createDataFrame([(run,)], "basetime timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert df.where(F.col("basetime") == ntz_literal(run)).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
