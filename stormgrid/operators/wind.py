@@ -175,14 +175,15 @@ def occupied_tiles(cells: DataFrame, tile_deg: float = DEFAULT_TILE_DEG) -> Data
 
 
 def corridor_tiles(raw: DataFrame, buffer_deg: float = 6.0, tile_deg: float = DEFAULT_TILE_DEG,
-                   cells: DataFrame | None = None, materialize: bool = False) -> DataFrame:
+                   cells: DataFrame | None = None, materialize: bool | str = False) -> DataFrame:
     """Segment-tile rows with ``_full``: the tile lies wholly inside some segment's buffer of that storm.
 
     Segments are exploded to the tiles their buffered box touches; with
     ``cells`` only tiles that hold a cell are kept (a broadcast of the small
     occupied-tile set).  Distance to a segment is convex, so a tile is inside
-    one segment's buffer when its four corners are.  ``materialize``
-    checkpoints the result for callers that read it more than once.
+    one segment's buffer when its four corners are.  ``materialize`` (True, or
+    a folder path) stores the result once for callers that read it more than
+    once.
     """
     # Segments are few and small but each explodes to dozens of tiles: spread them
     # round-robin so the tile and distance work runs on every core.
@@ -208,7 +209,9 @@ def corridor_tiles(raw: DataFrame, buffer_deg: float = 6.0, tile_deg: float = DE
     full_here = F.greatest("_d0", "_d1", "_d2", "_d3") <= F.lit(buffer_deg)
     out = st.withColumn("_full", F.max(full_here.cast("int")).over(Window.partitionBy(*tile_key)) == 1).select(
         *tile_key, "x1", "y1", "_bx", "_by", "_seg2", "_full")
-    return cut_lineage(out) if materialize else out
+    if isinstance(materialize, str):
+        return cut_lineage(out, path=materialize)
+    return cut_lineage(out, "corridor-tiles") if materialize else out
 
 
 def corridor_cells(raw: DataFrame, cells: DataFrame, buffer_deg: float = 6.0,

@@ -29,7 +29,7 @@ from stormgrid.operators import wind
 from stormgrid.operators.common import broadcast_if_small
 from stormgrid.plans.store import PublishResult, Warehouse, publish_series, replace_runs, stage_series
 from stormgrid.schemas import TRACK_KEY
-from stormgrid.session import cut_lineage
+from stormgrid.session import cut_lineage, work_path
 
 # Sort key for is_ensemble: false, true, then null.
 def _ie():
@@ -82,14 +82,15 @@ def assign_track_ids(landed: DataFrame, stored: DataFrame, insert_time: _dt.date
 
 
 def storms_with_corridor(raw: DataFrame, cells: DataFrame, buffer_deg: float = 6.0,
-                         tile_deg: float = wind.DEFAULT_TILE_DEG) -> DataFrame:
+                         tile_deg: float = wind.DEFAULT_TILE_DEG, scratch: str | None = None) -> DataFrame:
     """(basetime, storm_id) of storms whose corridor holds at least one cell.
 
     A storm with a wholly covered tile that holds a cell qualifies at once (a
     join with the small set of occupied tiles); only the rest are tested cell
     by cell on the buffer's edge tiles.
     """
-    st = wind.corridor_tiles(raw, buffer_deg, tile_deg, cells=cells, materialize=True)
+    st = wind.corridor_tiles(raw, buffer_deg, tile_deg, cells=cells,
+                             materialize=f"{scratch}/corridor_tiles" if scratch else True)
     by_full = st.where("_full").select("basetime", "storm_id").distinct()
     rest = st.where(~F.col("_full")).join(by_full, ["basetime", "storm_id"], "left_anti")
     by_edge = (
@@ -105,6 +106,7 @@ class ForecastOutput(NamedTuple):
     tracks: DataFrame   # metadata of every track of a storm that was not skipped, with its id
     points: DataFrame   # resampled 3-hourly points with track_id
     series: DataFrame   # wind above the threshold, in the stored series schema
+    scratch: str | None = None  # folder of this run's intermediate tables, removed once stored
 
 
 def run_forecast(raw: DataFrame, cells: DataFrame, stored_tracks: DataFrame, insert_time: _dt.datetime,
@@ -118,15 +120,20 @@ def run_forecast(raw: DataFrame, cells: DataFrame, stored_tracks: DataFrame, ins
     are checkpointed to the shared folder once, so writing metadata, points
     and series does not recompute the corridor and resampling each time.
     """
-    keep = cut_lineage if materialize else (lambda df: df)
-    ok = keep(storms_with_corridor(raw, cells, buffer_deg, tile_deg))
+    scratch = work_path(raw.sparkSession, "forecast-stage") if materialize else None
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return cut_lineage(df, path=f"{scratch}/{name}") if scratch else df
+
+    ok = keep(storms_with_corridor(raw, cells, buffer_deg, tile_deg, scratch), "storms")
     ok_b = broadcast_if_small(ok, MAX_BROADCAST_STORMS)
     meta = keep(assign_track_ids(landed_tracks(raw).join(ok_b, ["basetime", "storm_id"], "left_semi"),
-                                 stored_tracks, insert_time))
+                                 stored_tracks, insert_time), "tracks")
     ids = broadcast_if_small(meta.select(*TRACK_KEY[:3], _ie(), "track_id"), 5_000_000)
     pts = keep(
         trk.resample_tracks(raw).join(ok_b, ["basetime", "storm_id"], "left_semi")
-        .withColumn("_ie", _ie()).join(ids, _KEY).drop("_ie")
+        .withColumn("_ie", _ie()).join(ids, _KEY).drop("_ie"),
+        "points",
     )
     motion = trk.track_motion(pts)
     vec = wind.wind_vectors(motion, cells, max_km, tile_deg).where(wind.gale_filter(F.col("wind"), threshold))
@@ -144,7 +151,7 @@ def run_forecast(raw: DataFrame, cells: DataFrame, stored_tracks: DataFrame, ins
         "cell_id", "track_id", F.lit(type_id).cast("int").alias("type_id"),
         F.col("wind").alias("value"), "ts", "basetime", "storm_id")
     points = pts.select("track_id", "ts", "lon", "lat", "basetime", "storm_id")
-    return ForecastOutput(meta, points, series)
+    return ForecastOutput(meta, points, series, scratch)
 
 
 def store_forecast(wh: Warehouse, out: ForecastOutput, cells: DataFrame, series_types: DataFrame) -> PublishResult:
@@ -165,4 +172,7 @@ def store_forecast(wh: Warehouse, out: ForecastOutput, cells: DataFrame, series_
     staging = stage_series(wh, out.series)
     wh.spark.read.schema(schemas.TRACKS).parquet(staged_meta).write.mode("append").parquet(wh.path("tracks"))
     wh.remove_own(staged_meta)
-    return publish_series(wh, staging, wh.read("tracks"), cells, series_types)
+    result = publish_series(wh, staging, wh.read("tracks"), cells, series_types)
+    if out.scratch:
+        wh.remove_own(out.scratch)
+    return result

@@ -62,7 +62,7 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/stormgrid-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "stage", path: str | None = None) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared work folder and read it back.
 
     Later steps read the stored rows instead of recomputing the plan, and the
@@ -70,7 +70,7 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     the plan twice unless it were also cached.)
     """
     spark = df.sparkSession
-    path = work_path(spark, name)
+    path = path or work_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
