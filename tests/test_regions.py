@@ -140,3 +140,10 @@ def test_validate_regions_flags(spark):
     assert not out[2]["closed"] and not out[2]["iso_n3_valid"]
     assert out[3]["closed"] and not out[3]["in_range"]
     assert out[4]["n_polygons"] == 0 and out[4]["valid"]
+
+
+def test_cover_arrays_keep_previous_cover(spark):
+    covers = spark.createDataFrame([(1, 30, 3), (1, 10, 3), (1, 20, 2)], "region_key int, cell_id long, level int")
+    previous = spark.createDataFrame([(1, [5]), (2, [7, 9])], "region_key int, cover array<bigint>")
+    got = {r["region_key"]: r["cover"] for r in reg.cover_arrays(covers, previous).collect()}
+    assert got == {1: [10, 20, 30], 2: [7, 9]}

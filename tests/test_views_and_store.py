@@ -72,3 +72,15 @@ def test_publish_twice_equals_once(spark, tmp_path):
     assert once == twice
     assert len([r for r in twice if r[5] == OLD]) == 1 and len([r for r in twice if r[5] == RUN]) == 4
     assert not any(p.name.startswith("series-") for p in (tmp_path / "wh" / "staging").iterdir())
+
+
+def test_null_keys_pass_foreign_key_checks(spark):
+    from stormgrid.plans.store import check_series
+
+    staged = spark.createDataFrame([(None, 1, 1, 20.0, TS, RUN, "05W"), (A, None, None, float("nan"), TS, RUN, "05W"),
+                                    (A, None, None, float("nan"), TS, RUN, "05W"), (A, 1, 9, 20.0, TS, RUN, "05W")],
+                                   schemas.SERIES)
+    types = spark.createDataFrame([(1, "hazard", "wind")], schemas.SERIES_TYPES)
+    result = check_series(staged, _tracks(spark), _cells(spark), types)
+    assert result.published.count() == 2
+    assert {r["check"]: r["n_rows"] for r in result.rejected.collect()} == {"track_fk": 0, "cell_fk": 0, "type_fk": 1}
