@@ -31,14 +31,15 @@ from stormgrid.plans.store import PublishResult, Warehouse, publish_series, repl
 from stormgrid.schemas import TRACK_KEY
 from stormgrid.session import cut_lineage, work_path
 
-# Sort key for is_ensemble: false, true, then null.
-def _ie():
-    """Sort and join key for is_ensemble: false 0, true 1, null 2."""
-    return F.coalesce(F.col("is_ensemble").cast("int"), F.lit(2)).alias("_ie")
 _KEY = ["basetime", "storm_id", "ensemble_no", "_ie"]
 MAX_BROADCAST_STORMS = 1_000_000
 
 
+def _ie():
+    """Sort and join key for is_ensemble: false 0, true 1, null 2 (a null flag is a key value of its own)."""
+    return F.coalesce(F.col("is_ensemble").cast("int"), F.lit(2)).alias("_ie")
+
+
 def landed_tracks(raw: DataFrame) -> DataFrame:
     """One metadata row per landed track key with at least two distinct times."""
     pts = trk.kept_points(raw)
