@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
 
 from stormgrid import schemas
-from stormgrid.functions import grid
 from stormgrid.operators import regions as reg
 
 LEVEL = 3
