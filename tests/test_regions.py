@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-
 from stormgrid import schemas
 from stormgrid.operators import regions as reg
 
