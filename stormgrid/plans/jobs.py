@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stormgrid import schemas
 from stormgrid.functions import grid
 from stormgrid.operators import quality, raster, regions as reg, risk, tracks as trk, views, wind
+from stormgrid.operators.common import broadcast_if_small
 from stormgrid.plans import forecast as fc
 from stormgrid.plans import grid_prep
 from stormgrid.plans import store as _store
@@ -194,6 +195,31 @@ def landfall_times(spark: SparkSession, root: str) -> DataFrame:
         hours_between(F.col("basetime"), F.col("_f.ts")).alias("lead_hours"))
 
 
+def landfall_exposure(spark: SparkSession, root: str, n: int = STORM_LIMIT) -> DataFrame:
+    """Per landed storm, run and country: members whose first landfall is there, and that country's exposure.
+
+    share is the fraction of the n members; expected_exposure is share times the
+    summed exposure of the country's cells, a first-order figure of what the
+    ensemble puts in the storm's path on landfall.
+    """
+    t = Tables(spark, root)
+    first = landfall_times(spark, root).where(
+        F.col("is_ensemble") & (F.col("ensemble_no") >= 1) & (F.col("ensemble_no") <= n))
+    hits = first.groupBy("basetime", "storm_id", "region_key").agg(
+        F.count_distinct("ensemble_no").alias("n_members"))
+    cell_exp = views.cell_exposure(t.exposure).join(t.cells.select("cell_id"), "cell_id", "left_semi")
+    region_exp = reg.cell_region(t.regions, _level(t)).join(cell_exp, "cell_id").groupBy("region_key").agg(
+        F.sum("exposure").alias("region_exposure"))
+    return (
+        hits.join(region_exp, "region_key", "left")
+        .join(broadcast_if_small(t.regions.select("region_key", "iso_a3"), views.MAX_REGIONS), "region_key", "left")
+        .select("basetime", "storm_id", "region_key", "iso_a3", "n_members",
+                (F.col("n_members") / F.lit(float(n))).alias("share"),
+                F.coalesce("region_exposure", F.lit(0.0)).alias("region_exposure"))
+        .withColumn("expected_exposure", F.col("share") * F.col("region_exposure"))
+    )
+
+
 def quarantine_raw_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Every landed row with the reason it is unusable; writes usable and quarantined rows apart."""
     t = Tables(spark, root)
