@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgrid.llm import exact_dedup, packing, records, sharding, url_filter
+from stormgrid.llm import decontamination, exact_dedup, language_id, near_dedup, packing, records, sharding, toxicity, url_filter
 from stormgrid.session import work_path
 
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 URL_RULES = [
     url_filter.Rule("allow", "org", "/"),
     url_filter.Rule("block", "example.org", "/es/"),
@@ -24,9 +25,14 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def fold(modulus: int) -> Column:
+    """A number below ``modulus`` that depends on ``doc_id`` alone, to hold documents out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +40,11 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.mark_copies(read(spark, folder, "documents"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most pairs of neighbouring words."""
+    return near_dedup.group_near_copies(read(spark, folder, "documents"), size=2)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of a document lies in training sequences of 4096 tokens."""
     pieces = packing.pack(read(spark, folder, "documents"), tokenizer_path(), end_id=2)
@@ -46,6 +57,34 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labelled documents."""
+    docs = read(spark, folder, "documents")
+    labels = read(spark, folder, "labels").where(fold(5) != 0).select("doc_id", "toxic")
+    scores = toxicity.score(docs, toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark items."""
+    index = decontamination.build_index(read(spark, folder, "documents"))
+    found = decontamination.find_benchmarks(index, read(spark, folder, "benchmark"))
+    items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    hit = decontamination.words_hit()
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"), (hit > 0).alias("contaminated"), F.size("near_items").alias("n_near"),
+    )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from about three quarters of the labelled documents."""
+    docs = read(spark, folder, "documents")
+    model = language_id.train(docs.where(fold(4) != 2), tokenizer_path(PIECES))
+    found = language_id.identify(docs, model)
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, by the rules for hosts and paths."""
     return url_filter.judge_urls(read(spark, folder, "pages"), URL_RULES)

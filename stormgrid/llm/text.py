@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 21
-WHITE_SPACE = b"\t\n\x0b\x0c\r "
+BLOCK_ROWS = 1 << 14
+NOT_SPACE = bytes(sorted({*range(256)} - {*b"\t\n\x0b\x0c\r "}))
 ALPHANUMERIC = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
 
 _BASE = 0x9E3779B97F4A7C15
@@ -40,14 +41,15 @@ class Words(NamedTuple):
 
 
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Split a text column into blocks of about ``limit`` bytes; a null text counts as empty."""
+    """Split a text column into blocks of at most ``BLOCK_ROWS`` texts and, but for single long texts,
+    ``limit`` bytes; a null text counts as empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8) if len(texts) else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
+        end = min(row + BLOCK_ROWS, max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1))
         yield Block(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
 
