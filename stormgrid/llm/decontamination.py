@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from stormgrid.llm.filters import without
 from stormgrid.llm.text import ALPHANUMERIC, blocks, byte_values, ragged, rows_of, words
 from stormgrid.session import cut_lineage
 
@@ -203,4 +204,4 @@ def words_hit(spans: str = "spans") -> Column:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs; all columns stay as they are."""
     found = find_benchmarks(build_index(docs), benchmark, slack=0)
-    return docs.join(found.where(F.size("items") > 0).select("doc_id"), "doc_id", "left_anti")
+    return without(docs, found.where(F.size("items") > 0))

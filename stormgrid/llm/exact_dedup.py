@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormgrid.llm.filters import without
 from stormgrid.session import cut_lineage
 
 FAN_IN = 16
@@ -58,5 +59,4 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without later copies of a text; all columns stay as they are."""
-    kept = mark_copies(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return without(docs, mark_copies(docs).where("not kept"))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormgrid.llm.filters import without
 from stormgrid.llm.graph import components
 from stormgrid.llm.text import BLOCK_ROWS, NOT_SPACE, Block, blocks, byte_values, mix, rows_of, words
 from stormgrid.session import cut_lineage
@@ -215,5 +216,4 @@ def group_near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
     """One document of each group of near copies; all columns stay as they are."""
-    dropped = group_near_copies(docs, size).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return without(docs, group_near_copies(docs, size).where("not kept"))
