@@ -6,10 +6,11 @@ union is the registers' maximum.  Documents that agree in a whole band of regist
 likelihood of how their registers compare gives an estimate of the similarity; and pairs that may
 reach the threshold are confirmed on their full shingle sets.
 
-Texts with equal shingle sets are one class from the start.  Within a bucket of a band, the others
-are compared with one centre only.  A second pass then compares the members that are still in
-different components, leaving out pairs which the triangle inequality rules out.  So a group of very
-many near copies never becomes all pairs, and no link that connects two components is skipped.
+Texts with equal shingle sets are one class from the start.  Each other set is first compared with
+one partner only, the smallest centre of its buckets.  Buckets whose members are then still in different
+components get two more passes: every member against the bucket's centre, and members of different
+components against each other, without pairs that the triangle inequality rules out.  So a group of
+very many near copies never becomes all pairs, and no link that connects two components is skipped.
 """
 
 from __future__ import annotations
@@ -168,14 +169,19 @@ def _compare(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> D
     return cut_lineage(exact.withColumn("doubt", F.lit(0.0)).union(far.select("a", "b", "similarity", F.lit(False), F.lit(DOUBT))), "compared")
 
 
-def _pairs_between_components(buckets: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of a bucket that may be linked though no path joins them yet."""
-    distance = 1 - F.col("similarity")
-    members = buckets.where("n > 2").join(compared.select(F.col("a").alias("centre"), F.col("b").alias("id"), distance.alias("far"), "doubt"), ["centre", "id"])
+def _mixed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The buckets with several components, with each member's (``own``) and its centre's (``main``)."""
     for node, name in (("id", "own"), ("centre", "main")):
         own = groups.select(F.col("id").alias(node), F.col("component").alias(name))
-        members = members.join(own, node, "left").withColumn(name, F.coalesce(name, node))
-    members = cut_lineage(members.select("band", "id", "own", "main", "far", "doubt"), "members")
+        buckets = buckets.join(own, node, "left").withColumn(name, F.coalesce(name, node))
+    buckets = cut_lineage(buckets, "members")
+    return buckets.join(buckets.where("own != main").select("band").distinct(), "band", "left_semi")
+
+
+def _pairs_between_components(members: DataFrame, compared: DataFrame) -> DataFrame:
+    """Pairs of a mixed bucket that may be linked though no path joins them yet."""
+    distances = compared.select(F.col("a").alias("centre"), F.col("b").alias("id"), (1 - F.col("similarity")).alias("far"), "doubt")
+    members = cut_lineage(members.where("n > 2").join(distances, ["centre", "id"]).select("band", "id", "own", "main", "far", "doubt"), "members")
     other = members.select("band", *(F.col(c).alias(f"{c}_b") for c in ("id", "own", "main", "far", "doubt")))
     reach = F.abs(F.col("far") - F.col("far_b")) <= 1 - PERCENT / 100 + F.greatest("doubt", "doubt_b") + 1e-9
     once = (F.col("own_b") == F.col("main_b")) | (F.col("id") < F.col("id_b"))
@@ -200,12 +206,16 @@ def group_near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
     bands = cut_lineage(_bands(sets), "bands")
     shared = bands.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
     buckets = cut_lineage(bands.join(shared, "band").where("id != centre"), "buckets")
-    compared = _compare(buckets.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), sets, docs, size)
-    links = compared.where("linked").select("a", "b")
-    groups = components(links)
-    more = _compare(_pairs_between_components(buckets, compared, groups), sets, docs, size).where("linked").select("a", "b")
+    pair = [F.col("centre").alias("a"), F.col("id").alias("b")]
+    compared = _compare(buckets.groupBy("id").agg(F.min("centre").alias("centre")).select(*pair), sets, docs, size)
+    groups = components(compared.where("linked").select("a", "b"))
+    pairs = _mixed(buckets, groups).select(*pair).distinct().join(compared, ["a", "b"], "left_anti")
+    compared = compared.union(_compare(pairs, sets, docs, size))
+    groups = components(compared.where("linked").select("a", "b"))
+    pairs = _pairs_between_components(_mixed(buckets, groups), compared)
+    more = _compare(pairs, sets, docs, size).where("linked").select("a", "b")
     if more.head(1):
-        groups = components(links.union(more))
+        groups = components(compared.where("linked").select("a", "b").union(more))
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "id"))
     return (
         sketches.select("doc_id", *key).join(classes, key, "left").join(groups, "id", "left")
