@@ -3,8 +3,9 @@
 Every string of ``LENGTH`` bytes has an anchor: the short substring in it with the smallest hash.  Equal
 strings have equal anchors, so only documents that share an anchor can share a string.  First, all
 anchors meet by hash, and those found in one document alone are dropped.  Then the text around each
-shared anchor goes to the anchor's bucket, where the Burrows-Wheeler transforms of the bucket's shards are
-merged and their repeated intervals tell which strings a smaller ``doc_id`` has too.
+shared anchor goes to the anchor's bucket.  Equal pieces leave one there, and the Burrows-Wheeler
+transforms of the different pieces are merged; their repeated intervals tell which strings a smaller
+``doc_id`` has too.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +24,12 @@ from stormgrid.llm.text import Block, blocks, byte_values, mix, powers
 from stormgrid.session import cut_lineage
 
 LENGTH, ANCHOR = 50, 20
-BUCKET_BYTES = 2 << 20
+BUCKET_PIECES = 40_000
 VALUES = byte_values(bytes(range(256)), fold_case=False)
 PLACE_BITS = np.uint64(24)
 SPANS = "doc_id bigint, start bigint, end bigint"
+SPAN_SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 class Anchored(NamedTuple):
@@ -87,14 +91,15 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
 
     schema = "anchor bigint, doc_id bigint"
     met = docs.mapInArrow(collect, schema).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(shared, schema)
-    return cut_lineage(met.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "anchors")
+    found = met.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    return cut_lineage(found.withColumn("n", F.size("anchors")), "anchors")
 
 
 def _surroundings(docs: DataFrame, marked: DataFrame) -> DataFrame:
     """The text around every shared anchor: all strings that have it as their anchor.
 
-    Of equal pieces in a block of documents only the first document's goes on, with its ``text``;
-    the others are repeats for certain.
+    Of equal pieces in a block of documents only the first document's goes on with its ``text``; the
+    others are repeats for certain.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +125,8 @@ def _surroundings(docs: DataFrame, marked: DataFrame) -> DataFrame:
                 columns = [found.hashes[at], owners, starts - base, ends - base, pa.array(texts, pa.binary())]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc_id", "start", "end", "text"])
 
-    return cut_lineage(docs.join(marked, "doc_id").select("doc_id", "text", "anchors").mapInArrow(cut, f"anchor bigint, {SPANS}, text binary"), "surroundings")
+    rows = docs.join(marked, "doc_id").select("doc_id", "text", "anchors")
+    return rows.mapInArrow(cut, f"anchor bigint, {SPANS}, text binary")
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -130,20 +136,27 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """
 
     def compare(group: pa.Table) -> pa.Table:
-        owners = group["doc_id"].to_numpy()
-        string, offset = repeated_starts(group["text"].to_pylist(), owners, LENGTH)
-        first = np.r_[True, (string[1:] != string[:-1]) | (offset[1:] != offset[:-1] + 1)][: len(string)]
-        begin = np.flatnonzero(first)
-        end = np.r_[begin[1:], len(string)][: len(begin)] - 1
-        base = group["start"].to_numpy()[string[begin]]
-        return pa.table({"doc_id": owners[string[begin]], "start": base + offset[begin], "end": base + offset[end] + LENGTH})
+        table = group.to_pandas()
+        least = table.groupby("text")["doc_id"].transform("min")  # null for rows without text
+        whole = table[table["doc_id"] != least]
+        own = table[table["doc_id"] == least]
+        pieces = own.drop_duplicates("text")
+        pieces = pieces[pieces["anchor"].duplicated(keep=False)]
+        if len(pieces):
+            string, offset = repeated_starts(pieces["text"].tolist(), pieces["doc_id"].to_numpy(), LENGTH)
+            first = np.flatnonzero(np.r_[True, (string[1:] != string[:-1]) | (offset[1:] != offset[:-1] + 1)][: len(string)])
+            last = np.r_[first[1:], len(string)][: len(first)] - 1
+            runs = pd.DataFrame({"text": pieces["text"].to_numpy()[string[first]], "from": offset[first], "to": offset[last] + LENGTH})
+            part = own.merge(runs, on="text")
+            whole = pd.concat([whole, part.assign(start=part["start"] + part["from"], end=part["start"] + part["to"])])
+        return pa.Table.from_pandas(whole[["doc_id", "start", "end"]], SPAN_SCHEMA, preserve_index=False)
 
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text")
-    pieces = _surroundings(rows, _shared_anchors(rows))
-    size = pieces.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bucket = F.pmod(F.xxhash64("anchor"), F.lit(1 + size // BUCKET_BYTES)).alias("bucket")
-    compared = pieces.where("text is not null").select(bucket, "doc_id", "start", "text").groupBy("bucket").applyInArrow(compare, SPANS)
-    return pieces.where("text is null").select("doc_id", "start", "end").union(compared)
+    marked = _shared_anchors(rows)
+    buckets = 1 + (marked.agg(F.sum("n")).first()[0] or 0) // BUCKET_PIECES
+    spread = F.when(F.col("text").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.xxhash64("anchor"))
+    pieces = _surroundings(rows, marked).withColumn("bucket", F.pmod(spread, F.lit(buckets)))
+    return cut_lineage(pieces.groupBy("bucket").applyInArrow(compare, SPANS), "repeats")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -174,6 +187,3 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = find_repeats(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text")).join(found, "doc_id", "left")
     return rows.mapInArrow(remove, "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")
-
-
-SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
