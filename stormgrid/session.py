@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[8]", app: str = "stormgrid", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
@@ -71,7 +73,12 @@ def cut_lineage(df: DataFrame, name: str = "stage", path: str | None = None) ->
     """
     spark = df.sparkSession
     path = path or work_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")  # the stored rows replace the shuffle files
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
