@@ -24,6 +24,7 @@ from stormgrid.llm.text import Block, blocks, byte_values, mix, powers
 from stormgrid.session import cut_lineage
 
 LENGTH, ANCHOR = 50, 20
+BESIDE = (LENGTH - ANCHOR) // 2
 BUCKET_PIECES = 40_000
 VALUES = byte_values(bytes(range(256)), fold_case=False)
 PLACE_BITS = np.uint64(24)
@@ -122,11 +123,24 @@ def _surroundings(docs: DataFrame, marked: DataFrame) -> DataFrame:
                         least[piece] = owner
                 texts = [p if least[p] == o else None for p, o in zip(pieces, owners.tolist())]
                 base = block.offsets[found.rows[at]]
-                columns = [found.hashes[at], owners, starts - base, ends - base, pa.array(texts, pa.binary())]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc_id", "start", "end", "text"])
+                columns = [found.hashes[at], found.places[at] - starts, owners, starts - base, ends - base, pa.array(texts, pa.binary())]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "place", "doc_id", "start", "end", "text"])
 
     rows = docs.join(marked, "doc_id").select("doc_id", "text", "anchors")
-    return rows.mapInArrow(cut, f"anchor bigint, {SPANS}, text binary")
+    return rows.mapInArrow(cut, f"anchor bigint, place bigint, {SPANS}, text binary")
+
+
+def _may_share(pieces: pd.DataFrame) -> np.ndarray:
+    """Whether another piece has the same anchor and the same bytes next to it, on either side.
+
+    A string that two pieces share reaches beyond its anchor by ``BESIDE`` bytes on one side at least.
+    """
+    out = np.zeros(len(pieces), bool)
+    for shift in (-BESIDE, ANCHOR):
+        beside = [t[p + shift : p + shift + BESIDE] if p + shift >= 0 else b"" for t, p in zip(pieces["text"], pieces["place"])]
+        full = np.array([len(b) == BESIDE for b in beside], bool)
+        out |= full & pd.DataFrame({"anchor": pieces["anchor"].to_numpy(), "beside": beside}).duplicated(keep=False).to_numpy()
+    return out
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -141,7 +155,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         whole = table[table["doc_id"] != least]
         own = table[table["doc_id"] == least]
         pieces = own.drop_duplicates("text")
-        pieces = pieces[pieces["anchor"].duplicated(keep=False)]
+        pieces = pieces[_may_share(pieces)]
         if len(pieces):
             string, offset = repeated_starts(pieces["text"].tolist(), pieces["doc_id"].to_numpy(), LENGTH)
             first = np.flatnonzero(np.r_[True, (string[1:] != string[:-1]) | (offset[1:] != offset[:-1] + 1)][: len(string)])
