@@ -1,8 +1,8 @@
 """Removes passages that an earlier document already has, exact to the byte.
 
 Every string of ``LENGTH`` bytes has an anchor: the short substring in it with the smallest hash.  Equal
-strings have equal anchors, so only documents that share an anchor can share a string.  First, all
-anchors meet by hash, and those found in one document alone are dropped.  Then the text around each
+strings have equal anchors, so only documents that share an anchor can share a string.  Later copies of
+a whole text are found by digest and take no further part.  Of the other documents, all anchors meet by hash, and those found in one document alone are dropped.  Then the text around each
 shared anchor goes to the anchor's bucket.  Equal pieces leave one there, and the Burrows-Wheeler
 transforms of the different pieces are merged; their repeated intervals tell which strings a smaller
 ``doc_id`` has too.
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormgrid.llm.filters import without
 from stormgrid.llm.interleave import repeated_starts
 from stormgrid.llm.text import Block, blocks, byte_values, mix, powers
 from stormgrid.session import cut_lineage
@@ -143,6 +144,14 @@ def _may_share(pieces: pd.DataFrame) -> np.ndarray:
     return out
 
 
+def _whole_copies(docs: DataFrame) -> DataFrame:
+    """The full range of every text that a smaller ``doc_id`` has from end to end."""
+    digests = docs.select("doc_id", F.octet_length("text").cast("bigint").alias("end"), F.sha2("text", 256).alias("digest"))
+    least = digests.groupBy("digest").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    found = digests.join(least, "digest").where((F.col("doc_id") > F.col("least")) & (F.col("end") >= LENGTH))
+    return cut_lineage(found.select("doc_id", F.lit(0).cast("bigint").alias("start"), "end"), "copies")
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """Byte ranges (``doc_id``, ``start``, ``end``) covered by strings that a smaller ``doc_id`` has.
 
@@ -166,11 +175,13 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         return pa.Table.from_pandas(whole[["doc_id", "start", "end"]], SPAN_SCHEMA, preserve_index=False)
 
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text")
+    copies = _whole_copies(rows)
+    rows = without(rows, copies)
     marked = _shared_anchors(rows)
     buckets = 1 + (marked.agg(F.sum("n")).first()[0] or 0) // BUCKET_PIECES
     spread = F.when(F.col("text").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.xxhash64("anchor"))
     pieces = _surroundings(rows, marked).withColumn("bucket", F.pmod(spread, F.lit(buckets)))
-    return cut_lineage(pieces.groupBy("bucket").applyInArrow(compare, SPANS), "repeats")
+    return copies.union(cut_lineage(pieces.groupBy("bucket").applyInArrow(compare, SPANS), "repeats"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -178,8 +189,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     ``spans`` are the removed byte ranges, ascending and apart; ``kept`` are the other UTF-8 bytes in
     one piece.  Strings are judged on the input, not on what earlier removals leave.  A null text
-    counts as empty.  Rows with a null ``doc_id`` stay whole; rows that share one are one document to
-    each other.  Other columns are ignored.
+    counts as empty.  Rows with a null ``doc_id`` stay whole.  Repeated rows count as one document; rows
+    that share a ``doc_id`` must share their text.  Other columns are ignored.
     """
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
