@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.llm.checksum import crc32c, masked
 from stormgrid.llm.tokens import encoder
+from stormgrid.session import cut_lineage
 
 INDEX = "doc_id bigint, file_no int, file string, offset bigint, ids_before bigint, n_tokens bigint, id_bytes int"
 FRAME = 16
@@ -89,8 +90,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) ->
     store, path = open_folder(folder)
     store.create_dir(path)
     rows = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    rows.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
-    return docs.sparkSession.read.parquet(f"{folder}/index")
+    return cut_lineage(rows.mapInArrow(write, INDEX), path=f"{folder}/index")
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
@@ -113,10 +113,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 payloads = unframe(data, (part["offset"] - first).tolist())
                 ids = [np.frombuffer(p, f"<u{size}").astype("<u4").tobytes() for p, size in zip(payloads, part["id_bytes"])]
                 keys = batch.column("doc_id").take(pa.array(part.index))
-                yield pa.RecordBatch.from_arrays([keys, pa.array(part["file_no"]), pa.array(part["ids_before"]), pa.array([len(i) // 4 for i in ids]), pa.array(ids, pa.binary())], ["doc_id", "file_no", "ids_before", "n_tokens", "ids"])
+                yield pa.RecordBatch.from_arrays([keys, pa.array(part["start"]), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
-    found = index.mapInArrow(read, "doc_id bigint, file_no int, ids_before bigint, n_tokens bigint, ids binary")
     files = index.groupBy("file_no").agg(F.sum("n_tokens").alias("file_ids"))
     earlier = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file_no", F.coalesce(F.sum("file_ids").over(earlier), F.lit(0)).alias("files_before"))
-    return found.join(files, "file_no").select("doc_id", (F.col("files_before") + F.col("ids_before")).alias("start"), "n_tokens", "ids")
+    placed = index.join(files, "file_no").withColumn("start", F.col("files_before") + F.col("ids_before"))
+    return placed.sortWithinPartitions("file_no", "offset").mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

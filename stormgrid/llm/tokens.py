@@ -40,6 +40,7 @@ class WordEncoder:
 
     def __init__(self, path: str, max_pieces: int = MAX_PIECES) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.max_pieces = max_pieces
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
@@ -99,8 +100,11 @@ class WordEncoder:
         return np.flatnonzero(cut), VALUES[block.data]
 
     def _learn(self, keys: list[int], pieces: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        ids = [e.ids for e in found]
+        pieces = [p.strip() for p in pieces]
+        others = [p.decode() for p in pieces if not p.isalpha()]
+        rest = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        # ASCII letters alone need no normalising or splitting, so the model can take them directly
+        ids = [[t.id for t in self.model.tokenize(p.decode().lower())] if p.isalpha() else next(rest).ids for p in pieces]
         lengths = np.array([len(x) for x in ids])
         flat = np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
         row = len(self.rows)
