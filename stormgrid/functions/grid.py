@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 ROOT_DEG = 4.0
 FIELD_BITS = 28
+MAX_LEVEL = 21  # the finest level whose 90 * 2^level columns fit a field
 FIELD_MASK = (1 << FIELD_BITS) - 1
 
 
@@ -68,10 +69,11 @@ def n_cols(level) -> Column:
 
 
 def is_valid_cell(cell_id) -> Column:
-    """Row and column lie on the globe of the id's level."""
+    """The level's columns fit their 28 bits, and row and column lie on the globe."""
     lvl = cell_level(cell_id)
     return (
         (_c(cell_id) >= 0)
+        & (lvl <= MAX_LEVEL)
         & (cell_row(cell_id) < n_rows(lvl))
         & (cell_col(cell_id) < n_cols(lvl))
     )

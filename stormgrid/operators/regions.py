@@ -23,11 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormgrid.functions import grid
-from stormgrid.operators.common import broadcast_if_small
 
 # Region edge tables are derived from the fixed country table; above this many
 # rows they are joined with a shuffle instead of a broadcast.
-MAX_BROADCAST_EDGES = 2_000_000
 
 
 def region_edges(regions: DataFrame) -> DataFrame:
@@ -107,7 +105,6 @@ def points_in_regions(points: DataFrame, regions: DataFrame, key_cols: list[str]
     edges = e.withColumn(
         "_band", F.explode(F.sequence(F.floor(ymin / F.lit(band_deg)), F.floor(ymax / F.lit(band_deg))))
     )
-    edges = broadcast_if_small(edges, MAX_BROADCAST_EDGES)
     px, py = F.col(lon), F.col(lat)
     pts = points.select(*key_cols, px.alias("_px"), py.alias("_py")).withColumn(
         "_band", F.floor(F.col("_py") / F.lit(band_deg)))

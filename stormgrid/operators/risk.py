@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions import codes, grid
 from stormgrid.operators import regions as reg
-from stormgrid.operators.common import broadcast_if_small
 from stormgrid.operators.views import (
-    MAX_BROADCAST_TRACKS,
     N_MEMBERS,
     _ts_lit,
     cell_exposure,
@@ -26,20 +24,9 @@ from stormgrid.operators.views import (
 )
 from stormgrid.operators.wind import GALE_MS, gale_filter
 
-
-# Country lookup tables hold one row per country; beyond this they are joined with a shuffle.
-MAX_REGIONS = 100_000
-
-
-def _codes(df: DataFrame) -> DataFrame:
-    """A country code lookup, broadcast when its size check passes."""
-    return broadcast_if_small(df, MAX_REGIONS)
-
-
 def _gale_member_rows(tracks: DataFrame, series: DataFrame, run: _dt.datetime | None, threshold: float,
                       n: int) -> DataFrame:
-    members = broadcast_if_small(
-        run_members(tracks, run, n).select("track_id", "storm_id", "ensemble_no"), MAX_BROADCAST_TRACKS)
+    members = run_members(tracks, run, n).select("track_id", "storm_id", "ensemble_no")
     s = run_series(series, run, 1).where(gale_filter(F.col("value"), threshold)).drop("storm_id")
     return s.join(members, "track_id")
 
@@ -76,8 +63,7 @@ def gale_onset(tracks: DataFrame, series: DataFrame, threshold: float = GALE_MS,
 def max_wind_footprint(tracks: DataFrame, series: DataFrame, n: int = N_MEMBERS) -> DataFrame:
     """Per storm and cell of the latest run: strongest member wind and mean of member peaks."""
     run = latest_basetime(tracks)
-    members = broadcast_if_small(
-        run_members(tracks, run, n).select("track_id", "storm_id", "ensemble_no"), MAX_BROADCAST_TRACKS)
+    members = run_members(tracks, run, n).select("track_id", "storm_id", "ensemble_no")
     s = run_series(series, run, 1).where(F.col("value").isNotNull() & ~F.isnan("value")).drop("storm_id")
     peaks = s.join(members, "track_id").groupBy("storm_id", "cell_id", "ensemble_no").agg(F.max("value").alias("peak"))
     return peaks.groupBy("storm_id", "cell_id").agg(
@@ -93,7 +79,6 @@ def forecast_revision(tracks: DataFrame, series: DataFrame, threshold: float = G
         tracks.where(F.col("basetime") < _ts_lit(latest)).join(storms, "storm_id", "left_semi")
         .groupBy("storm_id").agg(F.max("basetime").alias("previous_basetime"))
     )
-    prev = broadcast_if_small(prev, MAX_BROADCAST_TRACKS)
     member = F.col("is_ensemble") & (F.col("ensemble_no") <= n)
     cur_members = tracks.where((F.col("basetime") == _ts_lit(latest)) & member).join(prev, "storm_id", "left_semi") \
         .select("track_id", "storm_id", "ensemble_no", F.lit(True).alias("_is_latest"))
@@ -103,7 +88,7 @@ def forecast_revision(tracks: DataFrame, series: DataFrame, threshold: float = G
         .join(prev_runs, (F.col("storm_id") == F.col("_ps")) & (F.col("basetime") == F.col("_pb")))
         .select("track_id", "storm_id", "ensemble_no", F.lit(False).alias("_is_latest"))
     )
-    members = broadcast_if_small(cur_members.unionByName(old_members), MAX_BROADCAST_TRACKS)
+    members = cur_members.unionByName(old_members)
     # The runs involved are the latest plus one earlier run per storm: a short literal list
     # that prunes the series scan to those runs.
     runs = [latest] + [r["previous_basetime"] for r in prev.select("previous_basetime").distinct().collect()]
@@ -156,14 +141,13 @@ def country_exposure_at_risk(tracks: DataFrame, series: DataFrame, cells: DataFr
         F.max("probability").alias("max_probability"),
         F.sum(F.col("probability") * F.col("exposure")).alias("expected_exposure"),
     )
-    return agg.join(_codes(regions.select("region_key", "iso_a3")), "region_key").select(
+    return agg.join(regions.select("region_key", "iso_a3"), "region_key").select(
         "storm_id", "region_key", "iso_a3", "n_cells", "max_probability", "expected_exposure")
 
 
 def _known_gale(series: DataFrame, tracks: DataFrame, threshold: float) -> DataFrame:
     """Gale rows of type 1 whose track is stored, with the track's run and storm."""
     t = tracks.select("track_id", F.col("basetime").alias("_run"), F.col("storm_id").alias("_storm"))
-    t = broadcast_if_small(t, MAX_BROADCAST_TRACKS)
     return series.where((F.col("type_id") == 1) & gale_filter(F.col("value"), threshold)).join(t, "track_id")
 
 
@@ -196,8 +180,7 @@ def region_daily_peak(tracks: DataFrame, series: DataFrame, cells: DataFrame, ex
                       regions: DataFrame, level: int, threshold: float = GALE_MS) -> DataFrame:
     """For the latest run, per country and UTC day: peak wind, gale cells and their exposure."""
     run = latest_basetime(tracks)
-    run_tracks = broadcast_if_small(
-        tracks.where(F.col("basetime") == _ts_lit(run)).select("track_id"), MAX_BROADCAST_TRACKS)
+    run_tracks = tracks.where(F.col("basetime") == _ts_lit(run)).select("track_id")
     rows = (
         run_series(series, run, 1).where(gale_filter(F.col("value"), threshold))
         .join(run_tracks, "track_id", "left_semi")
@@ -209,7 +192,7 @@ def region_daily_peak(tracks: DataFrame, series: DataFrame, cells: DataFrame, ex
     exp = cell_exposure(exposure).select("cell_id", F.when(F.col("n_values") > 0, F.col("exposure")).alias("_exp"))
     agg = per_cell.join(exp, "cell_id", "left").groupBy("region_key", "day").agg(
         F.max("_max").alias("max_wind"), F.count(F.lit(1)).alias("n_cells"), F.sum("_exp").alias("exposure"))
-    return agg.join(_codes(regions.select("region_key", "iso_a3")), "region_key").select(
+    return agg.join(regions.select("region_key", "iso_a3"), "region_key").select(
         "region_key", "iso_a3", "day", "max_wind", "n_cells", "exposure")
 
 

@@ -16,20 +16,8 @@ from pyspark.sql import functions as F
 from stormgrid.functions import codes, grid
 from stormgrid.functions.codes import ntz_literal
 from stormgrid.operators import regions as reg
-from stormgrid.operators.common import broadcast_if_small
 
 N_MEMBERS = 50
-# Member tables of one run hold at most a few thousand rows; broadcast below this.
-MAX_BROADCAST_TRACKS = 1_000_000
-
-
-# Country lookup tables hold one row per country; beyond this they are joined with a shuffle.
-MAX_REGIONS = 100_000
-
-
-def _codes(df: DataFrame) -> DataFrame:
-    """A country code lookup, broadcast when its size check passes."""
-    return broadcast_if_small(df, MAX_REGIONS)
 
 
 def latest_basetime(tracks: DataFrame) -> _dt.datetime | None:
@@ -85,9 +73,7 @@ def run_series(series: DataFrame, run: _dt.datetime | None, type_id: int | None
 def _member_rows(tracks: DataFrame, series: DataFrame, n: int, storm_name,
                  type_id: int = 1) -> DataFrame:
     latest = latest_basetime(tracks)
-    members = broadcast_if_small(
-        run_members(tracks, latest, n, storm_name).select("track_id", "storm_id", "ensemble_no"),
-        MAX_BROADCAST_TRACKS)
+    members = run_members(tracks, latest, n, storm_name).select("track_id", "storm_id", "ensemble_no")
     return run_series(series, latest, type_id).drop("storm_id").join(members, "track_id")
 
 
@@ -159,13 +145,12 @@ def latest_intensity(tracks: DataFrame, series: DataFrame, cells: DataFrame, exp
     """
     latest = latest_basetime(tracks)
     attrs = ["basetime", "storm_name", "category", "basin", "is_ensemble", "ensemble_no"]
-    run_tracks = broadcast_if_small(
-        tracks.where(F.col("basetime") == _ts_lit(latest)).select("track_id", *attrs), MAX_BROADCAST_TRACKS)
+    run_tracks = tracks.where(F.col("basetime") == _ts_lit(latest)).select("track_id", *attrs)
     rows = run_series(series, latest, None).select("cell_id", "track_id", "ts", "value").join(run_tracks, "track_id")
     with_cell = rows.join(cells.select("cell_id", "lon", "lat"), "cell_id")
     assigned = reg.cell_region(regions, level) if cell_regions is None else cell_regions
     region = assigned.join(
-        _codes(regions.select("region_key", "iso_a3")), "region_key").select("cell_id", "iso_a3")
+        regions.select("region_key", "iso_a3"), "region_key").select("cell_id", "iso_a3")
     out = (
         with_cell.join(exposure.select("cell_id", "exposure"), "cell_id", "left")
         .join(region, "cell_id", "left")
@@ -176,7 +161,7 @@ def latest_intensity(tracks: DataFrame, series: DataFrame, cells: DataFrame, exp
 def exposure_view(cells: DataFrame, exposure: DataFrame, regions: DataFrame, level: int) -> DataFrame:
     """Every cell with position, exposure (one row per exposure row), coast distance and numeric country code."""
     region = reg.cell_region(regions, level).join(
-        _codes(regions.select("region_key", "iso_n3")), "region_key").select("cell_id", "iso_n3")
+        regions.select("region_key", "iso_n3"), "region_key").select("cell_id", "iso_n3")
     return (
         cells.join(exposure.select("cell_id", "exposure"), "cell_id", "left")
         .join(region, "cell_id", "left")
@@ -190,7 +175,7 @@ def cells_with_region(cells: DataFrame, regions: DataFrame, level: int) -> DataF
     """Every cell with its containing region and that region's numeric code kept as text."""
     return (
         reg.assign_region(cells, regions, level)
-        .join(_codes(regions.select("region_key", F.col("iso_n3").alias("region_id"))), "region_key", "left")
+        .join(regions.select("region_key", F.col("iso_n3").alias("region_id")), "region_key", "left")
         .select("cell_id", "lon", "lat", "dist_coast", "region_key", "region_id",
                 F.col("region_key").isNotNull().alias("on_land"))
     )
@@ -211,5 +196,5 @@ def exposure_by_region(cells: DataFrame, exposure: DataFrame, regions: DataFrame
         F.count(F.when(F.col("n_values") > 0, F.lit(1))).alias("n_exposed"),
         F.coalesce(F.sum("exposure"), F.lit(0.0)).alias("exposure"),
     )
-    return agg.join(_codes(regions.select("region_key", "iso_a3")), "region_key", "left").select(
+    return agg.join(regions.select("region_key", "iso_a3"), "region_key", "left").select(
         "region_key", "iso_a3", "n_cells", "n_exposed", "exposure")

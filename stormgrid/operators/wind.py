@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 
 from stormgrid.functions import geo
 from stormgrid.operators import tracks as trk
-from stormgrid.operators.common import broadcast_if_small
 from stormgrid.schemas import TRACK_KEY
 from stormgrid.session import cut_lineage
 
 GALE_MS = 17.5
 OMEGA = 7.292e-5
 DEFAULT_TILE_DEG = 2.0
-# A tile table lists at most one row per tile of the globe (16,200 at 2 degrees).
-MAX_TILES = 1_000_000
 
 
 def gale_filter(value: Column, threshold: float = GALE_MS) -> Column:
@@ -203,7 +200,7 @@ def corridor_tiles(raw: DataFrame, buffer_deg: float = 6.0, tile_deg: float = DE
     for i, (cx, cy) in enumerate([("_w", "_s"), ("_e", "_s"), ("_w", "_n"), ("_e", "_n")]):
         st = geo.with_segment_distance(st, F.col(cx), F.col(cy), f"_d{i}")
     if cells is not None:
-        occupied = broadcast_if_small(occupied_tiles(cells, tile_deg), MAX_TILES)
+        occupied = occupied_tiles(cells, tile_deg)
         st = st.join(occupied, ["tile_r", "tile_c"], "left_semi")
     tile_key = ["basetime", "storm_id", "tile_r", "tile_c"]
     full_here = F.greatest("_d0", "_d1", "_d2", "_d3") <= F.lit(buffer_deg)

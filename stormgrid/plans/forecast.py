@@ -26,13 +26,11 @@ from stormgrid.functions import geo
 from stormgrid.functions.codes import ntz_literal
 from stormgrid.operators import tracks as trk
 from stormgrid.operators import wind
-from stormgrid.operators.common import broadcast_if_small
 from stormgrid.plans.store import PublishResult, Warehouse, publish_series, replace_runs, stage_series
 from stormgrid.schemas import TRACK_KEY
 from stormgrid.session import cut_lineage, work_path
 
 _KEY = ["basetime", "storm_id", "ensemble_no", "_ie"]
-MAX_BROADCAST_STORMS = 1_000_000
 
 
 def _ie():
@@ -68,7 +66,6 @@ def assign_track_ids(landed: DataFrame, stored: DataFrame, insert_time: _dt.date
     offsets = groups.withColumn(
         "_off", F.sum("_n").over(Window.orderBy("basetime", "storm_id").rowsBetween(Window.unboundedPreceding, -1))
     ).select("basetime", "storm_id", F.coalesce("_off", F.lit(0)).alias("_off"))
-    offsets = broadcast_if_small(offsets, MAX_BROADCAST_STORMS)
     numbered = new.join(offsets, ["basetime", "storm_id"]).withColumn(
         "track_id",
         F.lit(base) + F.col("_off")
@@ -127,12 +124,11 @@ def run_forecast(raw: DataFrame, cells: DataFrame, stored_tracks: DataFrame, ins
         return cut_lineage(df, path=f"{scratch}/{name}") if scratch else df
 
     ok = keep(storms_with_corridor(raw, cells, buffer_deg, tile_deg, scratch), "storms")
-    ok_b = broadcast_if_small(ok, MAX_BROADCAST_STORMS)
-    meta = keep(assign_track_ids(landed_tracks(raw).join(ok_b, ["basetime", "storm_id"], "left_semi"),
+    meta = keep(assign_track_ids(landed_tracks(raw).join(ok, ["basetime", "storm_id"], "left_semi"),
                                  stored_tracks, insert_time), "tracks")
-    ids = broadcast_if_small(meta.select(*TRACK_KEY[:3], _ie(), "track_id"), 5_000_000)
+    ids = meta.select(*TRACK_KEY[:3], _ie(), "track_id")
     pts = keep(
-        trk.resample_tracks(raw).join(ok_b, ["basetime", "storm_id"], "left_semi")
+        trk.resample_tracks(raw).join(ok, ["basetime", "storm_id"], "left_semi")
         .withColumn("_ie", _ie()).join(ids, _KEY).drop("_ie"),
         "points",
     )

@@ -17,18 +17,16 @@ class PreparedCells(NamedTuple):
     rejected: DataFrame  # (reason, n_texts)
 
 
-def prepare_cells(codes: DataFrame, pixels: DataFrame, regions: DataFrame, level: int | None = None) -> PreparedCells:
+def prepare_cells(codes: DataFrame, pixels: DataFrame, regions: DataFrame, level: int) -> PreparedCells:
     """Build grid cells from listed id texts: centre, asset value under the centre, one region.
 
-    ``level`` sets the grid level that fixes the asset raster's pixel size (half
-    a cell); by default it is the level of the listed ids.  Region assignment is
+    ``level`` is the grid level that fixes the asset raster's pixel size (half a
+    cell), whatever levels the listed ids have.  Region assignment is
     by scanline fill at each level present among the ids.
     """
     parsed = parse_cell_codes(codes, require_grid=True)
     ids = parsed.ids.select("cell_id").withColumn("_lvl", grid.cell_level(F.col("cell_id")))
     levels = sorted(r["_lvl"] for r in ids.select("_lvl").distinct().collect())
-    if level is None:
-        level = levels[-1] if levels else 0
     spec = raster.asset_spec(level)
     pts = ids.select("cell_id", "_lvl", grid.centre_lon(F.col("cell_id")).alias("lon"),
                      grid.centre_lat(F.col("cell_id")).alias("lat"))

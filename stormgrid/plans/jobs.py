@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from stormgrid import schemas
 from stormgrid.functions import grid
 from stormgrid.operators import quality, raster, regions as reg, risk, tracks as trk, views, wind
-from stormgrid.operators.common import broadcast_if_small
 from stormgrid.plans import forecast as fc
 from stormgrid.plans import grid_prep
 from stormgrid.plans import store as _store
@@ -131,7 +130,7 @@ def validate_regions(spark: SparkSession, root: str) -> DataFrame:
 def prepare_cells(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the operational grid from the listed ids; returns the stored cells."""
     t = Tables(spark, root)
-    prepared = grid_prep.prepare_cells(t.cell_codes, t.asset_pixels, t.regions)
+    prepared = grid_prep.prepare_cells(t.cell_codes, t.asset_pixels, t.regions, _level(t))
     wh = Warehouse.scratch(spark, "prepare_cells")
     wh.write("cells", prepared.cells)
     wh.write("cell_code_rejects", prepared.rejected)
@@ -212,7 +211,7 @@ def landfall_exposure(spark: SparkSession, root: str, n: int = STORM_LIMIT) -> D
         F.sum("exposure").alias("region_exposure"))
     return (
         hits.join(region_exp, "region_key", "left")
-        .join(broadcast_if_small(t.regions.select("region_key", "iso_a3"), views.MAX_REGIONS), "region_key", "left")
+        .join(t.regions.select("region_key", "iso_a3"), "region_key", "left")
         .select("basetime", "storm_id", "region_key", "iso_a3", "n_members",
                 (F.col("n_members") / F.lit(float(n))).alias("share"),
                 F.coalesce("region_exposure", F.lit(0.0)).alias("region_exposure"))

@@ -134,7 +134,7 @@ def replace_runs(wh: Warehouse, name: str, rows: DataFrame, runs: list[_dt.datet
          .write.mode("append").partitionBy("basetime", "storm_id").parquet(wh.path(name)))
     for run in stored:
         part = rows.where(F.col("basetime") == ntz_literal(run)).drop("basetime")
-        part.write.mode("overwrite").partitionBy("storm_id").parquet(f"{wh.path(name)}/{_run_folder(run)}")
+        part.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("storm_id").parquet(f"{wh.path(name)}/{_run_folder(run)}")
 
 
 def publish_series(wh: Warehouse, staging_path: str, tracks: DataFrame, cells: DataFrame,

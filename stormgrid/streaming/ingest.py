@@ -42,21 +42,23 @@ def process_batch(wh: Warehouse, cells: DataFrame, exposure: DataFrame, regions:
         if "cells" not in assigned:
             # The region of each cell does not change between runs: store it once per query.
             assigned["cells"] = cut_lineage(reg.cell_region(regions, level), "cell_regions")
-        landed = wh.path(f"staging/landed-{batch_id}")
-        batch.write.mode("overwrite").partitionBy("basetime").parquet(landed)
+        # Landed rows stay, so that a run of which a part lands again is rebuilt from all of them.
+        # A batch that is replayed replaces its own rows.
+        landed = wh.path(f"landed/batch={batch_id}")
+        batch.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("basetime").parquet(landed)
         rows = spark.read.schema(schemas.RAW_TRACKS).parquet(landed)
+        everything = spark.read.schema(schemas.RAW_TRACKS).parquet(wh.path("landed")).select(rows.columns)
         # One row per run in the batch: a short list that fixes the processing order.
         order = rows.groupBy("basetime").agg(F.min("landed_at").alias("first_landed")).orderBy(
             "first_landed", "basetime").collect()
         for r in order:
             run = r["basetime"]
-            run_rows = rows.where(F.col("basetime") == ntz_literal(run))
+            run_rows = everything.where(F.col("basetime") == ntz_literal(run))
             out = fc.run_forecast(run_rows, cells, wh.read("tracks"), _dt.datetime.now(_dt.timezone.utc)
                                   .replace(tzinfo=None))
             fc.store_forecast(wh, out, cells, series_types)
             refresh_latest(wh, wh.read("tracks"), wh.read("series"), cells, exposure, regions, level,
                            assigned["cells"])
-        wh.remove_own(landed)
 
     return process
 

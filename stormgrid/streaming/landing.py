@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stormgrid import schemas
-from stormgrid.operators.common import broadcast_if_small
 from stormgrid.plans.store import Warehouse
 from stormgrid.streaming.sources import stream_table
 
@@ -34,8 +33,7 @@ def dedup_into(landing_path: str):
         wh_exists = _exists(spark, landing_path)
         if wh_exists:
             runs = rows.select("basetime").distinct()
-            stored = spark.read.schema(schemas.RAW_TRACKS).parquet(landing_path).join(
-                broadcast_if_small(runs, 1_000_000), "basetime", "left_semi")
+            stored = spark.read.schema(schemas.RAW_TRACKS).parquet(landing_path).join(runs, "basetime", "left_semi")
             cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(stored[c]) for c in cols])
             rows = rows.join(stored, cond, "left_anti")
         rows.select(*cols).write.mode("append").partitionBy("basetime").parquet(landing_path)

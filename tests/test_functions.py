@@ -88,3 +88,8 @@ def test_run_literals_ignore_the_session_time_zone(spark):
         assert df.where(F.col("basetime") == ntz_literal(run)).count() == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_cell_ids_of_impossible_levels_are_invalid(spark):
+    ids = spark.createDataFrame([(64 << 56,), (22 << 56,), (21 << 56,), (3 << 56,)], "cell_id long")
+    assert [r[0] for r in ids.select(grid.is_valid_cell(F.col("cell_id"))).collect()] == [False, False, True, True]

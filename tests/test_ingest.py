@@ -51,7 +51,14 @@ def test_ingest_equals_batch_and_late_run_is_not_latest(spark, tmp_path):
         .write.mode("append").parquet(landing)
     final = ingest_runs(spark, root, wh)
     # A third pass over the same landing folder adds nothing.
-    again = ingest_runs(spark, root, wh)
+    final = final.collect()
+    again = ingest_runs(spark, root, wh).collect()
+
+    # One member of the newer run lands again by itself; the run keeps its other members.
+    one = [r for r in _run_rows(NEW, NEW + dt.timedelta(hours=12)) if r[3] == 1]
+    spark.createDataFrame(one, schemas.RAW_TRACKS).coalesce(1).write.mode("append").parquet(landing)
+    partial = ingest_runs(spark, root, wh)
+    assert sorted(tuple(r) for r in partial.collect()) == sorted(tuple(r) for r in final)
 
     raw = spark.read.schema(schemas.RAW_TRACKS).parquet(landing)
     batch = fc.run_forecast(raw, cells, spark.createDataFrame([], schemas.TRACKS), NEW, materialize=False)
@@ -59,9 +66,9 @@ def test_ingest_equals_batch_and_late_run_is_not_latest(spark, tmp_path):
     expected = sorted((r["basetime"], r["ensemble_no"], r["ts"], r["cell_id"], round(r["value"], 9))
                       for r in batch.series.join(ids, "track_id").collect())
     got = sorted((r["basetime"], r["ensemble_no"], r["ts"], r["cell_id"], round(r["value"], 9))
-                 for r in final.collect())
+                 for r in final)
     assert got == expected
-    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in final.collect())
+    assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in final)
     latest = spark.read.parquet(wh.path("latest_run_tracks")).select("latest").distinct().collect()
     assert [r["latest"] for r in latest] == [NEW]
     # Every track key has exactly one id.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from stormgrid import schemas
 from stormgrid.operators import risk, views
 from stormgrid.plans.store import Warehouse, publish_series, stage_series
@@ -74,6 +76,25 @@ def test_publish_twice_equals_once(spark, tmp_path):
     assert not any(p.name.startswith("series-") for p in (tmp_path / "wh" / "staging").iterdir())
 
 
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_republished_run_drops_vanished_storms(spark, tmp_path, mode):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    tracks, cells = _tracks(spark), _cells(spark)
+    types = spark.createDataFrame([(1, "hazard", "wind")], schemas.SERIES_TYPES)
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        for storms in (["05W", "06W"], ["05W"]):
+            rows = spark.createDataFrame([(A, 1, 1, 20.0, TS, RUN, s) for s in storms], schemas.SERIES)
+            publish_series(wh, stage_series(wh, rows), tracks, cells, types)
+            assert sorted(r["storm_id"] for r in wh.read("series").collect()) == storms
+        bad = spark.createDataFrame([(A, 77, 1, 20.0, TS, RUN, "05W")], schemas.SERIES)
+        publish_series(wh, stage_series(wh, bad), tracks, cells, types)
+        assert wh.read("series").count() == 0
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
 def test_null_keys_pass_foreign_key_checks(spark):
     from stormgrid.plans.store import check_series
 
