@@ -138,9 +138,11 @@ def wind_vectors(points: DataFrame, cells: DataFrame, max_km: float = 300.0,
     mv = F.when(F.col("heading").isNotNull(), vt * F.cos(heading)).otherwise(F.lit(0.0)) * scale
     u = F.col("_s") * F.sin(F.col("_dir")) + F.col("_mu")
     v = F.col("_s") * F.cos(F.col("_dir")) + F.col("_mv")
+    # A filter on the wind does not pass the inline(), so Spark never copies the model into its condition:
+    # the copies would make the generated code too long to compile.
     return (
         pairs.withColumn("_s", s).withColumn("_dir", direction).withColumn("_mu", mu).withColumn("_mv", mv)
-        .withColumn("u", u).withColumn("v", v)
+        .select("*", F.inline(F.array(F.struct(u.alias("u"), v.alias("v")))))
         .withColumn("wind", F.sqrt(F.col("u") * F.col("u") + F.col("v") * F.col("v")))
     )
 

@@ -15,6 +15,7 @@ and by tile instead of one task per storm.  Order of steps:
 from __future__ import annotations
 
 import datetime as _dt
+import math
 import uuid
 from typing import NamedTuple
 
@@ -100,6 +101,16 @@ def storms_with_corridor(raw: DataFrame, cells: DataFrame, buffer_deg: float = 6
     return by_full.unionByName(by_edge).distinct()
 
 
+def latitude_within_buffer(max_km: float, buffer_deg: float) -> float:
+    """The latitude up to which all places within ``max_km`` are within ``buffer_deg`` planar degrees; -1 if none is."""
+    reach = math.degrees(max_km / geo.EARTH_RADIUS_KM)
+    if reach >= min(buffer_deg, 90.0):
+        return -1.0
+    widest = math.radians(min(math.sqrt(buffer_deg ** 2 - reach ** 2), 90.0))
+    ratio = math.sin(math.radians(reach)) / math.sin(widest)
+    return math.degrees(math.acos(ratio)) if ratio <= 1 else -1.0
+
+
 class ForecastOutput(NamedTuple):
     tracks: DataFrame   # metadata of every track of a storm that was not skipped, with its id
     points: DataFrame   # resampled 3-hourly points with track_id
@@ -132,21 +143,22 @@ def run_forecast(raw: DataFrame, cells: DataFrame, stored_tracks: DataFrame, ins
         .withColumn("_ie", _ie()).join(ids, _KEY).drop("_ie"),
         "points",
     )
+    def gales(motion: DataFrame) -> DataFrame:
+        found = wind.wind_vectors(motion, cells, max_km, tile_deg).where(wind.gale_filter(F.col("wind"), threshold))
+        return found.select("cell_id", "track_id", F.lit(type_id).cast("int").alias("type_id"),
+                            F.col("wind").alias("value"), "ts", "basetime", "storm_id")
+
+    # Points lie on their track, so a cell within buffer_deg of one is in the corridor.  Up to some
+    # latitude that holds for every cell in reach; only points beyond it need the corridor's cells.
+    polar = F.abs("lat") > F.lit(latitude_within_buffer(max_km, buffer_deg))
     motion = trk.track_motion(pts)
-    vec = wind.wind_vectors(motion, cells, max_km, tile_deg).where(wind.gale_filter(F.col("wind"), threshold))
-    # A cell within buffer_deg of a resampled point is in the corridor (the point lies on
-    # a track segment).  Only farther cells, possible at high latitude, need the full test.
-    planar = F.sqrt(F.pow(geo.short_dlon(F.col("_clon") - F.col("lon")), 2) + F.pow(F.col("_clat") - F.col("lat"), 2))
-    vec = vec.withColumn("_pd", planar)
-    near = vec.where(F.col("_pd") <= F.lit(buffer_deg))
-    far = vec.where(F.col("_pd") > F.lit(buffer_deg))
-    far_storms = far.select("basetime", "storm_id").distinct()
-    far_corridor = wind.corridor_cells(raw.join(far_storms, ["basetime", "storm_id"], "left_semi"), cells,
+    series = gales(motion.where(~polar))
+    polar_storms = pts.where(polar).select("basetime", "storm_id").distinct()
+    if polar_storms.head(1):
+        corridor = wind.corridor_cells(raw.join(polar_storms, ["basetime", "storm_id"], "left_semi"), cells,
                                        buffer_deg, tile_deg)
-    far = far.join(far_corridor, ["basetime", "storm_id", "cell_id"], "left_semi")
-    series = near.unionByName(far).select(
-        "cell_id", "track_id", F.lit(type_id).cast("int").alias("type_id"),
-        F.col("wind").alias("value"), "ts", "basetime", "storm_id")
+        series = series.unionByName(
+            gales(motion.where(polar)).join(corridor, ["basetime", "storm_id", "cell_id"], "left_semi"))
     points = pts.select("track_id", "ts", "lon", "lat", "basetime", "storm_id")
     return ForecastOutput(meta, points, series, scratch)
 

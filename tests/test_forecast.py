@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
 from stormgrid import schemas
+from stormgrid.operators import wind
 from stormgrid.plans import forecast as fc
 from stormgrid.plans.store import Warehouse
 
@@ -57,3 +59,33 @@ def test_forecast_skips_far_storm_and_numbers_tracks(spark, tmp_path):
     assert wh.read("tracks").count() == n_tracks == 4
     assert len(first) == len(series)
     assert wh.read("track_points").where(F.col("storm_id") == "02E").count() == 0
+
+
+def test_latitude_within_buffer_bounds_the_planar_distance():
+    def widest(lat):
+        """Largest planar distance, in degrees, of places 300 km away, by walking round the circle."""
+        reach, best = 300 / 6371.0, 0.0
+        for k in range(720):
+            bearing, phi = math.radians(k / 2), math.radians(lat)
+            to = math.asin(math.sin(phi) * math.cos(reach) + math.cos(phi) * math.sin(reach) * math.cos(bearing))
+            dlon = math.atan2(math.sin(bearing) * math.sin(reach) * math.cos(phi),
+                              math.cos(reach) - math.sin(phi) * math.sin(to))
+            best = max(best, math.hypot(math.degrees(dlon), math.degrees(to - phi)))
+        return best
+
+    limit = fc.latitude_within_buffer(300.0, 6.0)
+    assert 55 < limit < 65 and widest(limit) <= 6.0 < widest(limit + 6)
+    assert fc.latitude_within_buffer(300.0, 2.0) == -1.0
+
+
+def test_far_north_series_stay_inside_the_corridor(spark):
+    # A made-up storm at 70 degrees north: 300 km reach beyond 6 degrees of longitude there.
+    rows = [(RUN, "01W", None, 1, True, "WP", "3", RUN + dt.timedelta(hours=6 * h), 10.0 + h, 70.0, 900.0, 1010.0,
+             150.0, NOW) for h in range(3)]
+    raw = spark.createDataFrame(rows, schemas.RAW_TRACKS)
+    cells = spark.createDataFrame([(i, 0.25 + 0.5 * i, 70.25, 1.0) for i in range(50)], schemas.CELLS)
+    none = spark.createDataFrame([], schemas.TRACKS)
+    found = {r["cell_id"] for r in fc.run_forecast(raw, cells, none, NOW).series.collect()}
+    open_reach = {r["cell_id"] for r in fc.run_forecast(raw, cells, none, NOW, buffer_deg=30.0).series.collect()}
+    inside = {r["cell_id"] for r in wind.corridor_cells(raw, cells).collect()}
+    assert found == open_reach & inside and found < open_reach
