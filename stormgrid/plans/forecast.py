@@ -135,8 +135,9 @@ def run_forecast(raw: DataFrame, cells: DataFrame, stored_tracks: DataFrame, ins
         return cut_lineage(df, path=f"{scratch}/{name}") if scratch else df
 
     ok = keep(storms_with_corridor(raw, cells, buffer_deg, tile_deg, scratch), "storms")
-    meta = keep(assign_track_ids(landed_tracks(raw).join(ok, ["basetime", "storm_id"], "left_semi"),
-                                 stored_tracks, insert_time), "tracks")
+    # All landed tracks are numbered, also those of skipped storms, so that ids equal those of a plain load.
+    meta = keep(assign_track_ids(landed_tracks(raw), stored_tracks, insert_time)
+                .join(ok, ["basetime", "storm_id"], "left_semi"), "tracks")
     ids = meta.select(*TRACK_KEY[:3], _ie(), "track_id")
     pts = keep(
         trk.resample_tracks(raw).join(ok, ["basetime", "storm_id"], "left_semi")

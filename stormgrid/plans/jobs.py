@@ -3,8 +3,9 @@
 Every function reads the tables it needs from ``root`` (``<root>/<name>.parquet``)
 with their declared schemas, applies one operator or plan with its standard
 parameters, and returns the result DataFrame.  Jobs that store tables write
-them to a fresh warehouse in the shared work folder (``spark.checkpoint.dir``)
-and return what they stored, read back from disk.
+them to the folder given as ``warehouse``, where later calls find them; without
+one they start a fresh warehouse in the shared work folder
+(``spark.checkpoint.dir``).  They return what they stored, read back from disk.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from stormgrid.plans import forecast as fc
 from stormgrid.plans import grid_prep
 from stormgrid.plans import store as _store
 from stormgrid.plans.store import Warehouse
+from stormgrid.session import cut_lineage
 from stormgrid.sources import sinks
 from stormgrid.sources.cell_codes import parse_cell_codes as _parse_codes
 from stormgrid.sources.tables import Tables, read_forecast_run as _read_run
@@ -93,18 +95,27 @@ def cells_with_region(spark: SparkSession, root: str) -> DataFrame:
     return views.cells_with_region(t.cells, t.regions, _level(t))
 
 
-def build_region_covers(spark: SparkSession, root: str) -> DataFrame:
-    """Compacted cell cover of each region; also stores each cover as a sorted id array."""
+def build_region_covers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Compacted cell cover of each region; also stores each cover as a sorted id array.
+
+    A region that gets no cover keeps the one it has in the warehouse.
+    """
     t = Tables(spark, root)
     lv = _level(t)
-    wh = Warehouse.scratch(spark, "region_covers")
+    wh = Warehouse.at(spark, warehouse, "region_covers")
     # Geometry problems are reported before any cover is built from it.
     wh.write("region_checks", reg.validate_regions(t.regions))
     covers = grid_prep.build_region_covers(t.regions, t.cells, lv, checkpoint=True)
+    covers = covers.select("region_key", "cell_id", F.col("level").cast("int").alias("level"))
+    if wh.exists("region_cells"):
+        covers = cut_lineage(covers, "region-covers")
+        before = spark.read.schema(covers.schema).parquet(wh.path("region_cells"))
+        # Stored apart first, as the table cannot be read and replaced at once.
+        covers = cut_lineage(covers.unionByName(before.join(covers, "region_key", "left_anti")), "region-covers")
     wh.write("region_cells", covers)
-    stored = spark.read.parquet(wh.path("region_cells"))
+    stored = spark.read.schema(covers.schema).parquet(wh.path("region_cells"))
     wh.write("region_cover_arrays", reg.cover_arrays(stored))
-    return stored.select("region_key", "cell_id", F.col("level").cast("int").alias("level"))
+    return stored
 
 
 def region_cover_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -127,11 +138,11 @@ def validate_regions(spark: SparkSession, root: str) -> DataFrame:
     return reg.validate_regions(Tables(spark, root).regions)
 
 
-def prepare_cells(spark: SparkSession, root: str) -> DataFrame:
+def prepare_cells(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build and store the operational grid from the listed ids; returns the stored cells."""
     t = Tables(spark, root)
     prepared = grid_prep.prepare_cells(t.cell_codes, t.asset_pixels, t.regions, _level(t))
-    wh = Warehouse.scratch(spark, "prepare_cells")
+    wh = Warehouse.at(spark, warehouse, "prepare_cells")
     wh.write("cells", prepared.cells)
     wh.write("cell_code_rejects", prepared.rejected)
     return spark.read.parquet(wh.path("cells"))
@@ -219,11 +230,11 @@ def landfall_exposure(spark: SparkSession, root: str, n: int = STORM_LIMIT) -> D
     )
 
 
-def quarantine_raw_tracks(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_raw_tracks(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Every landed row with the reason it is unusable; writes usable and quarantined rows apart."""
     t = Tables(spark, root)
     tagged = trk.quarantine_reasons(t.raw_tracks)
-    wh = Warehouse.scratch(spark, "quarantine")
+    wh = Warehouse.at(spark, warehouse, "quarantine")
     wh.write("tagged", tagged)
     stored = spark.read.parquet(wh.path("tagged"))
     wh.write("quarantine", stored.where(F.col("reason").isNotNull()))
@@ -257,39 +268,38 @@ def run_status(spark: SparkSession, root: str) -> DataFrame:
                       F.col("n_cells").cast("long").alias("n_cells"))
 
 
-def load_tracks(spark: SparkSession, root: str) -> DataFrame:
+def load_tracks(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Landed track metadata with ids (known keys keep theirs); stores new tracks and their points."""
     t = Tables(spark, root)
-    wh = Warehouse.scratch(spark, "load_tracks")
+    wh = Warehouse.at(spark, warehouse, "load_tracks")
     wh.seed("tracks", t.tracks)
     loaded = fc.assign_track_ids(fc.landed_tracks(t.raw_tracks), wh.read("tracks"), _now())
-    keep = wh.path("loaded")
-    loaded.write.mode("overwrite").parquet(keep)
-    loaded = spark.read.schema(schemas.TRACKS).parquet(keep)
+    loaded = cut_lineage(loaded, "loaded-tracks")
     stored_keys = wh.read("tracks").select(*schemas.TRACK_KEY[:3], fc._ie()).distinct()
     new = loaded.withColumn("_ie", fc._ie()).join(stored_keys, fc._KEY, "left_anti").drop("_ie")
     new.write.mode("append").parquet(wh.path("tracks"))
     ids = loaded.select(*schemas.TRACK_KEY[:3], fc._ie(), "track_id")
     pts = trk.kept_points(t.raw_tracks).withColumn("_ie", fc._ie()).join(ids, fc._KEY).select(
         "track_id", "ts", "lon", "lat", "basetime", "storm_id")
-    pts.write.mode("overwrite").partitionBy("basetime", "storm_id").parquet(wh.path("track_points"))
+    runs = sorted(r["basetime"] for r in loaded.select("basetime").distinct().collect())
+    _store.replace_runs(wh, "track_points", pts, runs)
     return loaded
 
 
-def forecast_run(spark: SparkSession, root: str) -> DataFrame:
+def forecast_run(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The forecast job over every landed run; returns the series it published."""
     t = Tables(spark, root)
-    wh = Warehouse.scratch(spark, "forecast_run")
+    wh = Warehouse.at(spark, warehouse, "forecast_run")
     wh.seed("tracks", t.tracks)
     out = fc.run_forecast(t.raw_tracks, t.cells, wh.read("tracks"), _now())
     result = fc.store_forecast(wh, out, t.cells, t.series_types)
     return result.published
 
 
-def publish_series(spark: SparkSession, root: str) -> DataFrame:
+def publish_series(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish the stored series as staged rows into a fresh main table; returns the published rows."""
     t = Tables(spark, root)
-    wh = Warehouse.scratch(spark, "publish_series")
+    wh = Warehouse.at(spark, warehouse, "publish_series")
     staging = _store.stage_series(wh, t.series)
     return _store.publish_series(wh, staging, t.tracks, t.cells, t.series_types).published
 
@@ -308,11 +318,11 @@ def cluster_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_series_type(spark: SparkSession, root: str, kind: str = "hazard",
-                         description: str = "gust wind speed, m/s") -> DataFrame:
+                         description: str = "gust wind speed, m/s", warehouse: str | None = None) -> DataFrame:
     """Registry after adding a series kind (unless already present); the registry is persisted."""
     from stormgrid.plans.registry import register_series_type as _register
     t = Tables(spark, root)
-    wh = Warehouse.scratch(spark, "series_types")
+    wh = Warehouse.at(spark, warehouse, "series_types")
     wh.seed("series_types", t.series_types)
     return _register(wh, kind, description)
 
@@ -359,12 +369,13 @@ def impact_by_map_cell(spark: SparkSession, root: str, storm_name: str | None =
     return views.impact_by_map_cell(t.tracks, t.series, t.cells, t.exposure, storm_name or name, m)
 
 
-def export_impact(spark: SparkSession, root: str, storm_name: str | None = None) -> DataFrame:
+def export_impact(spark: SparkSession, root: str, storm_name: str | None = None,
+                  warehouse: str | None = None) -> DataFrame:
     """Writes one storm's latest impact as CSV and GeoJSON lines; returns the rows read back from the CSV."""
     from stormgrid.plans.exports import EXPORT_SCHEMA, export_impact as _export
     t = Tables(spark, root)
     name, m = _storm_and_map_level(t)
-    wh = Warehouse.scratch(spark, "export_impact")
+    wh = Warehouse.at(spark, warehouse, "export_impact")
     _export(t, storm_name or name, m, wh.path("impact.csv"), wh.path("impact.geojson"))
     return sinks.read_csv_export(spark, wh.path("impact.csv"), EXPORT_SCHEMA)
 
@@ -375,10 +386,10 @@ def latest_intensity(spark: SparkSession, root: str) -> DataFrame:
     return views.latest_intensity(t.tracks, t.series, t.cells, t.exposure, t.regions, _level(t))
 
 
-def refresh_latest_views(spark: SparkSession, root: str) -> DataFrame:
+def refresh_latest_views(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Materialise the latest-run tracks and intensities; returns the stored intensities."""
     t = Tables(spark, root)
-    wh = Warehouse.scratch(spark, "latest_views")
+    wh = Warehouse.at(spark, warehouse, "latest_views")
     from stormgrid.plans.refresh import refresh_latest
     return refresh_latest(wh, t.tracks, t.series, t.cells, t.exposure, t.regions, _level(t))
 

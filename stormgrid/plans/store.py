@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgrid import schemas
+from stormgrid.functions import grid
 from stormgrid.functions.codes import ntz_literal
 from stormgrid.session import work_path
 
 SERIES_PARTITIONS = ["basetime", "storm_id"]
+CHECKS = ["track_fk", "cell_fk", "type_fk"]
 
 
 class Warehouse:
@@ -42,6 +44,11 @@ class Warehouse:
         """A new, empty warehouse in the shared work folder."""
         return cls(spark, work_path(spark, name))
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str | None, name: str) -> "Warehouse":
+        """The lasting warehouse in ``folder``, or without one a new, empty warehouse for one run."""
+        return cls(spark, folder) if folder else cls.scratch(spark, name)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -64,8 +71,9 @@ class Warehouse:
         w.parquet(self.path(name))
 
     def seed(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Write an initial copy of a table (used to start a warehouse from landed tables)."""
-        self.write(name, df, "overwrite", partition_by)
+        """Start a table from ``df``, unless the warehouse already has it."""
+        if not self.exists(name):
+            self.write(name, df, "overwrite", partition_by)
 
     def remove_own(self, path: str) -> None:
         """Delete a folder this process created in the same run (staging only)."""
@@ -86,29 +94,29 @@ def stage_series(wh: Warehouse, series: DataFrame) -> str:
     return path
 
 
-def check_series(staged: DataFrame, tracks: DataFrame, cells: DataFrame, series_types: DataFrame) -> PublishResult:
-    """Apply the series table's foreign keys; a null key passes its check.
+def flag_series(staged: DataFrame, tracks: DataFrame, cells: DataFrame, series_types: DataFrame) -> DataFrame:
+    """Each different staged row once, with its number of copies and a flag per foreign key it breaks.
 
-    Distinct rows only (null equals null and NaN equals NaN in grouping).
+    A null key passes its check.  Rows lie together by run, storm and ten-degree
+    band of latitude, so that writing them by run makes few files.
     """
-    def flag(df, key, parent, name):
+    flagged = staged
+    for key, parent, name in [("track_id", tracks, "track_fk"), ("cell_id", cells, "cell_fk"),
+                              ("type_id", series_types, "type_fk")]:
         keys = parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn(name, F.lit(True))
-        return df.join(keys, key, "left").withColumn(
-            name, F.col(key).isNotNull() & F.col(name).isNull())
-
-    checked = flag(staged, "track_id", tracks, "_bad_track")
-    checked = flag(checked, "cell_id", cells, "_bad_cell")
-    checked = flag(checked, "type_id", series_types, "_bad_type")
-    bad = F.col("_bad_track") | F.col("_bad_cell") | F.col("_bad_type")
-    cols = [f.name for f in schemas.SERIES.fields]
-    published = checked.where(~bad).select(*cols).distinct()
-    rejected = checked.agg(
-        F.count(F.when(F.col("_bad_track"), 1)).alias("track_fk"),
-        F.count(F.when(F.col("_bad_cell"), 1)).alias("cell_fk"),
-        F.count(F.when(F.col("_bad_type"), 1)).alias("type_fk"),
-    ).select(F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("n_rows"))
-                                 for c in ("track_fk", "cell_fk", "type_fk")])).alias("r")).select("r.*")
-    return PublishResult(published, rejected)
+        flagged = flagged.join(keys, key, "left").withColumn(name, F.col(key).isNotNull() & F.col(name).isNull())
+    band = F.floor(grid.centre_lat(F.col("cell_id")) / 10)
+    return (
+        flagged.withColumn("_band", band).repartition(*SERIES_PARTITIONS, "_band")
+        .groupBy(*schemas.SERIES.names, *CHECKS, "_band").agg(F.count(F.lit(1)).alias("copies")).drop("_band")
+    )
+
+
+def split_series(flagged: DataFrame) -> PublishResult:
+    """The rows of ``flag_series`` that pass every check, and the number of staged rows each check refuses."""
+    published = flagged.where(~F.greatest(*CHECKS)).select(*schemas.SERIES.names)
+    counts = flagged.agg(*[F.coalesce(F.sum(F.when(F.col(c), F.col("copies"))), F.lit(0)).alias(c) for c in CHECKS])
+    return PublishResult(published, counts.unpivot([], CHECKS, "check", "n_rows"))
 
 
 def _run_folder(run: _dt.datetime) -> str:
@@ -141,13 +149,14 @@ def publish_series(wh: Warehouse, staging_path: str, tracks: DataFrame, cells: D
                    series_types: DataFrame, remove_staging: bool = True) -> PublishResult:
     """Move staged rows into ``series``: foreign keys applied, runs replaced whole, staging emptied."""
     staged = wh.spark.read.schema(schemas.SERIES).parquet(staging_path)
-    result = check_series(staged, tracks, cells, series_types)
-    runs = [r["basetime"] for r in staged.select("basetime").distinct().collect() if r["basetime"] is not None]
-    # Write the checked rows once, by run; each run then replaces its folder from there.
+    # The checks run once; rejects, run list and published rows are read from what they stored.
     checked_path = staging_path.rstrip("/") + "-checked"
-    result.published.write.mode("overwrite").partitionBy("basetime").parquet(checked_path)
-    published = wh.spark.read.schema(schemas.SERIES).parquet(checked_path)
-    replace_runs(wh, "series", published, sorted(runs))
+    flagged = flag_series(staged, tracks, cells, series_types)
+    flagged.write.mode("overwrite").partitionBy("basetime").parquet(checked_path)
+    flagged = wh.spark.read.schema(flagged.schema).parquet(checked_path)
+    result = split_series(flagged)
+    runs = [r["basetime"] for r in flagged.select("basetime").distinct().collect() if r["basetime"] is not None]
+    replace_runs(wh, "series", result.published.sortWithinPartitions(*SERIES_PARTITIONS, "cell_id", "track_id"), sorted(runs))
     # The counts are a three-row summary; keep them before the staged files go.
     rejected = wh.spark.createDataFrame(result.rejected.collect(), "check string, n_rows long")
     rejected.withColumn("published_at", F.lit(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))

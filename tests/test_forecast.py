@@ -18,7 +18,7 @@ NOW = dt.datetime(2024, 8, 1, 8)
 
 def _raw(spark):
     rows = []
-    for storm, lon0, lat0 in [("01W", 130.0, 15.0), ("02E", -120.0, -80.0)]:
+    for storm, lon0, lat0 in [("01W", 130.0, 15.0), ("00E", -120.0, -80.0)]:
         for m in (0, 1, 2):
             for h in range(4):
                 rows.append((RUN, storm, "Made", m, m > 0, "WP", "3", RUN + dt.timedelta(hours=6 * h),
@@ -42,11 +42,11 @@ def test_forecast_skips_far_storm_and_numbers_tracks(spark, tmp_path):
                                     (40, RUN, "01W", "Made", 1, True, "WP", "3", NOW)], schemas.TRACKS)
     out = fc.run_forecast(raw, cells, stored, NOW)
     meta = {(r["storm_id"], r["ensemble_no"]): r["track_id"] for r in out.tracks.collect()}
-    assert meta == {("01W", 0): 42, ("01W", 1): 40, ("01W", 2): 43}
+    assert meta == {("01W", 0): 45, ("01W", 1): 40, ("01W", 2): 46}  # 42 to 44 belong to the skipped storm
     series = out.series.collect()
     assert series and all(r["value"] > 17.5 for r in series)
     assert {r["storm_id"] for r in series} == {"01W"}
-    assert {r["track_id"] for r in out.points.collect()} == {40, 42, 43}
+    assert {r["track_id"] for r in out.points.collect()} == {40, 45, 46}
 
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.seed("tracks", stored)
@@ -58,7 +58,7 @@ def test_forecast_skips_far_storm_and_numbers_tracks(spark, tmp_path):
     assert sorted(tuple(r) for r in wh.read("series").collect()) == first
     assert wh.read("tracks").count() == n_tracks == 4
     assert len(first) == len(series)
-    assert wh.read("track_points").where(F.col("storm_id") == "02E").count() == 0
+    assert wh.read("track_points").where(F.col("storm_id") == "00E").count() == 0
 
 
 def test_latitude_within_buffer_bounds_the_planar_distance():

@@ -8,7 +8,7 @@ import pytest
 
 from stormgrid import schemas
 from stormgrid.operators import risk, views
-from stormgrid.plans.store import Warehouse, publish_series, stage_series
+from stormgrid.plans.store import Warehouse, flag_series, publish_series, split_series, stage_series
 
 RUN = dt.datetime(2024, 8, 1)
 OLD = dt.datetime(2024, 7, 31, 12)
@@ -96,12 +96,10 @@ def test_republished_run_drops_vanished_storms(spark, tmp_path, mode):
 
 
 def test_null_keys_pass_foreign_key_checks(spark):
-    from stormgrid.plans.store import check_series
-
     staged = spark.createDataFrame([(None, 1, 1, 20.0, TS, RUN, "05W"), (A, None, None, float("nan"), TS, RUN, "05W"),
                                     (A, None, None, float("nan"), TS, RUN, "05W"), (A, 1, 9, 20.0, TS, RUN, "05W")],
                                    schemas.SERIES)
     types = spark.createDataFrame([(1, "hazard", "wind")], schemas.SERIES_TYPES)
-    result = check_series(staged, _tracks(spark), _cells(spark), types)
+    result = split_series(flag_series(staged, _tracks(spark), _cells(spark), types))
     assert result.published.count() == 2
     assert {r["check"]: r["n_rows"] for r in result.rejected.collect()} == {"track_fk": 0, "cell_fk": 0, "type_fk": 1}
