@@ -148,8 +148,14 @@ def wind_vectors(points: DataFrame, cells: DataFrame, max_km: float = 300.0,
 
 
 def wind_field(raw: DataFrame, cells: DataFrame, max_km: float = 300.0,
-               tile_deg: float = DEFAULT_TILE_DEG) -> DataFrame:
-    """Wind vector for every landed point of every kept track and every cell within ``max_km``."""
+               tile_deg: float = DEFAULT_TILE_DEG, max_coast_km: float | None = None) -> DataFrame:
+    """Wind vector for every landed point of every kept track and every cell within ``max_km``.
+
+    With ``max_coast_km``, cells farther from the coast, or at an unknown
+    distance, are left out before they meet any track.
+    """
+    if max_coast_km is not None:
+        cells = cells.where(F.col("dist_coast") <= F.lit(max_coast_km))
     pts = trk.track_motion(trk.kept_points(raw))
     out = wind_vectors(pts, cells, max_km, tile_deg)
     return out.select(*TRACK_KEY, "ts", "cell_id", "u", "v", "wind")

@@ -30,6 +30,7 @@ from stormgrid.operators import wind
 from stormgrid.plans.store import PublishResult, Warehouse, publish_series, replace_runs, stage_series
 from stormgrid.schemas import TRACK_KEY
 from stormgrid.session import cut_lineage, work_path
+from stormgrid.sources.sinks import append_table
 
 _KEY = ["basetime", "storm_id", "ensemble_no", "_ie"]
 
@@ -145,9 +146,7 @@ def run_forecast(raw: DataFrame, cells: DataFrame, stored_tracks: DataFrame, ins
         "points",
     )
     def gales(motion: DataFrame) -> DataFrame:
-        found = wind.wind_vectors(motion, cells, max_km, tile_deg).where(wind.gale_filter(F.col("wind"), threshold))
-        return found.select("cell_id", "track_id", F.lit(type_id).cast("int").alias("type_id"),
-                            F.col("wind").alias("value"), "ts", "basetime", "storm_id")
+        return wind.to_series(wind.wind_vectors(motion, cells, max_km, tile_deg), type_id, threshold)
 
     # Points lie on their track, so a cell within buffer_deg of one is in the corridor.  Up to some
     # latitude that holds for every cell in reach; only points beyond it need the corridor's cells.
@@ -158,8 +157,8 @@ def run_forecast(raw: DataFrame, cells: DataFrame, stored_tracks: DataFrame, ins
     if polar_storms.head(1):
         corridor = wind.corridor_cells(raw.join(polar_storms, ["basetime", "storm_id"], "left_semi"), cells,
                                        buffer_deg, tile_deg)
-        series = series.unionByName(
-            gales(motion.where(polar)).join(corridor, ["basetime", "storm_id", "cell_id"], "left_semi"))
+        series = wind.union_series(
+            series, gales(motion.where(polar)).join(corridor, ["basetime", "storm_id", "cell_id"], "left_semi"))
     points = pts.select("track_id", "ts", "lon", "lat", "basetime", "storm_id")
     return ForecastOutput(meta, points, series, scratch)
 
@@ -180,7 +179,7 @@ def store_forecast(wh: Warehouse, out: ForecastOutput, cells: DataFrame, series_
     runs = sorted(r["basetime"] for r in out.points.select("basetime").distinct().collect())
     replace_runs(wh, "track_points", out.points.select(*[f.name for f in schemas.TRACK_POINTS.fields]), runs)
     staging = stage_series(wh, out.series)
-    wh.spark.read.schema(schemas.TRACKS).parquet(staged_meta).write.mode("append").parquet(wh.path("tracks"))
+    append_table(wh.spark.read.schema(schemas.TRACKS).parquet(staged_meta), wh.path("tracks"))
     wh.remove_own(staged_meta)
     result = publish_series(wh, staging, wh.read("tracks"), cells, series_types)
     if out.scratch:

@@ -244,10 +244,10 @@ def quarantine_raw_tracks(spark: SparkSession, root: str, warehouse: str | None
 
 # ---------------------------------------------------------------- wind and forecast
 
-def wind_field(spark: SparkSession, root: str) -> DataFrame:
-    """Holland wind vector for every landed point and every cell within 300 km."""
+def wind_field(spark: SparkSession, root: str, max_coast_km: float | None = None) -> DataFrame:
+    """Holland wind vector for every landed point and every cell within 300 km (and near the coast, if limited)."""
     t = Tables(spark, root)
-    return wind.wind_field(t.raw_tracks, t.cells)
+    return wind.wind_field(t.raw_tracks, t.cells, max_coast_km=max_coast_km)
 
 
 def corridor_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -277,7 +277,7 @@ def load_tracks(spark: SparkSession, root: str, warehouse: str | None = None) ->
     loaded = cut_lineage(loaded, "loaded-tracks")
     stored_keys = wh.read("tracks").select(*schemas.TRACK_KEY[:3], fc._ie()).distinct()
     new = loaded.withColumn("_ie", fc._ie()).join(stored_keys, fc._KEY, "left_anti").drop("_ie")
-    new.write.mode("append").parquet(wh.path("tracks"))
+    sinks.append_table(new, wh.path("tracks"), schemas.TRACKS)
     ids = loaded.select(*schemas.TRACK_KEY[:3], fc._ie(), "track_id")
     pts = trk.kept_points(t.raw_tracks).withColumn("_ie", fc._ie()).join(ids, fc._KEY).select(
         "track_id", "ts", "lon", "lat", "basetime", "storm_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from stormgrid.operators import views
 from stormgrid.plans.store import Warehouse
+from stormgrid.sources.sinks import overwrite_table
 
 
 def refresh_latest(wh: Warehouse, tracks: DataFrame, series: DataFrame, cells: DataFrame, exposure: DataFrame,
@@ -15,7 +16,7 @@ def refresh_latest(wh: Warehouse, tracks: DataFrame, series: DataFrame, cells: D
     The latest run is the greatest basetime in ``tracks``, so a late, older run
     stored later never replaces it.
     """
-    views.latest_run_tracks(tracks).write.mode("overwrite").parquet(wh.path("latest_run_tracks"))
-    views.latest_intensity(tracks, series, cells, exposure, regions, level, cell_regions).write.mode("overwrite").parquet(
-        wh.path("latest_intensity"))
+    overwrite_table(views.latest_run_tracks(tracks), wh.path("latest_run_tracks"))
+    overwrite_table(views.latest_intensity(tracks, series, cells, exposure, regions, level, cell_regions),
+                    wh.path("latest_intensity"))
     return wh.spark.read.parquet(wh.path("latest_intensity"))

@@ -7,7 +7,6 @@ own is only made when the setting is absent and Spark runs in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,12 +79,3 @@ def cut_lineage(df: DataFrame, name: str = "stage", path: str | None = None) ->
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can list a local folder."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -1,4 +1,4 @@
-"""Writers: appends, partition replacement, clustering, and exports for map/BI tools."""
+"""Writers: appends, replacement, clustering, and exports for map/BI tools."""
 
 from __future__ import annotations
 
@@ -22,12 +22,6 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; others keep their rows."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
 def cluster_table(df: DataFrame, path: str, partition_by: list[str], sort_by: list[str]) -> None:
     """Rewrite rows partitioned by ``partition_by`` and sorted by ``sort_by`` within each file.
 

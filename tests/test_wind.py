@@ -81,6 +81,13 @@ def _raw(spark, tracks):
     return spark.createDataFrame(rows, schemas.RAW_TRACKS)
 
 
+def test_wind_field_keeps_to_the_coast_if_limited(spark):
+    raw = _raw(spark, [("07L", 1, [(0.0, 10.0), (0.5, 10.0)])])
+    cells = spark.createDataFrame([(1, 0.2, 10.1, 5.0), (2, 0.3, 10.1, 80.0), (3, 0.4, 10.1, None)], schemas.CELLS)
+    found = lambda **limit: {r["cell_id"] for r in wind.wind_field(raw, cells, **limit).collect()}
+    assert found() == {1, 2, 3} and found(max_coast_km=50.0) == {1}
+
+
 def test_corridor_hand_case(spark):
     raw = _raw(spark, [("07L", 1, [(0.0, 0.0), (10.0, 0.0)])])
     cells = _cells(spark, [(5.0, 5.9), (5.0, 6.1), (15.0, 5.0)])
