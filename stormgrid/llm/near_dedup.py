@@ -8,9 +8,10 @@ reach the threshold are confirmed on their full shingle sets.
 
 Texts with equal shingle sets are one class from the start.  Each other set is first compared with
 one partner only, the smallest centre of its buckets.  Buckets whose members are then still in different
-components get two more passes: every member against the bucket's centre, and members of different
-components against each other, without pairs that the triangle inequality rules out.  So a group of
-very many near copies never becomes all pairs, and no link that connects two components is skipped.
+components get two more passes.  The first compares every member with the bucket's centre.  The second
+compares members of different components if they share enough of their differences from the centre;
+without these they cannot be linked.  So a group of very many near copies never becomes all pairs, and
+no link that connects two components is skipped.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormgrid.llm.filters import without
@@ -166,7 +167,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> D
         close = close.join(docs.select(F.col("doc_id").cast("bigint").alias(side), F.col("text").alias(f"text_{side}")), side)
     exact = close.mapInArrow(confirm, "a bigint, b bigint, similarity double, linked boolean")
     far = guessed.where(F.col("similarity") < PERCENT / 100 - DOUBT)
-    return cut_lineage(exact.withColumn("doubt", F.lit(0.0)).union(far.select("a", "b", "similarity", F.lit(False), F.lit(DOUBT))), "compared")
+    return cut_lineage(exact.union(far.select("a", "b", "similarity", F.lit(False))), "compared")
 
 
 def _mixed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -178,14 +179,61 @@ def _mixed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return buckets.join(buckets.where("own != main").select("band").distinct(), "band", "left_semi")
 
 
-def _pairs_between_components(members: DataFrame, compared: DataFrame) -> DataFrame:
-    """Pairs of a mixed bucket that may be linked though no path joins them yet."""
-    distances = compared.select(F.col("a").alias("centre"), F.col("b").alias("id"), (1 - F.col("similarity")).alias("far"), "doubt")
-    members = cut_lineage(members.where("n > 2").join(distances, ["centre", "id"]).select("band", "id", "own", "main", "far", "doubt"), "members")
-    other = members.select("band", *(F.col(c).alias(f"{c}_b") for c in ("id", "own", "main", "far", "doubt")))
-    reach = F.abs(F.col("far") - F.col("far_b")) <= 1 - PERCENT / 100 + F.greatest("doubt", "doubt_b") + 1e-9
-    once = (F.col("own_b") == F.col("main_b")) | (F.col("id") < F.col("id_b"))
-    pairs = members.where("own != main").join(other, "band").where((F.col("own") != F.col("own_b")) & once & reach)
+def _deviations(members: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The shingles by which members differ from their centre.
+
+    Let a member lack ``a`` of the centre's ``c`` shingles and have ``b`` others.  Two members with a
+    similarity of p then have at least ``weight + weight_b`` differences in common, where
+    ``weight = (a + p b - (1 - p) c / 2) / (1 + p)``.  ``least`` is that bound with the best partner possible:
+    for a member apart from the centre one with the shared differences only, for others one that just
+    misses a link with the centre.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        p = PERCENT / 100
+        for batch in batches:
+            apart = batch.column("apart").to_numpy(zero_copy_only=False)
+            row = 0
+            while row < batch.num_rows:
+                texts = batch.column("text_a")[row:], batch.column("text_b")[row:]
+                n = min(len(next(blocks(t)).offsets) - 1 for t in texts)
+                one, two = (shingles(next(blocks(t[:n])), size) for t in texts)
+                keys = np.setxor1d(one, two, True)
+                text = (keys >> HASH_BITS).astype(np.int64)
+                c, both, b = (np.bincount((k >> HASH_BITS).astype(np.int64), minlength=n) for k in (one, keys, np.setdiff1d(two, one, True)))
+                slack = (1 - p) * c / 2
+                weight = (both - b + p * b - slack) / (1 + p)
+                least = np.where(apart[row : row + n], (1 + p) * weight - slack, weight + slack / (1 + p))
+                own = [batch.column(k).take(pa.array(text + row)) for k in ("centre", "id", "own", "apart")]
+                hashes = (keys & ((np.uint64(1) << HASH_BITS) - np.uint64(1))).view(np.int64)
+                yield pa.RecordBatch.from_arrays([*own, *map(pa.array, (hashes, weight[text], least[text]))], names)
+                row += n
+
+    names = ["centre", "id", "own", "apart", "shingle", "weight", "least"]
+    for node, name in (("centre", "text_a"), ("id", "text_b")):
+        members = members.join(docs.select(F.col("doc_id").cast("bigint").alias(node), F.col("text").alias(name)), node)
+    rows = members.mapInArrow(run, "centre bigint, id bigint, own bigint, apart boolean, shingle bigint, weight double, least double")
+    return cut_lineage(rows, "deviations")
+
+
+def _pairs_between_components(members: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Pairs of a mixed bucket that may be linked though no path joins them yet.
+
+    One of the two is not linked with the centre.  So they can only be linked if they share enough
+    differences from the centre, and those are joined, not the members themselves.  Rare differences
+    come first in each member; ``rest`` counts the shared ones from a row's own on, which bounds what a
+    pair has in common if that row is its first match.
+    """
+    members = members.where("n > 2").select("centre", "id", "own", (F.col("own") != F.col("main")).alias("apart")).distinct()
+    rows = _deviations(members, docs, size)
+    shared = rows.groupBy("centre", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    order = Window.partitionBy("centre", "id").orderBy(F.desc("holders"), "shingle")
+    rows = rows.join(shared, ["centre", "shingle"]).withColumn("rest", F.row_number().over(order))
+    rows = cut_lineage(rows.where(F.col("rest") >= F.col("least") - 1e-9).drop("holders", "least"), "deviations")
+    other = rows.select("centre", "shingle", *(F.col(c).alias(f"{c}_b") for c in ("id", "own", "apart", "rest", "weight")))
+    enough = F.least("rest", "rest_b") >= F.col("weight") + F.col("weight_b") - 1e-9
+    once = ~F.col("apart_b") | (F.col("id") < F.col("id_b"))
+    pairs = rows.where("apart").join(other, ["centre", "shingle"]).where((F.col("own") != F.col("own_b")) & once & enough)
     return pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
 
 
@@ -212,7 +260,7 @@ def group_near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
     pairs = _mixed(buckets, groups).select(*pair).distinct().join(compared, ["a", "b"], "left_anti")
     compared = compared.union(_compare(pairs, sets, docs, size))
     groups = components(compared.where("linked").select("a", "b"))
-    pairs = _pairs_between_components(_mixed(buckets, groups), compared)
+    pairs = _pairs_between_components(_mixed(buckets, groups), docs, size)
     more = _compare(pairs, sets, docs, size).where("linked").select("a", "b")
     if more.head(1):
         groups = components(compared.where("linked").select("a", "b").union(more))
