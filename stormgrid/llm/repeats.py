@@ -6,6 +6,9 @@ a whole text are found by digest and take no further part.  Of the other documen
 shared anchor goes to the anchor's bucket.  Equal pieces leave one there, and the Burrows-Wheeler
 transforms of the different pieces are merged; their repeated intervals tell which strings a smaller
 ``doc_id`` has too.
+
+An anchor in more than ``BUCKET_PIECES`` documents, such as one in a very common line, would overfill its
+bucket.  Its pieces are taken apart into their strings instead, which meet one by one.
 """
 
 from __future__ import annotations
@@ -144,6 +147,27 @@ def _may_share(pieces: pd.DataFrame) -> np.ndarray:
     return out
 
 
+def _common_anchors(marked: DataFrame) -> DataFrame:
+    """The anchors that more than ``BUCKET_PIECES`` documents have."""
+    counts = marked.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
+    return cut_lineage(counts.where(F.col("count") > BUCKET_PIECES).select("anchor"), "common-anchors")
+
+
+def _repeated_strings(pieces: DataFrame) -> DataFrame:
+    """Ranges of the pieces' strings that a smaller ``doc_id`` has, each string compared on its own.
+
+    The smallest ids are stored before they meet the strings again, so that Spark can split the rows of
+    a very common string over several tasks.
+    """
+    pieces = cut_lineage(pieces.select("doc_id", "start", "end", "text"), "pieces")
+    offsets = F.explode(F.sequence(F.lit(0), (F.col("end") - F.col("start") - LENGTH).cast("int")))
+    strings = pieces.where("text is not null").select("doc_id", "start", "text", offsets.alias("offset"))
+    strings = strings.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), F.substring("text", F.col("offset") + 1, F.lit(LENGTH)).alias("string"))
+    least = strings.groupBy("string").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    later = strings.join(cut_lineage(least.drop("most"), "strings"), "string").where("doc_id > least")
+    return pieces.where("text is null").select("doc_id", "start", "end").union(later.select("doc_id", "start", F.col("start") + LENGTH))
+
+
 def _whole_copies(docs: DataFrame) -> DataFrame:
     """The full range of every text that a smaller ``doc_id`` has from end to end."""
     digests = docs.select("doc_id", F.octet_length("text").cast("bigint").alias("end"), F.sha2("text", 256).alias("digest"))
@@ -178,9 +202,14 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     copies = _whole_copies(rows)
     rows = without(rows, copies)
     marked = _shared_anchors(rows)
+    common = _common_anchors(marked)
+    if common.head(1):
+        held = marked.select("doc_id", F.explode("anchors").alias("anchor")).join(common, "anchor", "left_semi")
+        held = held.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+        copies = copies.union(cut_lineage(_repeated_strings(_surroundings(rows, held)), "repeats"))
     buckets = 1 + (marked.agg(F.sum("n")).first()[0] or 0) // BUCKET_PIECES
     spread = F.when(F.col("text").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.xxhash64("anchor"))
-    pieces = _surroundings(rows, marked).withColumn("bucket", F.pmod(spread, F.lit(buckets)))
+    pieces = _surroundings(rows, marked).join(common, "anchor", "left_anti").withColumn("bucket", F.pmod(spread, F.lit(buckets)))
     return copies.union(cut_lineage(pieces.groupBy("bucket").applyInArrow(compare, SPANS), "repeats"))
 
 

@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from tokenizers import Tokenizer
 
 from stormgrid.llm import decontamination, exact_dedup, language_id, near_dedup, packing, records, repeats, sharding, toxicity, url_filter
@@ -96,6 +97,29 @@ def test_repeats_are_exact_to_the_byte(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_around_a_common_line_are_not_gathered(spark, monkeypatch):
+    own, line = np.random.default_rng(8), "All rights reserved, see the last page for the terms of use."
+    letters = lambda: "".join(own.choice(list("abcdefgh "), 80))
+    texts = [letters() + line + letters() for _ in range(400)]
+    texts += [texts[7][40:200] + letters(), texts[300][:130]]
+    groups, apply = [], GroupedData.applyInArrow
+
+    def watched(self, *args):
+        groups.append(max((r["count"] for r in self.count().collect()), default=0))
+        return apply(self, *args)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", watched)
+    monkeypatch.setattr(repeats, "BUCKET_PIECES", 50)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(7)
+    found, seen = by_id(repeats.remove_repeats(docs)), set()
+    for i, text in enumerate(texts):
+        strings = [text[k : k + 50] for k in range(len(text) - 49)]
+        gone = {k + j for k, string in enumerate(strings) if string in seen for j in range(50)}
+        seen.update(strings)
+        assert bytes(found[i]["kept"]).decode() == "".join(c for k, c in enumerate(text) if k not in gone)
+    assert groups and max(groups) <= 100
+
+
 def test_benchmark_windows_match_plain_search(spark, docs, empty):
     items = [(1, PASSAGE), (1, PASSAGE), (2, "two words"), (3, None), (4, "..."), (5, " ".join(PASSAGE.split()[4:20])), (None, PASSAGE), (6, prose(30))]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
