@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormgrid.llm.filters import without
+from stormgrid.llm.filters import by_row, numbered, one_of_each
 from stormgrid.session import cut_lineage
 
 FAN_IN = 16
@@ -58,5 +58,9 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without later copies of a text; all columns stay as they are."""
-    return without(docs, mark_copies(docs).where("not kept"))
+    """One row of each text, that with the smallest ``doc_id``; all columns stay as they are.
+
+    Null and repeated ids make no difference to how many rows stay.
+    """
+    rows = numbered(docs)
+    return one_of_each(rows, mark_copies(by_row(rows)), "keep_id")

@@ -1,17 +1,51 @@
-"""Removes documents by their ids."""
+"""Removes documents, by their ids or row by row.
+
+Ids can be missing or repeated.  A step that has to judge every row on its own numbers the rows first, lets
+the numbers stand for the ids, and drops rows by number.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stormgrid.session import cut_lineage
 
+ROW = "__row"
+
+
+def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose ``key`` is not in ``dropped``, with all their columns.
+
+    The keys are stored first, so that Spark knows their size and does not move the documents to drop a
+    few.  Documents without a key stay.
+    """
+    keys = cut_lineage(dropped.select(key).distinct(), "dropped")
+    return docs.join(keys, key, "left_anti").select(docs.columns)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents, stored with a number for every row in the column ``ROW``."""
+    return cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """Numbered documents with the row's number as ``doc_id``."""
+    return rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered documents but for the rows whose numbers are the ``doc_id`` of ``dropped``."""
+    return without(rows, dropped.select(F.col("doc_id").alias(ROW)), ROW).drop(ROW)
+
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``dropped``, with all their columns.
+def one_of_each(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """One row of each group of numbered documents: that with the smallest id, null ids last.
 
-    The ids are stored first, so that Spark knows their size and does not move the documents to drop a
-    few.  Documents without ``doc_id`` stay.
+    ``groups`` has a row's number as ``doc_id`` and its group in the column ``group``.
     """
-    ids = cut_lineage(dropped.select("doc_id").distinct(), "dropped")
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+    found = groups.select(F.col("doc_id").alias(ROW), F.col(group).alias("group"))
+    found = cut_lineage(found.join(rows.select(ROW, "doc_id"), ROW), "members")
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", ROW)
+    first = found.groupBy("group").agg(F.min(order).alias("first")).select(F.col("first")[ROW].alias(ROW))
+    return without_rows(rows, found.join(first, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormgrid.llm.filters import without
+from stormgrid.llm.filters import by_row, numbered, one_of_each
 from stormgrid.llm.graph import components
 from stormgrid.llm.text import BLOCK_ROWS, NOT_SPACE, Block, blocks, byte_values, mix, rows_of, words
 from stormgrid.session import cut_lineage
@@ -273,5 +273,9 @@ def group_near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
-    """One document of each group of near copies; all columns stay as they are."""
-    return without(docs, group_near_copies(docs, size).where("not kept"))
+    """One row of each group of near copies, that with the smallest ``doc_id``; all columns stay as they are.
+
+    Null and repeated ids make no difference to how many rows stay.
+    """
+    rows = numbered(docs)
+    return one_of_each(rows, group_near_copies(by_row(rows), size), "component_id")

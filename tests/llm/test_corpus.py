@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import GroupedData
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stormgrid.llm import decontamination, exact_dedup, language_id, near_dedup, packing, records, repeats, sharding, toxicity, url_filter
 from stormgrid.llm.checksum import crc32c
 from stormgrid.llm.graph import components
@@ -79,6 +80,22 @@ def test_near_copies_match_all_pairs(docs, empty, size):
     assert near_dedup.group_near_copies(empty).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_judged_one_by_one(spark):
+    one, two, near, other = prose(60), prose(60), prose(60), prose(60)
+    rows = [(None, one), (None, one), (9, one), (8, one), (8, one), (8, two), (None, near), (None, near + " end"), (7, other), (7, other)]
+    docs = spark.createDataFrame([(*r, "xx") for r in rows], "doc_id bigint, text string, lang string").repartition(3)
+    left = lambda df: sorted(((r["doc_id"], r["text"]) for r in df.collect()), key=str)
+    alone = sorted([(8, one), (8, two), (None, near), (None, near + " end"), (7, other)], key=str)
+    assert left(exact_dedup.drop_copies(docs)) == alone
+    found = left(exact_dedup.drop_copies(near_dedup.drop_near_copies(docs)))
+    assert len(found) == 4 and {(8, one), (8, two), (7, other)} < set(found)
+    assert near_dedup.drop_near_copies(docs).count() == 4
+    items = spark.createDataFrame([(1, one), (2, near)], "item_id int, text string")
+    assert left(decontamination.drop_contaminated(docs, items)) == sorted([(8, two), (7, other), (7, other)], key=str)
+    odd = docs.union(spark.createDataFrame([(None, "12 !?", None), (8, "34", None)], docs.schema))
+    assert left(corpus_pipeline.known_language(spark, odd, "")) == left(docs)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(80, 70), (5, 5)], "a bigint, b bigint")
     assert {r["id"]: r["component"] for r in components(links).collect()} == {**{i: 0 for i in range(1, 61)}, 80: 70}
