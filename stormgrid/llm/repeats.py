@@ -184,9 +184,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     def compare(group: pa.Table) -> pa.Table:
         table = group.to_pandas()
-        least = table.groupby("text")["doc_id"].transform("min")  # null for rows without text
-        whole = table[table["doc_id"] != least]
-        own = table[table["doc_id"] == least]
+        known = table["text"].notna()
+        found = table[known]
+        least = found.groupby("text")["doc_id"].transform("min")  # stays an integer, as all rows have text
+        whole = pd.concat([table[~known], found[found["doc_id"] != least]])
+        own = found[found["doc_id"] == least]
         pieces = own.drop_duplicates("text")
         pieces = pieces[_may_share(pieces)]
         if len(pieces):

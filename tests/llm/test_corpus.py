@@ -137,6 +137,17 @@ def test_repeats_around_a_common_line_are_not_gathered(spark, monkeypatch):
     assert groups and max(groups) <= 100
 
 
+def test_repeats_tell_large_ids_apart(spark):
+    own = np.random.default_rng(9)
+    letters = lambda n: "".join(own.choice(list("abcdefgh "), n))
+    one, two, first, later = letters(300), letters(300), (1 << 60) + 1, (1 << 60) + 3
+    rows = [(i, f"{one}{i:02}{letters(60)}") for i in range(24)]
+    rows += [(first, f"{two}1{letters(2_200_000)}"), (later, f"{two}2{letters(2_200_000)}")]  # too long for a common block
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    found = by_id(repeats.remove_repeats(docs).select("doc_id", "spans"))
+    assert [tuple(s) for s in found[first]["spans"]] == [] and [tuple(s) for s in found[later]["spans"]] == [(0, 300)]
+
+
 def test_benchmark_windows_match_plain_search(spark, docs, empty):
     items = [(1, PASSAGE), (1, PASSAGE), (2, "two words"), (3, None), (4, "..."), (5, " ".join(PASSAGE.split()[4:20])), (None, PASSAGE), (6, prose(30))]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
