@@ -29,6 +29,16 @@ def numbered(docs: DataFrame) -> DataFrame:
     return cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
+def numbered_by_id(docs: DataFrame) -> DataFrame:
+    """As ``numbered``, but smaller ids have smaller numbers and null ids the largest.
+
+    The first row of a group is then that with the smallest id.  Rows with equal ids are spread by a first
+    number, so that no task has to sort all rows without an id.
+    """
+    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    return numbered(rows.orderBy(F.asc_nulls_last("doc_id"), ROW))
+
+
 def by_row(rows: DataFrame) -> DataFrame:
     """Numbered documents with the row's number as ``doc_id``."""
     return rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
@@ -37,15 +47,3 @@ def by_row(rows: DataFrame) -> DataFrame:
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """Numbered documents but for the rows whose numbers are the ``doc_id`` of ``dropped``."""
     return without(rows, dropped.select(F.col("doc_id").alias(ROW)), ROW).drop(ROW)
-
-
-def one_of_each(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
-    """One row of each group of numbered documents: that with the smallest id, null ids last.
-
-    ``groups`` has a row's number as ``doc_id`` and its group in the column ``group``.
-    """
-    found = groups.select(F.col("doc_id").alias(ROW), F.col(group).alias("group"))
-    found = cut_lineage(found.join(rows.select(ROW, "doc_id"), ROW), "members")
-    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", ROW)
-    first = found.groupBy("group").agg(F.min(order).alias("first")).select(F.col("first")[ROW].alias(ROW))
-    return without_rows(rows, found.join(first, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))
