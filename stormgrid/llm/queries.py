@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgrid.llm import decontamination, exact_dedup, language_id, near_dedup, packing, records, repeats, sharding, toxicity, url_filter
-from stormgrid.session import work_path
+from stormgrid.llm import (
+    decontamination, exact_dedup, language_id, near_dedup, near_vectors, packing, records, repeats, sharding, toxicity, url_filter, vector_codes,
+)
+from stormgrid.session import cut_lineage, work_path
 
 TOKENIZER = "word_bpe_49k.json"
 PIECES = "piece_bpe_32k.model"
@@ -102,3 +104,16 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     files = work_path(spark, "token-records")
     index = records.write_records(read(spark, folder, "documents"), files, tokenizer_path(), end_id=1)
     return records.read_records(index, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code of four bytes, its error, and the error of all vectors with its label."""
+    coded = cut_lineage(vector_codes.compress(read(spark, folder, "embeddings")), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("same")))
+    return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with the same label and nearly the same direction."""
+    return near_vectors.link_near_vectors(read(spark, folder, "embeddings"))
