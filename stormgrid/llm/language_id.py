@@ -25,19 +25,20 @@ from stormgrid.llm.text import blocks, byte_values, hash_runs, mix, powers, word
 LETTERS = b"abcdefghijklmnopqrstuvwxyz'" + bytes(range(128, 256))
 VALUES = byte_values(LETTERS + b" ", fold_case=False)
 WORD_VALUES = np.where(np.arange(256) == ord(" "), np.uint64(0), VALUES)
-MAX_PIECE, MAX_WORD = 12, 48  # bytes; longer words are scored in parts
+LONG_PART = 48  # bytes; longer words are cut where that changes nothing, longer parts are rescaled on the way
 FLOOR = 1e-6
-TRAINING_DOCS = 2_000
+TRAINING_DOCS = 2_000  # about, for each language
 ROUNDS = 2
-MAX_KEPT_WORDS = 500_000
+MAX_KEPT_WORDS = 200_000
 UNKNOWN = "und"
 
 
 class Model(NamedTuple):
-    """Languages, sorted piece hashes, and for each piece its probability in every language."""
+    """Languages, sorted piece hashes, the longest piece's bytes, and each piece's probability by language."""
 
     languages: list[str]
     pieces: np.ndarray
+    longest: int
     chances: np.ndarray
 
     @property
@@ -46,56 +47,97 @@ class Model(NamedTuple):
         return np.vstack([self.chances, np.zeros(len(self.languages))])
 
 
-def vocabulary(path: str) -> np.ndarray:
-    """Hashes of the vocabulary's lower-case pieces of letters, and of every single letter byte."""
+def vocabulary(path: str) -> tuple[np.ndarray, int]:
+    """Hashes of the vocabulary's lower-case pieces of letters and of every single letter byte; the longest's size."""
     pieces = SentencePieceProcessor(model_file=path)
     texts = {pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(pieces.get_piece_size())}
     wanted = re.compile(rb" ?[a-z'\x80-\xff]*")
-    texts = {t for t in texts if 0 < len(t) <= MAX_PIECE and wanted.fullmatch(t)} | {bytes([b]) for b in LETTERS + b" "}
-    return np.unique([hash_runs(VALUES[np.frombuffer(t, np.uint8)], np.zeros(1, np.int64))[0] for t in texts])
+    texts = {t for t in texts if t and wanted.fullmatch(t)} | {bytes([b]) for b in LETTERS + b" "}
+    return np.unique([hash_runs(VALUES[np.frombuffer(t, np.uint8)], np.zeros(1, np.int64))[0] for t in texts]), max(map(len, texts))
+
+
+def _known(hashes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """Numbers of the pieces with the given hashes; the last number means none."""
+    found = np.searchsorted(pieces, hashes)
+    found[found == len(pieces)] = 0
+    return np.where(pieces[found] == hashes, found, len(pieces))
+
+
+def split_word(word: bytes, model: Model) -> list[bytes]:
+    """A word with a space for its start, in parts whose probabilities multiply to that of the word.
+
+    Long words are cut only where no piece of the vocabulary crosses.  Every segmentation of the word is
+    then one of each part, so nothing is left out of the sum.
+    """
+    word = b" " + word
+    if len(word) <= LONG_PART:
+        return [word]
+    up, down = powers(len(word))
+    sums = np.r_[np.uint64(0), np.cumsum(VALUES[np.frombuffer(word, np.uint8)] * up)]
+    crossed = np.zeros(len(word) + 1, np.int64)
+    for length in range(2, min(model.longest, len(word)) + 1):
+        held = np.flatnonzero(_known(mix((sums[length:] - sums[:-length]) * down[: len(sums) - length]), model.pieces) < len(model.pieces))
+        crossed[held + 1] += 1
+        crossed[held + length] -= 1
+    cuts = np.flatnonzero(np.cumsum(crossed) == 0)
+    parts, begin = [], 0
+    while begin < len(word):
+        next_cut = int(np.searchsorted(cuts, begin, "right"))
+        end = int(cuts[max(next_cut, int(np.searchsorted(cuts, begin + LONG_PART, "right")) - 1)])
+        parts.append(word[begin:end])
+        begin = end
+    return parts
 
 
 def _letters(parts: list[bytes]) -> np.ndarray:
-    """Words as rows of bytes: a space for the word's start, its letters, and zeros."""
-    rows = np.array(parts, f"S{MAX_WORD}")
-    return np.hstack([np.full((len(parts), 1), ord(" "), np.uint8), rows.view(np.uint8).reshape(len(parts), -1)])
+    """Parts of words as rows of bytes, with zeros behind them."""
+    return np.array(parts, f"S{max(map(len, parts))}").view(np.uint8).reshape(len(parts), -1)
 
 
-def _pieces_ending(rows: np.ndarray, pieces: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+def _pieces_ending(rows: np.ndarray, model: Model) -> Iterator[tuple[int, int, np.ndarray]]:
     """Yield (end, length, piece number of each row), shortest ends first; the last number means none."""
     up, down = powers(rows.shape[1])
     sums = np.hstack([np.zeros((len(rows), 1), np.uint64), np.cumsum(VALUES[rows] * up, 1)])
     for end in range(1, rows.shape[1] + 1):
         alive = rows[:, end - 1] != 0
-        if not alive.any():
-            return
-        for length in range(1, min(end, MAX_PIECE) + 1):
-            hashes = mix((sums[:, end] - sums[:, end - length]) * down[end - length])
-            found = np.searchsorted(pieces, hashes)
-            found[found == len(pieces)] = 0
-            yield end, length, np.where(alive & (pieces[found] == hashes), found, len(pieces))
+        for length in range(1, min(end, model.longest) + 1):
+            found = _known(mix((sums[:, end] - sums[:, end - length]) * down[end - length]), model.pieces)
+            yield end, length, np.where(alive, found, len(model.pieces))
+
 
+def _forward(rows: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, list]:
+    """Probability of each part's first bytes, by language, summed over all segmentations.
 
-def _forward(rows: np.ndarray, model: Model) -> tuple[np.ndarray, list]:
-    """Probability of each word's first bytes, by language, summed over all segmentations."""
+    Also returns the logarithms of the factors taken out of long parts, so that they stay above zero.
+    """
     chances = model.padded
-    total = np.zeros((rows.shape[1] + 1, len(rows), len(model.languages)))
+    total, logs = np.zeros((rows.shape[1] + 1, len(rows), len(model.languages))), np.zeros((len(rows), len(model.languages)))
     total[0] = 1
     steps = []
-    for end, length, found in _pieces_ending(rows, model.pieces):
+    for end, length, found in _pieces_ending(rows, model):
+        if length == 1 and end > LONG_PART and end % 16 == 0:
+            factor = np.where(rows[:, end - 1, None] != 0, total[end - 1], 1)
+            total[max(0, end - model.longest) : end] /= factor
+            logs += np.log(factor)
         if (found < len(model.pieces)).any():
             total[end] += total[end - length] * chances[found]
             steps.append((end, length, found))
-    return total, steps
+    return total, logs, steps
 
 
 def word_scores(parts: list[bytes], model: Model) -> np.ndarray:
-    """Log-probability of each word in every language."""
-    order = np.argsort([len(p) for p in parts], kind="stable")
+    """Log-probability of each part in every language."""
+    sizes = np.array([len(p) for p in parts])
+    order = np.argsort(sizes, kind="stable")
     out = np.empty((len(parts), len(model.languages)))
-    for chunk in np.array_split(order, -(-len(parts) // 4096)):
-        rows = _letters([parts[i] for i in chunk])[:, : 1 + len(parts[chunk[-1]])]
-        out[chunk] = np.log(_forward(rows, model)[0][(rows != 0).sum(1), np.arange(len(rows))])
+    begin = 0
+    while begin < len(order):
+        chunk = order[begin : begin + 2048]
+        chunk = chunk[: max(1, int(np.searchsorted(sizes[chunk], max(LONG_PART, 2 * sizes[chunk[0]]), "right")))]
+        rows = _letters([parts[i] for i in chunk])
+        total, logs, _ = _forward(rows, model)
+        out[chunk] = np.log(total[sizes[chunk], np.arange(len(rows))]) + logs
+        begin += len(chunk)
     return out
 
 
@@ -103,7 +145,7 @@ def _expected(parts: list[bytes], counts: np.ndarray, model: Model) -> np.ndarra
     """How often each piece is expected, by language, in words with the given counts."""
     out = np.zeros_like(model.padded)
     rows = _letters(parts)
-    total, steps = _forward(rows, model)
+    total, _, steps = _forward(rows, model)
     lengths = (rows != 0).sum(1)
     behind = np.zeros_like(total)
     behind[lengths, np.arange(len(rows))] = counts / total[lengths, np.arange(len(rows))]
@@ -115,10 +157,6 @@ def _expected(parts: list[bytes], counts: np.ndarray, model: Model) -> np.ndarra
     return out[:-1]
 
 
-def _split(word: bytes) -> list[bytes]:
-    return [word[i : i + MAX_WORD] for i in range(0, len(word), MAX_WORD)]
-
-
 def _lower(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(texts.cast(pa.large_string()))
 
@@ -126,22 +164,22 @@ def _lower(texts: pa.Array) -> pa.Array:
 def train(docs: DataFrame, vocabulary_path: str, max_docs: int = TRAINING_DOCS) -> Model:
     """Learn piece probabilities from ``text`` and ``lang``, by expectation maximisation.
 
-    Fits a deterministic sample of about ``max_docs`` rows, or all if there are fewer; rows without
-    text or language are left out.  Words are counted in Spark; the driver sees one number per piece
-    and language.
+    Fits a deterministic sample of about ``max_docs`` rows of each language, or all if there are fewer;
+    rows without text or language are left out.  Words are counted in Spark; the driver sees one number
+    per piece and language.
     """
-    labelled = docs.where("text is not null and lang is not null")
-    share = min(1.0, max_docs / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
+    labelled = docs.where("text is not null and lang is not null").withColumn("draw", F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 30)))
+    shares = labelled.groupBy("lang").agg((F.least(F.lit(1.0), max_docs / F.count("*")) * (1 << 30)).alias("share"))
+    sample = labelled.join(shares, "lang").where("draw <= share")
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}']+)"), 1)
     counts = sample.select("lang", F.explode(found).alias("word")).groupBy("lang", "word").count()
     counts = counts.repartition(F.xxhash64("word")).cache()
     try:
         languages = [r[0] for r in counts.select("lang").distinct().orderBy("lang").collect()]
-        pieces = vocabulary(vocabulary_path)
-        model = Model(languages, pieces, np.full((len(pieces), len(languages)), 1 / len(pieces)))
+        pieces, longest = vocabulary(vocabulary_path)
+        model = Model(languages, pieces, longest, np.full((len(pieces), len(languages)), 1 / len(pieces)))
         for _ in range(ROUNDS if languages else 0):
-            model = Model(languages, pieces, _improve(counts, model))
+            model = model._replace(chances=_improve(counts, model))
     finally:
         counts.unpersist()
     return model
@@ -152,9 +190,10 @@ def _improve(counts: DataFrame, model: Model) -> np.ndarray:
         total = np.zeros_like(model.chances)
         for batch in batches:
             number = batch["lang"].map({name: i for i, name in enumerate(model.languages)}).to_numpy()
-            parts = [(p, i) for i, word in enumerate(batch["word"]) for p in _split(word.encode())]
-            for i in range(0, len(parts), 4096):
-                chunk = parts[i : i + 4096]
+            parts = [(p[k : k + LONG_PART], i) for i, word in enumerate(batch["word"]) for p in split_word(word.encode(), model) for k in range(0, len(p), LONG_PART)]
+            parts.sort(key=lambda part: len(part[0]))
+            for i in range(0, len(parts), 2048):
+                chunk = parts[i : i + 2048]
                 rows = np.array([j for _, j in chunk])
                 weights = np.zeros((len(chunk), len(model.languages)))
                 weights[np.arange(len(chunk)), number[rows]] = batch["count"].to_numpy()[rows]
@@ -196,7 +235,7 @@ class _Scorer:
         new = [i for i, key in enumerate(keys) if key not in self.rows]
         if new:
             begins = starts[first[new]].tolist()
-            parts = [_split(WORD.match(raw, begin)[0]) for begin in begins]
+            parts = [split_word(WORD.match(raw, begin)[0], self.model) for begin in begins]
             flat = word_scores([p for ps in parts for p in ps], self.model)
             sums = np.add.reduceat(flat, np.cumsum([0, *map(len, parts[:-1])]), axis=0)
             size = len(self.rows)

@@ -15,7 +15,9 @@ from stormgrid.llm.tokens import encoder
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 SENTENCE_END = re.compile(r"[.!?…]+[\"')\]]*(</w>)?$")
-SENTENCE_CUT, WORD_CUT = 24, 512
+SENTENCE_CUT, WORD_CUT, INNER_CUT = 24, 48, 80  # what a cut is worth in tokens of padding
+WORD_STEP = 32  # tokens between the word ends that are offered as cuts, and between cuts inside words
+LOOKAHEAD = 16  # sequences that are chosen together
 
 
 def choose_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[int]:
@@ -48,8 +50,8 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[
 class _Stream:
     """Documents waiting to be packed; the first may have lost a part to earlier sequences."""
 
-    def __init__(self, window: int, sentence_end: np.ndarray, partition: int) -> None:
-        self.window, self.sentence_end = window, sentence_end
+    def __init__(self, window: int, sentence_end: np.ndarray, word_end: np.ndarray, partition: int) -> None:
+        self.window, self.sentence_end, self.word_end = window, sentence_end, word_end
         self.sequence = partition << 32
         self.ids, self.taken = np.zeros(0, np.uint32), 0
         self.keys: pa.Array = pa.array([], pa.int64())
@@ -64,14 +66,12 @@ class _Stream:
         ends = np.cumsum(self.sizes) - self.taken
         begins = ends - self.sizes
         cost = np.full(total + 1, -1, np.int64)
+        cost[::WORD_STEP] = INNER_CUT
+        words = np.flatnonzero(self.word_end[self.ids]) + 1
+        cost[words[:-1][np.diff(words // WORD_STEP) > 0]] = WORD_CUT
         cost[1:][self.sentence_end[self.ids]] = SENTENCE_CUT
         cost[ends] = cost[0] = 0
         places = np.flatnonzero(cost >= 0)
-        wide = np.flatnonzero(np.diff(places) > self.window)
-        forced = [np.arange(places[i] + self.window, places[i + 1], self.window) for i in wide]
-        if forced:
-            cost[np.concatenate(forced)] = WORD_CUT
-            places = np.flatnonzero(cost >= 0)
         cuts = np.array(choose_cuts(places, cost[places], self.window))
         stop = total if last else int(cuts[-2])
         cuts = cuts[cuts < stop]
@@ -95,9 +95,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
 
     Returns one row per piece of a document: where it starts in the document, its length, the
     document's number of tokens, the sequence and the offset there, and the ids as little-endian
-    unsigned 32-bit integers.  Sequences end at documents or sentences; only a sentence longer than
-    the window is cut inside.  Each partition is packed as a stream of its own and has at most one
-    unfilled last sequence.  ``end_id`` closes each document; a null or empty text has that id alone.
+    unsigned 32-bit integers.  Sequences end at documents or sentences, but
+    between or inside words where that would leave more padding than such a cut is worth.  Each partition
+    is packed as a stream of its own and has at most one unfilled last sequence.  ``end_id`` closes each document; a null or empty text has that id alone.
     Null or repeated ``doc_id`` values are kept as they are.  Other columns are ignored.
     """
 
@@ -106,12 +106,14 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
         vocabulary = own.tokenizer.get_vocab()
         sentence_end = np.zeros(max(*vocabulary.values(), end_id) + 1, bool)
         sentence_end[[i for piece, i in vocabulary.items() if SENTENCE_END.match(piece)]] = True
-        stream = _Stream(window, sentence_end, TaskContext.get().partitionId())
+        word_end = np.zeros(len(sentence_end), bool)
+        word_end[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
+        stream = _Stream(window, sentence_end, word_end, TaskContext.get().partitionId())
         for batch in batches:
             for row, ids, ends in own.encode(batch.column("text")):
                 closed = np.insert(ids, ends[1:], end_id)
                 stream.add(batch.column("doc_id")[row : row + len(ends) - 1], closed, np.diff(ends) + 1)
-                if len(stream.ids) > window:
+                if len(stream.ids) > LOOKAHEAD * window:
                     yield stream.pack(last=False)
         if len(stream.ids):
             yield stream.pack(last=True)

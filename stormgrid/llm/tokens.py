@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from stormgrid.llm.text import Block, blocks, byte_values, hash_runs, ragged
 
-MAX_PIECES = 1_000_000
+MAX_PIECES = 200_000
 SPACE, LETTER, DIGIT, MARK, GLUE = range(5)
 
 

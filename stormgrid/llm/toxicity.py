@@ -76,10 +76,10 @@ def train(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> Weights:
     the method goes through documents one by one.  Null texts count as empty; null labels are left
     out.  Without any labelled row, all weights are zero.
     """
-    labelled = docs.where("toxic is not null").select("text", F.col("toxic").cast("double").alias("toxic"))
+    order = F.xxhash64(*docs.columns)  # with the ids, so that copies of a text are drawn one by one
+    labelled = docs.where("toxic is not null").select("text", F.col("toxic").cast("double").alias("toxic"), order.alias("order"))
     share = min(1.0, max_docs / max(1, labelled.count()))
-    order = F.xxhash64("text", F.lit(5))
-    sample = labelled.where(F.pmod(order, F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
+    sample = labelled.where(F.pmod("order", F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

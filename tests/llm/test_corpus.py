@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
 import struct
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -197,6 +199,14 @@ def test_packed_pieces_and_records_hold_the_library_ids(spark, docs, empty):
     assert records.read_records(records.write_records(empty, folder, path, end_id=1), folder).count() == 0
 
 
+@pytest.mark.parametrize("text", [" ".join(VOCABULARY * 8), "日本語の文。" * 900, "x" * 9000])
+def test_little_padding_without_sentence_marks(spark, text):
+    docs = spark.createDataFrame([(i, text) for i in range(12)], "doc_id bigint, text string").coalesce(1)
+    pieces = packing.pack(docs, tokenizer_path(), end_id=2).collect()
+    total, sequences = sum(r["length"] for r in pieces), len({r["sequence_id"] for r in pieces})
+    assert total > 4 * 4096 and sequences <= 1 + 1.02 * total / 4096
+
+
 def test_cuts_cost_the_least():
     places, penalties = np.array([0, 3, 5, 8, 9, 14]), np.array([0, 4, 0, 1, 9, 0])
 
@@ -248,12 +258,28 @@ def test_languages_of_made_up_texts(spark, empty):
     assert language_id.identify(empty, model).count() == 0
 
 
-def test_word_probability_sums_all_segmentations():
-    pieces = {" ": 0.1, "a": 0.2, "b": 0.3, " a": 0.15, "ab": 0.25}
+@pytest.mark.parametrize("crossing", [{}, {"ba": 0.05}])
+def test_word_probability_sums_all_segmentations(crossing):
+    """Long words too, whether or not they can be cut where no piece crosses."""
+    pieces = {" ": 0.1, "a": 0.2, "b": 0.3, " a": 0.15, "ab": 0.25} | crossing
     hashes = [language_id.hash_runs(language_id.VALUES[np.frombuffer(p.encode(), np.uint8)], np.zeros(1, np.int64))[0] for p in pieces]
     order = np.argsort(hashes)
-    model = language_id.Model(["x"], np.array(hashes)[order], np.array([*pieces.values()])[order][:, None])
-    assert np.exp(language_id.word_scores([b"ab"], model)[0, 0]) == pytest.approx(0.1 * 0.2 * 0.3 + 0.15 * 0.3 + 0.1 * 0.25)
+    model = language_id.Model(["x"], np.array(hashes)[order], 2, np.array([*pieces.values()])[order][:, None])
+    for word in ("ab", "ab" * 40, "abba" * 300, "b" * 70 + "ab" * 9):
+        total = [Fraction(1)]
+        for end in range(1, len(word) + 2):
+            last = {n: f" {word}"[end - n : end] for n in (1, 2) if n <= end}
+            total.append(sum(total[end - n] * Fraction(pieces.get(piece, 0)) for n, piece in last.items()))
+        wanted = math.log(total[-1].numerator) - math.log(total[-1].denominator)
+        parts = language_id.split_word(word.encode(), model)
+        assert b"".join(parts).decode() == f" {word}" and (len(parts) == 1) == (word == "ab" or bool(crossing) and word == "ab" * 40)
+        assert language_id.word_scores(parts, model).sum() == pytest.approx(wanted)
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the cat and the dog", "en") for i in range(400)] + [(1000 + i, "el niño que come", "es") for i in range(3)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), tokenizer_path(PIECES), max_docs=20)
+    assert model.languages == ["en", "es"]
 
 
 def test_toxicity_learns_telling_words(spark, empty):
