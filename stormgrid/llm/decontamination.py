@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stormgrid.llm.filters import by_row, numbered, without_rows
+from stormgrid.llm.filters import drop_rows
 from stormgrid.llm.text import ALPHANUMERIC, blocks, byte_values, ragged, rows_of, words
 from stormgrid.session import cut_lineage
 
@@ -203,6 +203,4 @@ def words_hit(spans: str = "spans") -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows in which no benchmark window occurs, whatever their ids; all columns stay as they are."""
-    rows = numbered(docs)
-    found = find_benchmarks(build_index(by_row(rows)), benchmark, slack=0)
-    return without_rows(rows, found.where(F.size("items") > 0))
+    return drop_rows(docs, lambda rows: find_benchmarks(build_index(rows), benchmark, slack=0).where(F.size("items") > 0))

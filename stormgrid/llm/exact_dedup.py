@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormgrid.llm.filters import by_row, numbered_by_id, without_rows
+from stormgrid.llm.filters import drop_rows
 from stormgrid.session import cut_lineage
 
 FAN_IN = 16
@@ -62,5 +62,4 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     Null and repeated ids make no difference to how many rows stay.
     """
-    rows = numbered_by_id(docs)
-    return without_rows(rows, mark_copies(by_row(rows)).where("not kept"))
+    return drop_rows(docs, lambda rows: mark_copies(rows).where("not kept"))

@@ -31,14 +31,35 @@ TRAINING_DOCS = 2_000  # about, for each language
 ROUNDS = 2
 MAX_KEPT_WORDS = 200_000
 UNKNOWN = "und"
+MARKED = np.uint64((1 << 20) - 1)
+
+
+class Pieces:
+    """A vocabulary by the hashes of its pieces, and the bytes of the longest one."""
+
+    def __init__(self, hashes: np.ndarray, longest: int) -> None:
+        self.hashes, self.longest = np.unique(hashes), longest
+        self.marks = np.zeros(1 << 20, bool)  # most byte runs are no piece, and are told apart by their last bits
+        self.marks[self.hashes & MARKED] = True
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Numbers of the pieces with the given hashes; the last number means none."""
+        found = np.full(len(hashes), len(self))
+        near = np.flatnonzero(self.marks[hashes & MARKED])
+        number = np.minimum(np.searchsorted(self.hashes, hashes[near]), len(self) - 1)
+        same = self.hashes[number] == hashes[near]
+        found[near[same]] = number[same]
+        return found
 
 
 class Model(NamedTuple):
-    """Languages, sorted piece hashes, the longest piece's bytes, and each piece's probability by language."""
+    """Languages, pieces, and each piece's probability in every language."""
 
     languages: list[str]
-    pieces: np.ndarray
-    longest: int
+    pieces: Pieces
     chances: np.ndarray
 
     @property
@@ -47,20 +68,13 @@ class Model(NamedTuple):
         return np.vstack([self.chances, np.zeros(len(self.languages))])
 
 
-def vocabulary(path: str) -> tuple[np.ndarray, int]:
-    """Hashes of the vocabulary's lower-case pieces of letters and of every single letter byte; the longest's size."""
+def vocabulary(path: str) -> Pieces:
+    """The vocabulary's lower-case pieces of letters, and every single letter byte."""
     pieces = SentencePieceProcessor(model_file=path)
     texts = {pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(pieces.get_piece_size())}
     wanted = re.compile(rb" ?[a-z'\x80-\xff]*")
     texts = {t for t in texts if t and wanted.fullmatch(t)} | {bytes([b]) for b in LETTERS + b" "}
-    return np.unique([hash_runs(VALUES[np.frombuffer(t, np.uint8)], np.zeros(1, np.int64))[0] for t in texts]), max(map(len, texts))
-
-
-def _known(hashes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-    """Numbers of the pieces with the given hashes; the last number means none."""
-    found = np.searchsorted(pieces, hashes)
-    found[found == len(pieces)] = 0
-    return np.where(pieces[found] == hashes, found, len(pieces))
+    return Pieces(np.array([hash_runs(VALUES[np.frombuffer(t, np.uint8)], np.zeros(1, np.int64))[0] for t in texts]), max(map(len, texts)))
 
 
 def split_word(word: bytes, model: Model) -> list[bytes]:
@@ -75,8 +89,8 @@ def split_word(word: bytes, model: Model) -> list[bytes]:
     up, down = powers(len(word))
     sums = np.r_[np.uint64(0), np.cumsum(VALUES[np.frombuffer(word, np.uint8)] * up)]
     crossed = np.zeros(len(word) + 1, np.int64)
-    for length in range(2, min(model.longest, len(word)) + 1):
-        held = np.flatnonzero(_known(mix((sums[length:] - sums[:-length]) * down[: len(sums) - length]), model.pieces) < len(model.pieces))
+    for length in range(2, min(model.pieces.longest, len(word)) + 1):
+        held = np.flatnonzero(model.pieces.find(mix((sums[length:] - sums[:-length]) * down[: len(sums) - length])) < len(model.pieces))
         crossed[held + 1] += 1
         crossed[held + length] -= 1
     cuts = np.flatnonzero(np.cumsum(crossed) == 0)
@@ -100,8 +114,8 @@ def _pieces_ending(rows: np.ndarray, model: Model) -> Iterator[tuple[int, int, n
     sums = np.hstack([np.zeros((len(rows), 1), np.uint64), np.cumsum(VALUES[rows] * up, 1)])
     for end in range(1, rows.shape[1] + 1):
         alive = rows[:, end - 1] != 0
-        for length in range(1, min(end, model.longest) + 1):
-            found = _known(mix((sums[:, end] - sums[:, end - length]) * down[end - length]), model.pieces)
+        for length in range(1, min(end, model.pieces.longest) + 1):
+            found = model.pieces.find(mix((sums[:, end] - sums[:, end - length]) * down[end - length]))
             yield end, length, np.where(alive, found, len(model.pieces))
 
 
@@ -117,10 +131,11 @@ def _forward(rows: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, li
     for end, length, found in _pieces_ending(rows, model):
         if length == 1 and end > LONG_PART and end % 16 == 0:
             factor = np.where(rows[:, end - 1, None] != 0, total[end - 1], 1)
-            total[max(0, end - model.longest) : end] /= factor
+            total[max(0, end - model.pieces.longest) : end] /= factor
             logs += np.log(factor)
-        if (found < len(model.pieces)).any():
-            total[end] += total[end - length] * chances[found]
+        held = np.flatnonzero(found < len(model.pieces))
+        if len(held):
+            total[end, held] += total[end - length, held] * chances[found[held]]
             steps.append((end, length, found))
     return total, logs, steps
 
@@ -168,16 +183,17 @@ def train(docs: DataFrame, vocabulary_path: str, max_docs: int = TRAINING_DOCS)
     rows without text or language are left out.  Words are counted in Spark; the driver sees one number
     per piece and language.
     """
-    labelled = docs.where("text is not null and lang is not null").withColumn("draw", F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 30)))
-    shares = labelled.groupBy("lang").agg((F.least(F.lit(1.0), max_docs / F.count("*")) * (1 << 30)).alias("share"))
-    sample = labelled.join(shares, "lang").where("draw <= share")
+    labelled = docs.where("text is not null and lang is not null")
+    shares = {name: min(1.0, max_docs / n) for name, n in labelled.groupBy("lang").count().orderBy("lang").collect()}
+    languages = list(shares)
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")] if shares else F.lit(0.0)
+    sample = labelled.where(F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 30)) <= share * (1 << 30))
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}']+)"), 1)
     counts = sample.select("lang", F.explode(found).alias("word")).groupBy("lang", "word").count()
     counts = counts.repartition(F.xxhash64("word")).cache()
     try:
-        languages = [r[0] for r in counts.select("lang").distinct().orderBy("lang").collect()]
-        pieces, longest = vocabulary(vocabulary_path)
-        model = Model(languages, pieces, longest, np.full((len(pieces), len(languages)), 1 / len(pieces)))
+        pieces = vocabulary(vocabulary_path)
+        model = Model(languages, pieces, np.full((len(pieces), len(languages)), 1 / len(pieces)))
         for _ in range(ROUNDS if languages else 0):
             model = model._replace(chances=_improve(counts, model))
     finally:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormgrid.llm.filters import by_row, numbered_by_id, without_rows
+from stormgrid.llm.filters import drop_rows
 from stormgrid.llm.graph import components
 from stormgrid.llm.text import BLOCK_ROWS, NOT_SPACE, Block, blocks, byte_values, mix, rows_of, words
 from stormgrid.session import cut_lineage
@@ -277,5 +277,4 @@ def drop_near_copies(docs: DataFrame, size: int = 5) -> DataFrame:
 
     Null and repeated ids make no difference to how many rows stay.
     """
-    rows = numbered_by_id(docs)
-    return without_rows(rows, group_near_copies(by_row(rows), size).where("not kept"))
+    return drop_rows(docs, lambda rows: group_near_copies(rows, size).where("not kept"))

@@ -263,8 +263,7 @@ def test_word_probability_sums_all_segmentations(crossing):
     """Long words too, whether or not they can be cut where no piece crosses."""
     pieces = {" ": 0.1, "a": 0.2, "b": 0.3, " a": 0.15, "ab": 0.25} | crossing
     hashes = [language_id.hash_runs(language_id.VALUES[np.frombuffer(p.encode(), np.uint8)], np.zeros(1, np.int64))[0] for p in pieces]
-    order = np.argsort(hashes)
-    model = language_id.Model(["x"], np.array(hashes)[order], 2, np.array([*pieces.values()])[order][:, None])
+    model = language_id.Model(["x"], language_id.Pieces(np.array(hashes), 2), np.array([*pieces.values()])[np.argsort(hashes)][:, None])
     for word in ("ab", "ab" * 40, "abba" * 300, "b" * 70 + "ab" * 9):
         total = [Fraction(1)]
         for end in range(1, len(word) + 2):
