@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgrid.llm import decontamination, exact_dedup, language_id, near_dedup, packing
-from stormgrid.llm.filters import by_row, numbered, without_rows
+from stormgrid.llm.filters import drop_rows
 from stormgrid.llm.queries import PIECES, read, tokenizer_path
 from stormgrid.session import cut_lineage
 
@@ -20,10 +20,9 @@ END_ID = 2
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents written in one of the languages that the ``lang`` column names."""
-    rows = numbered(docs)
-    model = language_id.train(rows, tokenizer_path(PIECES))
-    found = language_id.identify(by_row(rows), model)
-    return without_rows(rows, found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < CLEAR)))
+    model = language_id.train(docs, tokenizer_path(PIECES))
+    unclear = (F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < CLEAR)
+    return drop_rows(docs, lambda rows: language_id.identify(rows, model).where(unclear))
 
 
 def first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
