@@ -52,9 +52,9 @@ def assign_track_ids(landed: DataFrame, stored: DataFrame, insert_time: _dt.date
 
     A key already stored keeps its smallest stored id.  New keys get M+1, M+2,
     ... in order of (basetime, storm_id, ensemble_no, is_ensemble false, true,
-    null), M being the largest stored id.  Numbering is distributed: a small
-    per-(run, storm) count table gives each group its offset, and a window
-    inside each group (at most a few dozen members) numbers the keys.
+    null), M being the largest stored id.  Numbering is distributed: counts per
+    (run, storm), summed over ranges of them, give each group its offset, and a
+    window inside each group (at most a few dozen members) numbers the keys.
     """
     known = stored.select(*TRACK_KEY[:3], _ie(), "track_id").groupBy(*_KEY).agg(F.min("track_id").alias("track_id"))
     max_row = stored.agg(F.max("track_id").alias("m")).first()
@@ -63,15 +63,19 @@ def assign_track_ids(landed: DataFrame, stored: DataFrame, insert_time: _dt.date
     matched = keyed.join(known, _KEY, "left")
     old = matched.where(F.col("track_id").isNotNull())
     new = matched.where(F.col("track_id").isNull()).drop("track_id")
-    groups = new.groupBy("basetime", "storm_id").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per (run, storm): a cumulative sum over this small table gives each group's offset.
-    offsets = groups.withColumn(
-        "_off", F.sum("_n").over(Window.orderBy("basetime", "storm_id").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("basetime", "storm_id", F.coalesce("_off", F.lit(0)).alias("_off"))
+    groups = new.groupBy("basetime", "storm_id").agg(F.count(F.lit(1)).alias("_n")).repartitionByRange("basetime", "storm_id")
+    # Stored with their partition: sampling could draw other borders when the plan runs again.
+    groups = cut_lineage(groups.withColumn("_part", F.spark_partition_id()), "track-groups")
+    # One number per partition goes through here; sums inside the partitions do the rest.
+    before, total = {}, base
+    for part, n in groups.groupBy("_part").agg(F.sum("_n")).orderBy("_part").collect():
+        before[part], total = total, total + n
+    start = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])[F.col("_part")] if before else F.lit(base)
+    inside = F.sum("_n").over(Window.partitionBy("_part").orderBy("basetime", "storm_id").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = groups.select("basetime", "storm_id", (start + F.coalesce(inside, F.lit(0))).alias("_off"))
     numbered = new.join(offsets, ["basetime", "storm_id"]).withColumn(
         "track_id",
-        F.lit(base) + F.col("_off")
-        + F.row_number().over(Window.partitionBy("basetime", "storm_id").orderBy("ensemble_no", "_ie")),
+        F.col("_off") + F.row_number().over(Window.partitionBy("basetime", "storm_id").orderBy("ensemble_no", "_ie")),
     ).drop("_off")
     cols = [f.name for f in schemas.TRACKS.fields if f.name != "insert_time"]
     return (
@@ -163,25 +167,46 @@ def run_forecast(raw: DataFrame, cells: DataFrame, stored_tracks: DataFrame, ins
     return ForecastOutput(meta, points, series, scratch)
 
 
-def store_forecast(wh: Warehouse, out: ForecastOutput, cells: DataFrame, series_types: DataFrame) -> PublishResult:
-    """Persist a forecast: points and staged series first, then new track metadata, then publish.
+def stage_new_tracks(wh: Warehouse, tracks: DataFrame) -> str:
+    """Write the metadata of tracks whose key is not yet stored to a folder of its own, and return its path."""
+    stored_keys = wh.read("tracks").select(*TRACK_KEY[:3], _ie()).distinct()
+    new = tracks.withColumn("_ie", _ie()).join(stored_keys, _KEY, "left_anti").select(*schemas.TRACKS.names)
+    path = wh.path(f"staging/tracks-{uuid.uuid4().hex[:12]}")
+    new.write.mode("overwrite").parquet(path)
+    return path
 
-    Only tracks whose key is not yet stored are appended, so rerunning the same
-    run adds nothing.  A failed metadata write raises before the series is
-    published.
+
+def publish_with_tracks(wh: Warehouse, tracks: DataFrame, series: DataFrame, cells: DataFrame,
+                        series_types: DataFrame, type_id: int) -> PublishResult:
+    """Store the series of some tracks, then their metadata.
+
+    New metadata is staged first, so a failed write stops the series, and is added to the stored
+    tracks last, so readers never see a track without its series.
+    """
+    staged = stage_new_tracks(wh, tracks)
+    new = wh.spark.read.schema(schemas.TRACKS).parquet(staged)
+    computed = cut_lineage(tracks.select("basetime", "track_id", F.lit(type_id).alias("type_id")), "computed-tracks")
+    result = publish_series(wh, stage_series(wh, series), wh.read("tracks").unionByName(new), cells, series_types, only=computed)
+    append_table(new, wh.path("tracks"))
+    wh.remove_own(staged)
+    return result
+
+
+def store_points(wh: Warehouse, points: DataFrame) -> None:
+    """Store the 3-hourly points of some tracks; points of other tracks stay."""
+    runs = sorted(r["basetime"] for r in points.select("basetime").distinct().collect())
+    replace_runs(wh, "track_points", points.select(*schemas.TRACK_POINTS.names), runs, points.select("track_id").distinct())
+
+
+def store_forecast(wh: Warehouse, out: ForecastOutput, cells: DataFrame, series_types: DataFrame,
+                   type_id: int = 1) -> PublishResult:
+    """Persist a forecast: points first, then the series, then new track metadata.
+
+    Only tracks whose key is not yet stored are appended, and only the rows of tracks in ``out`` are
+    replaced.  So running the same tracks again adds nothing, and tracks that did not land again lose nothing.
     """
-    stored = wh.read("tracks")
-    stored_keys = stored.select(*TRACK_KEY[:3], _ie()).distinct()
-    new_meta = out.tracks.withColumn("_ie", _ie()).join(stored_keys, _KEY, "left_anti").drop("_ie")
-    new_meta = new_meta.select(*[f.name for f in schemas.TRACKS.fields])
-    staged_meta = wh.path(f"staging/tracks-{uuid.uuid4().hex[:12]}")
-    new_meta.write.mode("overwrite").parquet(staged_meta)
-    runs = sorted(r["basetime"] for r in out.points.select("basetime").distinct().collect())
-    replace_runs(wh, "track_points", out.points.select(*[f.name for f in schemas.TRACK_POINTS.fields]), runs)
-    staging = stage_series(wh, out.series)
-    append_table(wh.spark.read.schema(schemas.TRACKS).parquet(staged_meta), wh.path("tracks"))
-    wh.remove_own(staged_meta)
-    result = publish_series(wh, staging, wh.read("tracks"), cells, series_types)
+    store_points(wh, out.points)
+    result = publish_with_tracks(wh, out.tracks, out.series, cells, series_types, type_id)
     if out.scratch:
         wh.remove_own(out.scratch)
     return result

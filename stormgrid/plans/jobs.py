@@ -143,9 +143,9 @@ def prepare_cells(spark: SparkSession, root: str, warehouse: str | None = None)
     t = Tables(spark, root)
     prepared = grid_prep.prepare_cells(t.cell_codes, t.asset_pixels, t.regions, _level(t))
     wh = Warehouse.at(spark, warehouse, "prepare_cells")
-    wh.write("cells", prepared.cells)
+    wh.write("prepared_cells", prepared.cells)
     wh.write("cell_code_rejects", prepared.rejected)
-    return spark.read.parquet(wh.path("cells"))
+    return spark.read.parquet(wh.path("prepared_cells"))
 
 
 # ---------------------------------------------------------------- tracks
@@ -269,20 +269,18 @@ def run_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_tracks(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Landed track metadata with ids (known keys keep theirs); stores new tracks and their points."""
+    """Landed track metadata with ids (known keys keep theirs); stores new tracks and their 3-hourly points."""
     t = Tables(spark, root)
     wh = Warehouse.at(spark, warehouse, "load_tracks")
     wh.seed("tracks", t.tracks)
     loaded = fc.assign_track_ids(fc.landed_tracks(t.raw_tracks), wh.read("tracks"), _now())
     loaded = cut_lineage(loaded, "loaded-tracks")
-    stored_keys = wh.read("tracks").select(*schemas.TRACK_KEY[:3], fc._ie()).distinct()
-    new = loaded.withColumn("_ie", fc._ie()).join(stored_keys, fc._KEY, "left_anti").drop("_ie")
-    sinks.append_table(new, wh.path("tracks"), schemas.TRACKS)
+    staged = fc.stage_new_tracks(wh, loaded)
     ids = loaded.select(*schemas.TRACK_KEY[:3], fc._ie(), "track_id")
-    pts = trk.kept_points(t.raw_tracks).withColumn("_ie", fc._ie()).join(ids, fc._KEY).select(
-        "track_id", "ts", "lon", "lat", "basetime", "storm_id")
-    runs = sorted(r["basetime"] for r in loaded.select("basetime").distinct().collect())
-    _store.replace_runs(wh, "track_points", pts, runs)
+    fc.store_points(wh, cut_lineage(trk.resample_tracks(t.raw_tracks).withColumn("_ie", fc._ie()).join(ids, fc._KEY).select(
+        *schemas.TRACK_POINTS.names), "track-points"))
+    sinks.append_table(spark.read.schema(schemas.TRACKS).parquet(staged), wh.path("tracks"))
+    wh.remove_own(staged)
     return loaded
 
 
@@ -291,8 +289,9 @@ def forecast_run(spark: SparkSession, root: str, warehouse: str | None = None) -
     t = Tables(spark, root)
     wh = Warehouse.at(spark, warehouse, "forecast_run")
     wh.seed("tracks", t.tracks)
-    out = fc.run_forecast(t.raw_tracks, t.cells, wh.read("tracks"), _now())
-    result = fc.store_forecast(wh, out, t.cells, t.series_types)
+    cells = wh.prefer("cells", t.cells)
+    out = fc.run_forecast(t.raw_tracks, cells, wh.read("tracks"), _now())
+    result = fc.store_forecast(wh, out, cells, wh.prefer("series_types", t.series_types))
     return result.published
 
 

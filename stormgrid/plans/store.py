@@ -10,8 +10,9 @@ Layout under ``root``:
 * ``latest_run_tracks/``, ``latest_intensity/``  materialised latest-run views
 
 There is no multi-table transaction on Parquet: writers put series and
-points down before track metadata is visible to readers, and a run is
-replaced whole so a rerun never duplicates rows.
+points down before track metadata is visible to readers.  A rerun replaces
+the rows of the tracks it computed, so it neither duplicates rows nor loses
+those of tracks that did not land again.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from stormgrid import schemas
 from stormgrid.functions import grid
 from stormgrid.functions.codes import ntz_literal
-from stormgrid.session import work_path
+from stormgrid.session import cut_lineage, work_path
 
 SERIES_PARTITIONS = ["basetime", "storm_id"]
 CHECKS = ["track_fk", "cell_fk", "type_fk"]
@@ -70,6 +71,10 @@ class Warehouse:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
 
+    def prefer(self, name: str, other: DataFrame) -> DataFrame:
+        """The warehouse's own table, or ``other`` if it has none."""
+        return self.read(name) if self.exists(name) else other
+
     def seed(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Start a table from ``df``, unless the warehouse already has it."""
         if not self.exists(name):
@@ -127,9 +132,12 @@ def _run_folder(run: _dt.datetime) -> str:
     return "basetime=" + text.replace(":", "%3A")
 
 
-def replace_runs(wh: Warehouse, name: str, rows: DataFrame, runs: list[_dt.datetime]) -> None:
+def replace_runs(wh: Warehouse, name: str, rows: DataFrame, runs: list[_dt.datetime],
+                 only: DataFrame | None = None) -> None:
     """Make ``rows`` the whole content of each listed run; other runs keep theirs.
 
+    With ``only``, stored rows of a listed run whose keys are not in it stay as well.
+
     Runs not yet stored are written together in one job.  A run that is
     already stored is overwritten as a unit (its folder with the ``storm_id``
     partitions below it), so a storm that vanished from a rerun leaves no
@@ -141,13 +149,22 @@ def replace_runs(wh: Warehouse, name: str, rows: DataFrame, runs: list[_dt.datet
         (rows.where(F.col("basetime").isin([ntz_literal(r) for r in fresh]))
          .write.mode("append").partitionBy("basetime", "storm_id").parquet(wh.path(name)))
     for run in stored:
-        part = rows.where(F.col("basetime") == ntz_literal(run)).drop("basetime")
+        part = rows.where(F.col("basetime") == ntz_literal(run))
+        if only is not None:
+            others = wh.read(name).where(F.col("basetime") == ntz_literal(run)).join(only, only.columns, "left_anti")
+            # Stored apart first, as the folder cannot be read and replaced at once.
+            part = cut_lineage(part.unionByName(others), "merged-run")
+        part = part.drop("basetime")
         part.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("storm_id").parquet(f"{wh.path(name)}/{_run_folder(run)}")
 
 
 def publish_series(wh: Warehouse, staging_path: str, tracks: DataFrame, cells: DataFrame,
-                   series_types: DataFrame, remove_staging: bool = True) -> PublishResult:
-    """Move staged rows into ``series``: foreign keys applied, runs replaced whole, staging emptied."""
+                   series_types: DataFrame, remove_staging: bool = True, only: DataFrame | None = None) -> PublishResult:
+    """Move staged rows into ``series``: foreign keys applied, runs replaced whole, staging emptied.
+
+    With ``only`` (basetime, track_id, type_id), the rows of these tracks and types are replaced and
+    returned, and other rows of their runs stay.
+    """
     staged = wh.spark.read.schema(schemas.SERIES).parquet(staging_path)
     # The checks run once; rejects, run list and published rows are read from what they stored.
     checked_path = staging_path.rstrip("/") + "-checked"
@@ -155,8 +172,10 @@ def publish_series(wh: Warehouse, staging_path: str, tracks: DataFrame, cells: D
     flagged.write.mode("overwrite").partitionBy("basetime").parquet(checked_path)
     flagged = wh.spark.read.schema(flagged.schema).parquet(checked_path)
     result = split_series(flagged)
-    runs = [r["basetime"] for r in flagged.select("basetime").distinct().collect() if r["basetime"] is not None]
-    replace_runs(wh, "series", result.published.sortWithinPartitions(*SERIES_PARTITIONS, "cell_id", "track_id"), sorted(runs))
+    staged_runs = flagged.select("basetime") if only is None else flagged.select("basetime").union(only.select("basetime"))
+    runs = [r["basetime"] for r in staged_runs.distinct().collect() if r["basetime"] is not None]
+    keys = None if only is None else only.select("track_id", "type_id")
+    replace_runs(wh, "series", result.published.sortWithinPartitions(*SERIES_PARTITIONS, "cell_id", "track_id"), sorted(runs), keys)
     # The counts are a three-row summary; keep them before the staged files go.
     rejected = wh.spark.createDataFrame(result.rejected.collect(), "check string, n_rows long")
     rejected.withColumn("published_at", F.lit(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
@@ -169,4 +188,6 @@ def publish_series(wh: Warehouse, staging_path: str, tracks: DataFrame, cells: D
         stored = stored.where(F.col("basetime").isin([ntz_literal(r) for r in runs]))
     else:
         stored = stored.limit(0)
+    if keys is not None:
+        stored = stored.join(keys, keys.columns, "left_semi").select(*schemas.SERIES.names)
     return PublishResult(stored, rejected)

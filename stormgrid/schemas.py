@@ -108,6 +108,16 @@ ASSET_PIXELS = _schema(
 
 CELL_CODES = _schema(("idx", StringType()))
 
+ANALYSES = _schema(
+    ("basetime", TimestampNTZType()),
+    ("storm_id", StringType()),
+    ("first_basetime", TimestampNTZType()),
+    ("lon", DoubleType()),
+    ("lat", DoubleType()),
+)
+
+CELL_REGIONS = _schema(("cell_id", LongType()), ("region_key", IntegerType()))
+
 TABLES: dict[str, StructType] = {
     "raw_tracks": RAW_TRACKS,
     "tracks": TRACKS,
@@ -119,4 +129,6 @@ TABLES: dict[str, StructType] = {
     "regions": REGIONS,
     "asset_pixels": ASSET_PIXELS,
     "cell_codes": CELL_CODES,
+    "analyses": ANALYSES,
+    "cell_regions": CELL_REGIONS,
 }

@@ -31,7 +31,7 @@ def test_later_loads_continue_the_stored_tracks(spark, tmp_path):
     assert found == {(RUN, 0): 8, (RUN, 1): 9, (later, 0): 10}
     stored = Warehouse(spark, wh)
     assert sorted(r["track_id"] for r in stored.read("tracks").collect()) == [7, 8, 9, 10]
-    assert stored.read("track_points").count() == 9
+    assert stored.read("track_points").count() == 15
 
 
 def test_region_without_new_cover_keeps_its_old_one(spark, tmp_path):
@@ -44,3 +44,20 @@ def test_region_without_new_cover_keeps_its_old_one(spark, tmp_path):
     before = {r["region_key"]: r["cell_id"] for r in jobs.build_region_covers(spark, first, wh).collect()}
     after = {r["region_key"]: r["cell_id"] for r in jobs.build_region_covers(spark, second, wh).collect()}
     assert set(after) == {1, 2} and after[2] == before[2] and after[1] != before[1]
+
+
+def test_a_member_landing_again_leaves_the_others(spark, tmp_path):
+    cells = [((2 << 56) + ((90 + r) << 28) + 300 + c, -180 + (300.5 + c), 0.5 + r, 1.0) for r in range(10, 20) for c in range(5, 15)]
+    lookups = {"cells": cells, "series_types": [(1, "hazard", "wind")], "tracks": []}
+    first = _write(spark, tmp_path / "a", raw_tracks=_landed(RUN, [0, 1, 2]), **lookups)
+    again = _write(spark, tmp_path / "b", raw_tracks=_landed(RUN, [1]), **lookups)
+    for job in (jobs.load_tracks, jobs.forecast_run):
+        wh = str(tmp_path / job.__name__)
+        job(spark, first, wh).collect()
+        stored = Warehouse(spark, wh)
+        content = lambda: {name: sorted(map(tuple, stored.read(name).collect())) for name in ("tracks", "track_points", "series")}
+        before = content()
+        assert len(before["tracks"]) == 3 and len(before["track_points"]) == 15
+        assert job is jobs.load_tracks or len({r[1] for r in before["series"]}) == 3
+        found = job(spark, again, wh)
+        assert {r["track_id"] for r in found.collect()} == {2} and content() == before
