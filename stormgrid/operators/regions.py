@@ -12,24 +12,23 @@ Two strategies, both plain joins and windows:
   are paired in x order, and the columns between a pair are emitted.  Work is
   proportional to edges x rows spanned plus the cells inside, independent of
   how many cells the grid table holds.
-* ``points_in_regions`` tests arbitrary points (track positions) by casting a
-  ray east through the edges of the point's latitude band (an equi-join on the
-  band, then an exact crossing filter and a parity count).
+* ``points_in_regions`` looks arbitrary points (track positions) up in a coarse
+  cover: most cells lie wholly inside a polygon, and only in border cells a point
+  is tested against the few edges that pass there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormgrid.functions import grid
+from stormgrid.functions import geo, grid
 
-# Region edge tables are derived from the fixed country table; above this many
-# rows they are joined with a shuffle instead of a broadcast.
+def region_edges(regions: DataFrame, flat: bool = False) -> DataFrame:
+    """One row per polygon edge: (region_key, poly, x1, y1, x2, y2), rings closed implicitly.
 
-
-def region_edges(regions: DataFrame) -> DataFrame:
-    """One row per polygon edge: (region_key, poly, x1, y1, x2, y2), rings closed implicitly."""
+    Edges along a parallel are only listed with ``flat``, as no ray to the east crosses them.
+    """
     rings = (
         regions.select("region_key", F.posexplode("geometry").alias("poly", "rings"))
         .select("region_key", "poly", F.posexplode("rings").alias("ring", "pts"))
@@ -47,7 +46,7 @@ def region_edges(regions: DataFrame) -> DataFrame:
     )
     return edges.where(
         F.col("x1").isNotNull() & F.col("y1").isNotNull() & F.col("x2").isNotNull() & F.col("y2").isNotNull()
-        & (F.col("y1") != F.col("y2"))
+        & ((F.col("y1") != F.col("y2")) | (F.lit(flat) & (F.col("x1") != F.col("x2"))))
     )
 
 
@@ -93,30 +92,68 @@ def assign_region(cells: DataFrame, regions: DataFrame, level: int) -> DataFrame
     return cells.join(cell_region(regions, level), "cell_id", "left")
 
 
+def lookup_cover(regions: DataFrame, level: int = 2) -> DataFrame:
+    """Cells of a coarse grid that each polygon touches: (region_key, poly, cell_id, inside, edges).
+
+    ``inside`` tells whether the cell's reference point lies in the polygon, and ``edges`` lists the polygon's
+    edges that pass the cell.  Without edges the whole cell is inside or outside, and outside ones are left out.
+    """
+    d = 4.0 / 2 ** level
+    nrows, ncols = int(round(180.0 / d)), int(round(360.0 / d))
+    index = lambda x, low, n: F.least(F.greatest(F.floor((x - F.lit(low)) / F.lit(d)), F.lit(0)), F.lit(n - 1)).cast("long")
+    edges = region_edges(regions, flat=True)
+    south, north = F.least("y1", "y2"), F.greatest("y1", "y2")
+    rows = edges.withColumn("row", F.explode(F.sequence(index(south, -90.0, nrows), index(north, -90.0, nrows))))
+    # The part of an edge within a row spans few columns, however long the edge is.
+    low, high = F.lit(-90.0) + F.col("row") * F.lit(d), F.lit(-90.0) + (F.col("row") + 1) * F.lit(d)
+    at = lambda y: F.when(F.col("y1") == F.col("y2"), F.col("x1")).otherwise(
+        F.col("x1") + (F.greatest(F.least(y, north), south) - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1")))
+    ends = [at(low), at(high), *[F.when(F.col("y1") == F.col("y2"), F.col(x)) for x in ("x1", "x2")]]
+    columns = F.sequence(index(F.least(*ends) - 1e-9, -180.0, ncols), index(F.greatest(*ends) + 1e-9, -180.0, ncols))
+    border = rows.withColumn("col", F.explode(columns)).groupBy("region_key", "poly", "row", "col").agg(
+        F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
+    y = reference_lat(F.col("row"), d)
+    crossings = rows.where((F.col("y1") > y) != (F.col("y2") > y)).select(
+        "region_key", "poly", "row", (F.col("x1") + (y - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))).alias("x"))
+    w = Window.partitionBy("region_key", "poly", "row").orderBy("x")
+    spans = crossings.select("*", F.row_number().over(w).alias("k"), F.lead("x").over(w).alias("end")).where("k % 2 = 1 and end is not null")
+    first, last = (F.ceil((F.col(x) + 180.0) / F.lit(d) - 0.5).cast("long") for x in ("x", "end"))
+    inside = spans.where(first < last).select("region_key", "poly", "row", F.explode(F.sequence(first, last - 1)).alias("col")).distinct()
+    cover = border.join(inside.withColumn("inside", F.lit(True)), ["region_key", "poly", "row", "col"], "full")
+    return cover.select("region_key", "poly", grid.make_cell_id(F.lit(level), F.col("row"), F.col("col")).alias("cell_id"),
+                        F.coalesce("inside", F.lit(False)).alias("inside"), "edges")
+
+
+def reference_lat(row: Column, d: float) -> Column:
+    """Latitude of the reference points of a row's cells; off the middle, where outlines have no round numbers."""
+    return F.lit(-90.0) + (row + F.lit(0.5137)) * F.lit(d)
+
+
 def points_in_regions(points: DataFrame, regions: DataFrame, key_cols: list[str],
-                      lon: str = "lon", lat: str = "lat", band_deg: float = 1.0) -> DataFrame:
+                      lon: str = "lon", lat: str = "lat", level: int = 2) -> DataFrame:
     """Rows of ``points`` (identified by ``key_cols``) with each region containing the point.
 
-    Returns key_cols + region_key, one row per containing region.
+    Returns key_cols + region_key, one row per containing region.  A point meets only the polygons of its
+    own cell.  In a border cell, it is inside if the way to the reference point, first north or south and then
+    east or west, crosses an even number of edges and that point is inside, or an odd number and it is not.
     """
-    e = region_edges(regions)
-    ymin = F.least("y1", "y2")
-    ymax = F.greatest("y1", "y2")
-    edges = e.withColumn(
-        "_band", F.explode(F.sequence(F.floor(ymin / F.lit(band_deg)), F.floor(ymax / F.lit(band_deg))))
-    )
-    px, py = F.col(lon), F.col(lat)
-    pts = points.select(*key_cols, px.alias("_px"), py.alias("_py")).withColumn(
-        "_band", F.floor(F.col("_py") / F.lit(band_deg)))
-    straddle = (F.col("y1") > F.col("_py")) != (F.col("y2") > F.col("_py"))
-    xint = F.col("x1") + (F.col("_py") - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
-    hits = pts.join(edges, "_band").where(straddle & (F.col("_px") < xint))
-    return (
-        hits.groupBy(*key_cols, "region_key", "poly").count()
-        .where(F.col("count") % 2 == 1)
-        .select(*key_cols, "region_key")
-        .distinct()
-    )
+    d = 4.0 / 2 ** level
+    px, py = F.col("_px"), F.col("_py")
+    own = grid.make_cell_id(F.lit(level), F.least(grid.point_row(py, level), F.lit(int(180 / d) - 1)), grid.point_col(geo.wrap_lon(px), level))
+    pts = points.select(*key_cols, F.col(lon).alias("_px"), F.col(lat).alias("_py")).withColumn("_cell", own)
+    pts = pts.withColumn("_cx", grid.centre_lon("_cell")).withColumn("_cy", reference_lat(grid.cell_row("_cell"), d))
+
+    def crossed(e: Column) -> Column:
+        up = ((e["x1"] > px) != (e["x2"] > px)) & (
+            (e["y1"] + (px - e["x1"]) * (e["y2"] - e["y1"]) / F.nullif(e["x2"] - e["x1"], F.lit(0.0)) > py)
+            != (e["y1"] + (px - e["x1"]) * (e["y2"] - e["y1"]) / F.nullif(e["x2"] - e["x1"], F.lit(0.0)) > F.col("_cy")))
+        x = e["x1"] + (F.col("_cy") - e["y1"]) * (e["x2"] - e["x1"]) / F.nullif(e["y2"] - e["y1"], F.lit(0.0))
+        along = ((e["y1"] > F.col("_cy")) != (e["y2"] > F.col("_cy"))) & ((x > px) != (x > F.col("_cx")))
+        return F.when(up, 1).otherwise(0) + F.when(along, 1).otherwise(0)
+
+    count = F.aggregate(F.coalesce("edges", F.array()), F.col("inside").cast("int"), lambda total, e: total + crossed(e))
+    cover = lookup_cover(regions, level).withColumnRenamed("cell_id", "_cell")
+    return pts.join(cover, "_cell").where(count % 2 == 1).select(*key_cols, "region_key").distinct()
 
 
 def compact_cells(fill: DataFrame, level: int, checkpoint: bool = False) -> DataFrame:
@@ -147,11 +184,6 @@ def compact_cells(fill: DataFrame, level: int, checkpoint: bool = False) -> Data
     return out
 
 
-def region_covers(regions: DataFrame, level: int, checkpoint: bool = False) -> DataFrame:
-    """Compacted cover of each region: (region_key, cell_id, level)."""
-    return compact_cells(fill_cells(regions, level), level, checkpoint=checkpoint)
-
-
 def cover_arrays(covers: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """Each region's cover as a sorted id array; regions without a new cover keep the previous one."""
     new = covers.groupBy("region_key").agg(F.array_sort(F.collect_set("cell_id")).alias("_new"))
@@ -238,6 +270,6 @@ def operational_cells(cells: DataFrame) -> DataFrame:
     return cells.select("cell_id", "lon", "lat", "dist_coast")
 
 
-def attach_cell_attributes(cells: DataFrame, attrs: DataFrame) -> DataFrame:
-    """Cell geometry joined to sampled values on the id; cells without values drop out."""
-    return cells.join(attrs, "cell_id", "inner")
+def attach_cell_attributes(cells: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Cells joined to values on their id; cells without values drop out."""
+    return cells.join(attributes, "cell_id")

@@ -29,12 +29,11 @@ def distinct_storms(raw: DataFrame) -> DataFrame:
     return raw.select("storm_id").distinct().orderBy("storm_id")
 
 
-def subset_tracks(raw: DataFrame, **attrs) -> DataFrame:
-    """Tracks whose attributes equal the given values (null-safe)."""
-    out = raw
-    for name, value in attrs.items():
-        out = out.where(F.col(name).eqNullSafe(F.lit(value)))
-    return out
+def subset_tracks(raw: DataFrame, **attributes) -> DataFrame:
+    """Tracks whose attributes equal the given values; None selects rows without a value."""
+    for name, value in attributes.items():
+        raw = raw.where(F.col(name).eqNullSafe(F.lit(value)))
+    return raw
 
 
 def unique_points(raw: DataFrame) -> DataFrame:
@@ -64,16 +63,6 @@ def kept_points(raw: DataFrame, min_steps: int = 2) -> DataFrame:
     return pts.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") >= min_steps).drop("_n")
 
 
-def drop_short_tracks(raw: DataFrame, min_steps: int = 2) -> DataFrame:
-    """Landed rows of tracks with at least ``min_steps`` distinct times."""
-    w = Window.partitionBy(*TRACK_KEY)
-    return (
-        raw.withColumn("_n", F.size(F.collect_set("ts").over(w)))
-        .where(F.col("_n") >= min_steps)
-        .drop("_n")
-    )
-
-
 def _micros(ts):
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
@@ -177,11 +166,6 @@ def track_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def track_points(points: DataFrame) -> DataFrame:
-    """One (track, time, position) row per step."""
-    return points.select("track_id", "ts", "lon", "lat")
-
-
 def _members(pts: DataFrame, max_member: int = 50) -> DataFrame:
     return pts.where(F.col("is_ensemble") & (F.col("ensemble_no") >= 1) & (F.col("ensemble_no") <= max_member))
 

@@ -21,6 +21,8 @@ from stormgrid.session import cut_lineage
 GALE_MS = 17.5
 OMEGA = 7.292e-5
 DEFAULT_TILE_DEG = 2.0
+BLOCK_ROWS = 100_000  # track rows that meet the cells of one tile in the same task
+TILE = ["tile_r", "tile_c"]
 
 
 def gale_filter(value: Column, threshold: float = GALE_MS) -> Column:
@@ -45,19 +47,32 @@ def _tile_count(tile_deg: float) -> int:
 
 
 def cell_tiles(cells: DataFrame, tile_deg: float) -> DataFrame:
-    """Each cell with its one tile (row, col) of ``tile_deg`` degrees, hash-partitioned by tile.
-
-    When the track side is large the tile join shuffles both sides by tile
-    anyway, so the partitioning is reused; when the track side is broadcast,
-    it spreads the per-pair model work over tasks even if the grid is stored
-    in few files.
-    """
+    """Each cell with its one tile (row, col) of ``tile_deg`` degrees."""
     return cells.select(
         "cell_id", "lon", "lat",
         F.floor((F.col("lat") + F.lit(90.0)) / F.lit(tile_deg)).cast("int").alias("tile_r"),
         F.pmod(F.floor((F.col("lon") + F.lit(180.0)) / F.lit(tile_deg)), F.lit(_tile_count(tile_deg))).cast("int")
         .alias("tile_c"),
-    ).repartition("tile_r", "tile_c")
+    )
+
+
+def join_cells_by_tile(rows: DataFrame, tiled_cells: DataFrame, key: list[str]) -> DataFrame:
+    """Track rows with all cells of their tile, partitioned so that no task gets a whole busy basin.
+
+    ``key`` tells the rows of a tile apart.  Rows of a crowded tile are dealt out in blocks by their key, and
+    the tile's cells, which are few, go to every block.  The list of crowded tiles has at most one entry per
+    tile of the globe.  Partitioning the cells also spreads the work per pair if the rows are broadcast.
+    """
+    n_blocks = F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("_blocks")
+    crowded = rows.groupBy(*TILE).agg(n_blocks).where("_blocks > 1").collect()
+    if not crowded:
+        return rows.join(tiled_cells.repartition(*TILE), TILE)
+    blocks = F.broadcast(rows.sparkSession.createDataFrame(crowded, "tile_r int, tile_c int, _blocks int"))
+    own = F.pmod(F.xxhash64(*key), F.coalesce("_blocks", F.lit(1)).cast("long")).cast("int")
+    dealt = rows.join(blocks, TILE, "left").withColumn("_block", own).drop("_blocks")
+    every = F.explode(F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1))
+    cells = tiled_cells.join(blocks, TILE, "left").withColumn("_block", every).drop("_blocks")
+    return dealt.join(cells.repartition(*TILE, "_block"), [*TILE, "_block"]).drop("_block")
 
 
 def _with_tile_cols(df: DataFrame, lon_lo: Column, lon_hi: Column, tile_deg: float) -> DataFrame:
@@ -94,7 +109,7 @@ def holland_inputs(points: DataFrame) -> DataFrame:
     return points.withColumn("_dp", dp).withColumn("_b", b)
 
 
-def _near_pairs(points: DataFrame, cells: DataFrame, max_km: float, tile_deg: float) -> DataFrame:
+def near_cells(points: DataFrame, cells: DataFrame, max_km: float, tile_deg: float = DEFAULT_TILE_DEG) -> DataFrame:
     """Point-cell pairs with the cell centre within ``max_km`` of the point (haversine)."""
     reach = math.degrees(max_km / geo.EARTH_RADIUS_KM)
     lat_lo = F.col("lat") - F.lit(reach)
@@ -106,7 +121,7 @@ def _near_pairs(points: DataFrame, cells: DataFrame, max_km: float, tile_deg: fl
                             F.col("lon") - half, F.col("lon") + half, tile_deg)
     ct = cell_tiles(cells, tile_deg).select("cell_id", F.col("lon").alias("_clon"), F.col("lat").alias("_clat"),
                                             "tile_r", "tile_c")
-    pairs = tiled.join(ct, ["tile_r", "tile_c"], "inner").drop("tile_r", "tile_c")
+    pairs = join_cells_by_tile(tiled, ct, points.columns).drop(*TILE)
     r_km = geo.haversine_km(F.col("lat"), F.col("lon"), F.col("_clat"), F.col("_clon"))
     return pairs.withColumn("_r_km", r_km).where(F.col("_r_km") <= F.lit(max_km))
 
@@ -120,7 +135,7 @@ def wind_vectors(points: DataFrame, cells: DataFrame, max_km: float = 300.0,
     columns plus cell_id, _clon, _clat, u, v and wind.
     """
     usable = points.where(F.col("p_centre").isNotNull() & F.col("p_env").isNotNull() & F.col("rmw_km").isNotNull())
-    pairs = _near_pairs(holland_inputs(usable), cells, max_km, tile_deg)
+    pairs = near_cells(holland_inputs(usable), cells, max_km, tile_deg)
     r = F.col("_r_km") * F.lit(1000.0)
     rm = F.col("rmw_km") * F.lit(1000.0)
     at_eye = r <= F.lit(0.0)
@@ -230,12 +245,12 @@ def corridor_cells(raw: DataFrame, cells: DataFrame, buffer_deg: float = 6.0,
     tile_key = ["basetime", "storm_id", "tile_r", "tile_c"]
     ct = cell_tiles(cells, tile_deg)
     inside_full = (
-        st.where("_full").select(*tile_key).distinct()
-        .join(ct, ["tile_r", "tile_c"]).select("basetime", "storm_id", "cell_id")
+        join_cells_by_tile(st.where("_full").select(*tile_key).distinct(), ct, tile_key)
+        .select("basetime", "storm_id", "cell_id")
     )
     edge = st.where(~F.col("_full"))
     inside_edge = (
-        geo.with_segment_distance(edge.join(ct, ["tile_r", "tile_c"]), F.col("lon"), F.col("lat"), "_d")
+        geo.with_segment_distance(join_cells_by_tile(edge, ct, edge.columns), F.col("lon"), F.col("lat"), "_d")
         .where(F.col("_d") <= F.lit(buffer_deg))
         .select("basetime", "storm_id", "cell_id")
         .distinct()
@@ -275,8 +290,3 @@ def union_series(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def union_footprints(corridor: DataFrame) -> DataFrame:
-    """One cell set per storm and run from the members' corridors (a distinct, no polygon union)."""
-    return corridor.select("basetime", "storm_id", "cell_id").distinct()

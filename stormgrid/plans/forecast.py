@@ -98,7 +98,7 @@ def storms_with_corridor(raw: DataFrame, cells: DataFrame, buffer_deg: float = 6
     by_full = st.where("_full").select("basetime", "storm_id").distinct()
     rest = st.where(~F.col("_full")).join(by_full, ["basetime", "storm_id"], "left_anti")
     by_edge = (
-        geo.with_segment_distance(rest.join(wind.cell_tiles(cells, tile_deg), ["tile_r", "tile_c"]),
+        geo.with_segment_distance(wind.join_cells_by_tile(rest, wind.cell_tiles(cells, tile_deg), rest.columns),
                                   F.col("lon"), F.col("lat"), "_d")
         .where(F.col("_d") <= F.lit(buffer_deg))
         .select("basetime", "storm_id").distinct()

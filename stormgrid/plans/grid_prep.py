@@ -21,24 +21,18 @@ def prepare_cells(codes: DataFrame, pixels: DataFrame, regions: DataFrame, level
     """Build grid cells from listed id texts: centre, asset value under the centre, one region.
 
     ``level`` is the grid level that fixes the asset raster's pixel size (half a
-    cell), whatever levels the listed ids have.  Region assignment is
-    by scanline fill at each level present among the ids.
+    cell), whatever levels the listed ids have.  Countries are filled at that
+    level only; the centres of all other cells are looked up one by one.
     """
     parsed = parse_cell_codes(codes, require_grid=True)
     ids = parsed.ids.select("cell_id").withColumn("_lvl", grid.cell_level(F.col("cell_id")))
-    levels = sorted(r["_lvl"] for r in ids.select("_lvl").distinct().collect())
     spec = raster.asset_spec(level)
     pts = ids.select("cell_id", "_lvl", grid.centre_lon(F.col("cell_id")).alias("lon"),
                      grid.centre_lat(F.col("cell_id")).alias("lat"))
     sampled = raster.sample_raster(pts, pixels, spec, out="asset_value")
-    fills = None
-    for lv in levels:
-        f = reg.cell_region(regions, lv)
-        fills = f if fills is None else fills.unionByName(f)
-    if fills is None:
-        out = sampled.withColumn("region_key", F.lit(None).cast("int"))
-    else:
-        out = sampled.join(fills, "cell_id", "left")
+    others = reg.points_in_regions(pts.where(F.col("_lvl") != level), regions, ["cell_id"])
+    filled = reg.cell_region(regions, level).unionByName(others.groupBy("cell_id").agg(F.min("region_key").alias("region_key")))
+    out = sampled.join(filled, "cell_id", "left")
     return PreparedCells(out.select("cell_id", "lon", "lat", "asset_value", "region_key"), parsed.rejected)
 
 

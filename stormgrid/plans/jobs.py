@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from stormgrid import schemas
 from stormgrid.functions import grid
-from stormgrid.operators import quality, raster, regions as reg, risk, tracks as trk, views, wind
+from stormgrid.operators import quality, raster, regions as reg, risk, scenarios, tracks as trk, verification, views, wind
 from stormgrid.plans import forecast as fc
-from stormgrid.plans import grid_prep
+from stormgrid.plans import grid_prep, loss, repair, warehouse_setup
 from stormgrid.plans import store as _store
 from stormgrid.plans.store import Warehouse
 from stormgrid.session import cut_lineage
 from stormgrid.sources import sinks
 from stormgrid.sources.cell_codes import parse_cell_codes as _parse_codes
+from stormgrid.sources.regions_geojson import write_regions_geojson
 from stormgrid.sources.tables import Tables, read_forecast_run as _read_run
 
 STORM_LIMIT = 50
@@ -118,6 +119,29 @@ def build_region_covers(spark: SparkSession, root: str, warehouse: str | None =
     return stored
 
 
+def setup_warehouse(spark: SparkSession, root: str, warehouse: str | None = None, boundaries: str | None = None) -> DataFrame:
+    """Generate the global grid, attach coast distance, asset value and country, and store it for later jobs.
+
+    ``boundaries`` is a GeoJSON file with one country per line; without one, it is written from the regions table.
+    """
+    t = Tables(spark, root)
+    wh = Warehouse.at(spark, warehouse, "setup")
+    if boundaries is None:
+        boundaries = wh.path(warehouse_setup.BOUNDARY_FILE)
+        write_regions_geojson(t.regions, boundaries)
+    ids = warehouse_setup.write_grid_ids(wh, _level(t))
+    return warehouse_setup.setup_warehouse(wh, ids, boundaries, t.cells, t.asset_pixels, _level(t))
+
+
+def repair_warehouse(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Repair the stored tracks and series so that every forecast counts once; returns the repaired series."""
+    t = Tables(spark, root)
+    wh = Warehouse.at(spark, warehouse, "repair")
+    wh.seed("tracks", t.tracks)
+    wh.seed("series", t.series, _store.SERIES_PARTITIONS)
+    return repair.repair_warehouse(wh, wh.prefer("cells", t.cells), wh.prefer("series_types", t.series_types))
+
+
 def region_cover_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Regions ranked by the size of their compacted cover."""
     t = Tables(spark, root)
@@ -150,9 +174,14 @@ def prepare_cells(spark: SparkSession, root: str, warehouse: str | None = None)
 
 # ---------------------------------------------------------------- tracks
 
-def read_forecast_run(spark: SparkSession, root: str, run: _dt.datetime | None = None) -> DataFrame:
-    """Landed tracks of all runs, or of one run, as landed."""
-    return _read_run(spark, root, run)
+def read_forecast_run(spark: SparkSession, root: str, run: _dt.datetime | None = None, **attributes) -> DataFrame:
+    """Landed tracks of all runs, or of one run, as landed; ``storm_id="05W"`` and the like narrow them down."""
+    return trk.subset_tracks(_read_run(spark, root, run), **attributes)
+
+
+def landed_storms(spark: SparkSession, root: str) -> DataFrame:
+    """The codes of all storms with landed tracks, in order, to choose from."""
+    return trk.distinct_storms(Tables(spark, root).raw_tracks)
 
 
 def resample_tracks(spark: SparkSession, root: str) -> DataFrame:
@@ -191,6 +220,30 @@ def storm_catalog(spark: SparkSession, root: str) -> DataFrame:
     return trk.storm_catalog(Tables(spark, root).raw_tracks, STORM_LIMIT)
 
 
+def member_track_errors(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Error of each forecast position against later analyses; also stores the mean error per lead time."""
+    t = Tables(spark, root)
+    wh = Warehouse.at(spark, warehouse, "track_errors")
+    errors = cut_lineage(verification.member_track_errors(t.raw_tracks, t.analyses), "track-errors")
+    wh.write("errors_by_lead_time", verification.errors_by_lead_time(errors))
+    return errors
+
+
+def strike_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Of the cells that so many members put in a storm's path, the share it really passed."""
+    t = Tables(spark, root)
+    return verification.strike_reliability(verification.strikes_and_hits(t.raw_tracks, t.analyses, t.cells))
+
+
+def track_scenarios(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The track scenario of each ensemble member; also stores each scenario's mean positions."""
+    wh = Warehouse.at(spark, warehouse, "track_scenarios")
+    positions = cut_lineage(scenarios.member_positions(Tables(spark, root).raw_tracks), "member-positions")
+    found = cut_lineage(scenarios.track_scenarios(positions), "track-scenarios")
+    wh.write("scenario_tracks", scenarios.scenario_tracks(found, positions))
+    return found
+
+
 def landfall_times(spark: SparkSession, root: str) -> DataFrame:
     """First forecast point of each landed track that lies over a country."""
     t = Tables(spark, root)
@@ -295,6 +348,17 @@ def forecast_run(spark: SparkSession, root: str, warehouse: str | None = None) -
     return result.published
 
 
+def loss_forecast(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Loss per landed track and country from wind near the coast; stores each track's loss per cell."""
+    t = Tables(spark, root)
+    wh = Warehouse.at(spark, warehouse, "loss_forecast")
+    wh.seed("tracks", t.tracks)
+    wh.seed("series_types", t.series_types)
+    cells = wh.prefer("cells", t.cells)
+    cell_regions = wh.prefer("cell_regions", reg.cell_region(t.regions, _level(t)))
+    return loss.forecast_losses(wh, t.raw_tracks, cells, wh.prefer("exposure", t.exposure), cell_regions, _now())
+
+
 def publish_series(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish the stored series as staged rows into a fresh main table; returns the published rows."""
     t = Tables(spark, root)

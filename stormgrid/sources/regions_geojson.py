@@ -46,3 +46,11 @@ def read_regions_geojson(spark: SparkSession, path: str, key: str = "region_key"
         F.col("p")["name"].alias("name"),
         "geometry",
     )
+
+
+def write_regions_geojson(regions: DataFrame, path: str) -> None:
+    """Regions as a boundary file that ``read_regions_geojson`` and map tools read: one Feature per line."""
+    geometry = F.struct(F.lit("MultiPolygon").alias("type"), F.col("geometry").alias("coordinates"))
+    feature = F.struct(
+        F.lit("Feature").alias("type"), F.struct("region_key", "iso_a3", "iso_n3", "name").alias("properties"), geometry.alias("geometry"))
+    regions.select(F.to_json(feature).alias("value")).write.mode("overwrite").text(path)

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from stormgrid import schemas
@@ -56,7 +57,9 @@ def test_rotation_sense_by_hemisphere(spark):
     assert abs(vn["wind"] - vs["wind"]) < 1e-9
 
 
-def test_tile_join_equals_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [100_000, 5])
+def test_tile_join_equals_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(wind, "BLOCK_ROWS", block_rows)
     rnd = random.Random(7)
     rows = [(T0, "X", i, True, T0, rnd.uniform(-180, 180), rnd.uniform(-60, 60), 960.0, 1008.0, 35.0,
              rnd.uniform(0, 10), rnd.uniform(0, 360), 0.0) for i in range(25)]
@@ -95,7 +98,9 @@ def test_corridor_hand_case(spark):
     assert got == [0]
 
 
-def test_corridor_equals_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [100_000, 5])
+def test_corridor_equals_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(wind, "BLOCK_ROWS", block_rows)
     rnd = random.Random(3)
     tracks = []
     for s in range(3):
@@ -117,3 +122,18 @@ def test_corridor_equals_brute_force(spark):
 def test_gale_filter_hand_case(spark):
     df = spark.createDataFrame([(17.5,), (17.6,), (float("nan"),), (None,)], "value double")
     assert [r["value"] for r in wind.threshold_series(df).collect()] == [17.6]
+
+
+def test_crowded_tiles_are_dealt_out(spark):
+    """With nearly all track rows in one tile, no task gets more than a few blocks of pairs."""
+    rows = spark.range(400_000).select("id", F.when(F.col("id") % 50 > 0, 7).otherwise(F.col("id") % 20).cast("int").alias("tile_r"), F.lit(3).alias("tile_c"))
+    cells = spark.range(400).select(F.col("id").alias("cell_id"), (F.col("id") % 20).cast("int").alias("tile_r"), F.lit(3).alias("tile_c"))
+    before = wind.BLOCK_ROWS
+    wind.BLOCK_ROWS = 4000
+    try:
+        pairs = wind.join_cells_by_tile(rows, cells, ["id"])
+    finally:
+        wind.BLOCK_ROWS = before
+    assert pairs.count() == rows.count() * 20 and pairs.columns == ["tile_r", "tile_c", "id", "cell_id"]
+    sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 3 * sorted(sizes)[len(sizes) // 2]
