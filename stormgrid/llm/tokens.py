@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from stormgrid.llm.text import Block, blocks, byte_values, hash_runs, ragged
 
-MAX_PIECES = 200_000
+MAX_PIECES, BLOCK = 400_000, 1 << 20
 SPACE, LETTER, DIGIT, MARK, GLUE = range(5)
 
 
@@ -52,7 +52,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array):
         """Yield, per block of texts: its first row, all token ids, and each text's offsets into them."""
-        for block in blocks(texts):
+        for block in blocks(texts, BLOCK):
             raw = block.data.tobytes()
             if any(s in raw for s in self.special):
                 yield block.row, *self._by_library(block, raw)
