@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgrid import schemas
-from stormgrid.functions import grid
-from stormgrid.operators import quality, raster, regions as reg, risk, scenarios, tracks as trk, verification, views, wind
+from stormgrid.functions import grid, hexgrid
+from stormgrid.operators import hexagons, quality, raster, regions as reg, risk, scenarios, tracks as trk, verification, views, wind
 from stormgrid.plans import forecast as fc
 from stormgrid.plans import grid_prep, loss, repair, warehouse_setup
 from stormgrid.plans import store as _store
@@ -133,6 +133,19 @@ def setup_warehouse(spark: SparkSession, root: str, warehouse: str | None = None
     return warehouse_setup.setup_warehouse(wh, ids, boundaries, t.cells, t.asset_pixels, _level(t))
 
 
+def setup_hex_grid(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Cover each country with compacted hexagons and total their asset value; stores grid, assets and covers."""
+    t = Tables(spark, root)
+    wh = Warehouse.at(spark, warehouse, "hex_grid")
+    res = t.hex_cells.agg(F.max(hexgrid.resolution(F.col("hex_id")))).first()[0] or 0
+    assets = cut_lineage(hexagons.hexagon_assets(raster.raster_points(t.asset_pixels, raster.asset_spec(_level(t))), t.hex_cells), "hexagon-assets")
+    wh.write("hex_cells", t.hex_cells.join(assets, "hex_id", "left"))
+    covers = cut_lineage(hexagons.hexagon_covers(wh.prefer("regions", t.regions), t.hex_cells, res), "hexagon-covers")
+    wh.write("hex_covers", reg.cover_arrays(covers.withColumnRenamed("hex_id", "cell_id")))
+    return covers.join(assets, "hex_id", "left").select(
+        "region_key", "hex_id", hexgrid.resolution(F.col("hex_id")).alias("resolution"), F.coalesce("asset_value", F.lit(0.0)).alias("asset_value"))
+
+
 def repair_warehouse(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Repair the stored tracks and series so that every forecast counts once; returns the repaired series."""
     t = Tables(spark, root)
@@ -565,6 +578,13 @@ def ingest_runs(spark: SparkSession, root: str) -> DataFrame:
     return _ingest(spark, root)
 
 
+def release_runs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Hand on each landed run once it is as complete as its sender announced; returns every storm's completeness."""
+    from stormgrid.streaming.release import release_runs as _release
+    from stormgrid.streaming.sources import stream_table
+    return _release(stream_table(spark, root, "raw_tracks"), Tables(spark, root).manifests, Warehouse.at(spark, warehouse, "release"))
+
+
 def landing_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streamed landing table without repeated rows."""
     from stormgrid.streaming.landing import landing_dedup_stream as _dedup

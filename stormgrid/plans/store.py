@@ -124,7 +124,7 @@ def split_series(flagged: DataFrame) -> PublishResult:
     return PublishResult(published, counts.unpivot([], CHECKS, "check", "n_rows"))
 
 
-def _run_folder(run: _dt.datetime) -> str:
+def run_folder(run: _dt.datetime) -> str:
     """Partition folder name Spark uses for a timestamp partition value."""
     text = run.strftime("%Y-%m-%d %H:%M:%S")
     if run.microsecond:
@@ -143,7 +143,7 @@ def replace_runs(wh: Warehouse, name: str, rows: DataFrame, runs: list[_dt.datet
     partitions below it), so a storm that vanished from a rerun leaves no
     stale rows; reruns are rare, so this per-run step stays short.
     """
-    stored = [r for r in runs if wh.exists(f"{name}/{_run_folder(r)}")]
+    stored = [r for r in runs if wh.exists(f"{name}/{run_folder(r)}")]
     fresh = [r for r in runs if r not in stored]
     if fresh:
         (rows.where(F.col("basetime").isin([ntz_literal(r) for r in fresh]))
@@ -155,7 +155,7 @@ def replace_runs(wh: Warehouse, name: str, rows: DataFrame, runs: list[_dt.datet
             # Stored apart first, as the folder cannot be read and replaced at once.
             part = cut_lineage(part.unionByName(others), "merged-run")
         part = part.drop("basetime")
-        part.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("storm_id").parquet(f"{wh.path(name)}/{_run_folder(run)}")
+        part.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("storm_id").parquet(f"{wh.path(name)}/{run_folder(run)}")
 
 
 def publish_series(wh: Warehouse, staging_path: str, tracks: DataFrame, cells: DataFrame,

@@ -116,6 +116,16 @@ ANALYSES = _schema(
     ("lat", DoubleType()),
 )
 
+MANIFESTS = _schema(
+    ("manifest_id", LongType()),
+    ("basetime", TimestampNTZType()),
+    ("storm_id", StringType()),
+    ("n_points", IntegerType()),
+    ("sent_at", TimestampNTZType()),
+)
+
+HEX_CELLS = _schema(("hex_id", LongType()), ("lon", DoubleType()), ("lat", DoubleType()))
+
 CELL_REGIONS = _schema(("cell_id", LongType()), ("region_key", IntegerType()))
 
 TABLES: dict[str, StructType] = {
@@ -130,5 +140,7 @@ TABLES: dict[str, StructType] = {
     "asset_pixels": ASSET_PIXELS,
     "cell_codes": CELL_CODES,
     "analyses": ANALYSES,
+    "manifests": MANIFESTS,
+    "hex_cells": HEX_CELLS,
     "cell_regions": CELL_REGIONS,
 }

@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame, Row
 
 TABLES = ["raw_tracks", "tracks", "series", "series_types", "cells", "exposure", "regions", "asset_pixels",
-          "cell_codes", "analyses"]
+          "cell_codes", "analyses", "manifests"]
 
 
 def duckdb_views(root: str) -> duckdb.DuckDBPyConnection:
