@@ -58,8 +58,8 @@ def repair_warehouse(wh: Warehouse, cells: DataFrame, series_types: DataFrame) -
     if not removed.isEmpty():
         removed.write.mode("append").parquet(wh.path("removed_series"))
     kept = judged.where("reason is null").drop("reason")
-    # A hot storm's run is spread over its cells, and each run's rows are written by few tasks.
-    spread = kept.repartition(*SERIES_PARTITIONS, F.shiftright("cell_id", 34)).sortWithinPartitions(*SERIES_PARTITIONS, "cell_id")
+    # Small runs share tasks, and a run that would fill one is split.
+    spread = kept.hint("rebalance", *SERIES_PARTITIONS).sortWithinPartitions(*SERIES_PARTITIONS, "cell_id")
     spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*SERIES_PARTITIONS).parquet(wh.path("series"))
     wh.write("tracks", tracks.where("track_id = kept_id").select(*schemas.TRACKS.names))
     return wh.read("series")
