@@ -76,7 +76,8 @@ def train(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> Weights:
     the method goes through documents one by one.  Null texts count as empty; null labels are left
     out.  Without any labelled row, all weights are zero.
     """
-    order = F.xxhash64(*docs.columns)  # with the ids, so that copies of a text are drawn one by one
+    # With the ids, so that copies of a text are drawn one by one; without the labels, so that Spark can draw before it joins them.
+    order = F.xxhash64(*[c for c in docs.columns if c != "toxic"])
     labelled = docs.where("toxic is not null").select("text", F.col("toxic").cast("double").alias("toxic"), order.alias("order"))
     share = min(1.0, max_docs / max(1, labelled.count()))
     sample = labelled.where(F.pmod("order", F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
