@@ -151,9 +151,14 @@ def _known_gale(series: DataFrame, tracks: DataFrame, threshold: float) -> DataF
     return series.where((F.col("type_id") == 1) & gale_filter(F.col("value"), threshold)).join(t, "track_id")
 
 
-def cell_hit_history(tracks: DataFrame, series: DataFrame, threshold: float = GALE_MS) -> DataFrame:
-    """Per cell over all stored runs: how often and when gale-force wind was forecast, and the peak."""
-    rows = _known_gale(series, tracks, threshold)
+def cell_hit_history(tracks: DataFrame, series: DataFrame, threshold: float = GALE_MS, archive: DataFrame | None = None) -> DataFrame:
+    """Per cell over all stored runs: how often and when gale-force wind was forecast, and the peak.
+
+    ``archive`` adds the runs whose series ``plans.archive`` has replaced by summaries.
+    """
+    rows = _known_gale(series, tracks, threshold).select("cell_id", "_run", "_storm", "value")
+    if archive is not None:
+        rows = rows.union(archive.select("cell_id", "basetime", "storm_id", "max_value"))
     per_storm_run = rows.groupBy("cell_id", "_run", "_storm").agg(F.max("value").alias("_max"))
     return per_storm_run.groupBy("cell_id").agg(
         F.count_distinct("_run").alias("n_runs"),

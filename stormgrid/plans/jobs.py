@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from stormgrid import schemas
 from stormgrid.functions import grid, hexgrid
-from stormgrid.operators import hexagons, quality, raster, regions as reg, risk, scenarios, tracks as trk, verification, views, wind
+from stormgrid.functions.codes import ntz_literal
+from stormgrid.operators import footprints, hexagons, quality, raster, regions as reg, risk, scenarios, tracks as trk, verification, views, wind
 from stormgrid.plans import forecast as fc
-from stormgrid.plans import grid_prep, loss, repair, warehouse_setup
+from stormgrid.plans import archive, grid_prep, loss, repair, warehouse_setup
 from stormgrid.plans import store as _store
 from stormgrid.plans.store import Warehouse
 from stormgrid.session import cut_lineage
@@ -245,7 +246,58 @@ def member_track_errors(spark: SparkSession, root: str, warehouse: str | None =
 def strike_reliability(spark: SparkSession, root: str) -> DataFrame:
     """Of the cells that so many members put in a storm's path, the share it really passed."""
     t = Tables(spark, root)
-    return verification.strike_reliability(verification.strikes_and_hits(t.raw_tracks, t.analyses, t.cells))
+    past = verification.analysed_forecasts(t.raw_tracks, views.latest_basetime(t.analyses))
+    return verification.strike_reliability(verification.strikes_and_hits(verification.forecast_cells(past, t.analyses, t.cells)))
+
+
+def calibrated_strikes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The newest forecast's strike probabilities, corrected by past forecasts; stores the correction."""
+    t = Tables(spark, root)
+    wh = Warehouse.at(spark, warehouse, "calibration")
+    newest = views.latest_basetime(t.raw_tracks)
+    past = verification.forecast_cells(verification.analysed_forecasts(t.raw_tracks, newest), t.analyses, t.cells)
+    wh.write("strike_calibration", verification.strike_calibration(verification.strike_reliability(verification.strikes_and_hits(past))))
+    latest = t.raw_tracks.where(F.col("basetime") == ntz_literal(newest))
+    return verification.calibrated_strikes(
+        verification.forecast_cells(latest, t.analyses, t.cells), spark.read.parquet(wh.path("strike_calibration")))
+
+
+def trigger_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What alarms at each number of agreeing members would have brought each country in the past."""
+    t = Tables(spark, root)
+    past = verification.analysed_forecasts(t.raw_tracks, views.latest_basetime(t.analyses))
+    regions = reg.assign_region(t.cells.select("cell_id"), t.regions, _level(t))
+    return verification.trigger_backtest(verification.forecast_cells(past, t.analyses, t.cells), regions)
+
+
+def warning_areas(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Connected areas where enough members bring gale, per stored forecast; stores the area of each cell."""
+    t = Tables(spark, root)
+    wh = Warehouse.at(spark, warehouse, "warning_areas")
+    hit = footprints.hit_cells(t.tracks, t.series).join(t.cells, "cell_id", "left_semi")
+    wh.write("area_cells", footprints.area_cells(hit))
+    return footprints.warning_areas(spark.read.parquet(wh.path("area_cells")), t.exposure)
+
+
+def hex_map_layers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Strike probability and expected exposure of every stored forecast on hexagons; stores one layer per resolution."""
+    t = Tables(spark, root)
+    wh = Warehouse.at(spark, warehouse, "map_layers")
+    hit = cut_lineage(footprints.hit_cells(t.tracks, t.series), "hit-cells")
+    points = t.cells.join(hit, "cell_id", "left_semi").withColumnRenamed("cell_id", "point")
+    places = hexagons.nearest_hexagons(points, t.hex_cells, "point").withColumnRenamed("point", "cell_id")
+    layers = footprints.map_layers(hit, t.exposure, places)
+    wh.write("map_layers", layers, partition_by=["resolution"])
+    return spark.read.schema(layers.schema).parquet(wh.path("map_layers"))
+
+
+def archive_runs(spark: SparkSession, root: str, warehouse: str | None = None, age_days: int = 90) -> DataFrame:
+    """Replace the wind values of old runs by one summary row per storm, run and cell; returns all summaries."""
+    t = Tables(spark, root)
+    wh = Warehouse.at(spark, warehouse, "archive")
+    wh.seed("tracks", t.tracks)
+    wh.seed("series", t.series, _store.SERIES_PARTITIONS)
+    return archive.archive_runs(wh, age_days).drop("members")
 
 
 def track_scenarios(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
