@@ -8,9 +8,9 @@ follow at the right distance, until all words of the window are found.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +26,7 @@ from stormgrid.session import cut_lineage
 
 VALUES = byte_values(ALPHANUMERIC)
 WINDOW = 10
-ITEMS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 1 << 20  # words of benchmark items that travel to the tasks together, about 170 bytes each
 INDEX = "doc_ids array<bigint>, ends binary, terms binary, counts binary, positions binary"
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 FOUND = pa.schema([("block", pa.int64()), ("nth", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("spans", SPANS), ("items", pa.list_(pa.int64())), ("near_items", pa.list_(pa.int64()))])
@@ -74,6 +74,34 @@ def windows(texts: list[str | None], size: int = WINDOW) -> list[Windows]:
     return [Windows(*map(np.concatenate, zip(*parts))) for parts in out.values()]
 
 
+def _parts(text: str, size: int, limit: int) -> Iterator[str]:
+    """A text in parts of about ``limit`` words that together have the same windows."""
+    if len(text) < 2 * limit:
+        yield text
+        return
+    found = re.findall(r"[0-9A-Za-z\x80-\U0010FFFF]+", text)
+    for start in range(0, max(len(found) - size + 1, 1), limit):
+        yield " ".join(found[start : start + limit + size - 1])
+
+
+def groups(items: Iterable[tuple[int, str | None]], size: int, limit: int) -> Iterator[list[tuple[int, str]]]:
+    """Benchmark items in groups of about ``limit`` words at most; longer items are spread over several.
+
+    There is at least one group, which is empty if there are no items.
+    """
+    group: list[tuple[int, str]] = []
+    words_in = 0
+    for item, text in items:
+        for part in _parts(text or "", size, limit):
+            most = min(len(part) // 2 + 1, limit)  # a word takes a character and a separator at least
+            if group and words_in + most > limit:
+                yield group
+                group, words_in = [], 0
+            group.append((item, part))
+            words_in += most
+    yield group
+
+
 class _Postings:
     """One block of the index, searchable by word and position."""
 
@@ -174,16 +202,14 @@ def find_benchmarks(index: DataFrame, benchmark: DataFrame, size: int = WINDOW,
     Returns for every document ``doc_id``, ``n_words``, ``spans`` (word ranges inside exact phrase
     matches of a window; they may overlap), ``items`` (ids matched exactly) and ``near_items`` (ids of
     which a window matches only if each word may stand up to ``slack`` words off its place).  Items
-    without words or id match nothing.  Items travel to the tasks in groups of ``ITEMS_AT_ONCE``, one
-    search for each group.
+    without words or id match nothing.  Items travel to the tasks in groups of ``WORDS_AT_ONCE`` words, one
+    search for each group, whatever the number and length of the items.
     """
     found = []
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("bigint"), "text").toLocalIterator()
-    for group in chain(batched(items, ITEMS_AT_ONCE), [()]):
-        if not group and found:
-            break
-        keys = np.array([r["item_id"] for r in group], np.int64)
-        own = windows([r["text"] for r in group], size)
+    for group in groups(items, size, WORDS_AT_ONCE):
+        keys = np.array([item for item, _ in group], np.int64)
+        own = windows([text for _, text in group], size)
         terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *(w.terms.ravel() for w in own)]))
         counts = _word_counts(index, terms)
         queries = [(Windows(keys[w.items], w.terms), np.argsort(counts[np.searchsorted(terms, w.terms)], 1, "stable")) for w in own]

@@ -28,9 +28,14 @@ INDEX = "doc_id bigint, file_no int, file string, offset bigint, ids_before bigi
 FRAME = 16
 
 
+def folder_uri(path: str) -> str:
+    """A folder as Spark names it, under the scheme that Arrow knows: ``s3a`` and ``s3n`` are ``s3`` there."""
+    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^(file:)?/+", "file:///", path))
+
+
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder URI, and the folder's path in it."""
-    return fs.FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", path))
+    return fs.FileSystem.from_uri(folder_uri(path))
 
 
 def frame(payloads: list[bytes]) -> list[bytes]:

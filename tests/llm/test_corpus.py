@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from stormgrid.llm import decontamination, exact_dedup, language_id, near_dedup, packing, records, repeats, sharding, toxicity, url_filter
 from stormgrid.llm.checksum import crc32c
-from stormgrid.operators.graph import components
 from stormgrid.llm.queries import PIECES, URL_RULES, tokenizer_path
+from stormgrid.operators.graph import components
 from stormgrid.session import work_path
 
 random = np.random.default_rng(3)
@@ -288,3 +288,28 @@ def test_toxicity_learns_telling_words(spark, empty):
     found = {i: r["score"] for i, r in by_id(toxicity.score(odd, weights)).items()}
     assert found[1] > 0.5 and max(found[2], found[3], found[4]) < 0.5
     assert toxicity.score(empty, weights).count() == 0
+
+
+def test_long_benchmark_items_are_searched_in_parts(spark, monkeypatch):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, "x " + text), (2, " ".join(f"W{i}" for i in range(33, 44))), (3, "w1 w2 w4")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, text), (8, "w1 W2"), (9, None), (10, "-" * 90)], "item_id long, text string")
+    search = lambda: sorted((r["doc_id"], r["n_words"], r["hit"], sorted(r["items"])) for r in decontamination.find_benchmarks(
+        decontamination.build_index(docs), items).withColumn("hit", decontamination.words_hit()).collect())
+    whole = search()
+    assert whole == [(1, 61, 60, [7, 8]), (2, 11, 11, [7]), (3, 3, 2, [8])]
+    monkeypatch.setattr(decontamination, "WORDS_AT_ONCE", 12)
+    assert search() == whole
+
+
+def test_groups_of_items_keep_all_windows():
+    text = " ".join(map(str, range(100)))
+    found = list(decontamination.groups([(1, text), (2, "a b"), (3, None)], 10, 8))
+    parts = [part.split() for group in found for item, part in group if item == 1]
+    assert [p[i : i + 10] for p in parts for i in range(len(p) - 9)] == [list(map(str, range(i, i + 10))) for i in range(91)]
+    assert list(decontamination.groups([], 10, 8)) == [[]]
+
+
+def test_folders_under_any_scheme():
+    found = [records.folder_uri(p) for p in ("/a/b", "file:/a/b", "s3a://bucket/a", "s3n://bucket/a", "hdfs://host/a")]
+    assert found == ["file:///a/b", "file:///a/b", "s3://bucket/a", "s3://bucket/a", "hdfs://host/a"]
