@@ -65,8 +65,9 @@ def test_areas_cross_the_date_line_but_not_corners(spark):
     assert areas == {places[0]: places[0], places[1]: places[0], places[2]: places[2], places[3]: places[3]}
 
 
-def test_map_layers_equal_brute_force(spark, tmp_path):
-    t = Tables(spark, data_dir("sf0.01"))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_map_layers_equal_brute_force(spark, tmp_path, scale):
+    t = Tables(spark, data_dir(scale))
     hit, value = members_by_cell(t), exposures(t)
     vector = lambda lon, lat: np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], 1)
     ids = sorted({k[2] for k in hit})
