@@ -266,13 +266,14 @@ def unroll_wind_arrays(arrays: DataFrame, cell_order: DataFrame) -> DataFrame:
     track's positions to cells as (track_id, pos, cell_id).  Output has u, v and
     the speed.
     """
-    pairs = F.transform(
-        F.sequence(F.lit(0), (F.size("uv") / 2).cast("int") - 1),
-        lambda i: F.struct(F.element_at("uv", i * 2 + 1).alias("u"), F.element_at("uv", i * 2 + 2).alias("v")))
-    per_cell = arrays.where(F.size("uv") >= 2).select("track_id", "step", F.posexplode(pairs).alias("pos", "uv"))
+    # The cells of a track travel as one list, so that only arrays are joined and no unrolled row is shuffled.
+    order = cell_order.groupBy("track_id").agg(F.collect_list(F.struct("pos", "cell_id")).alias("_cells"))
+    steps = arrays.where(F.size("uv") >= 2).join(order.hint("shuffle_hash"), "track_id")
+    per_cell = steps.select("track_id", "step", "uv", F.inline("_cells"))
     return (
-        per_cell.join(cell_order, ["track_id", "pos"])
-        .select("track_id", "step", "cell_id", F.col("uv.u").alias("u"), F.col("uv.v").alias("v"))
+        per_cell.where((F.col("pos") >= 0) & (F.col("pos") < F.floor(F.size("uv") / 2)))
+        .select("track_id", "step", "cell_id", F.get("uv", (F.col("pos") * 2).cast("int")).alias("u"),
+                F.get("uv", (F.col("pos") * 2 + 1).cast("int")).alias("v"))
         .withColumn("speed", wind_speed(F.col("u"), F.col("v")))
     )
 
