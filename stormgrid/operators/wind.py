@@ -21,7 +21,7 @@ from stormgrid.session import cut_lineage
 GALE_MS = 17.5
 OMEGA = 7.292e-5
 DEFAULT_TILE_DEG = 2.0
-BLOCK_ROWS = 100_000  # track rows that meet the cells of one tile in the same task
+BLOCK_ROWS = 20_000  # track rows of one tile that stay together when they meet its cells
 TILE = ["tile_r", "tile_c"]
 
 
@@ -60,19 +60,22 @@ def join_cells_by_tile(rows: DataFrame, tiled_cells: DataFrame, key: list[str])
     """Track rows with all cells of their tile, partitioned so that no task gets a whole busy basin.
 
     ``key`` tells the rows of a tile apart.  Rows of a crowded tile are dealt out in blocks by their key, and
-    the tile's cells, which are few, go to every block.  The list of crowded tiles has at most one entry per
+    the tile's cells, which are few, go to every block.  The list of counts has at most one entry per
     tile of the globe.  Partitioning the cells also spreads the work per pair if the rows are broadcast.
     """
-    n_blocks = F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("_blocks")
-    crowded = rows.groupBy(*TILE).agg(n_blocks).where("_blocks > 1").collect()
+    counts = rows.groupBy(*TILE).count().collect()
+    # Cells are small but each meets many rows: the number of tasks follows the rows, not the cells' bytes.
+    # A task gets several blocks, so that chance does not make some tasks much larger than others.
+    n_tasks = max(2 * rows.sparkSession.sparkContext.defaultParallelism, sum(r["count"] for r in counts) // (8 * BLOCK_ROWS))
+    crowded = [(*r[:2], -(-r["count"] // BLOCK_ROWS)) for r in counts if r["count"] > BLOCK_ROWS]
     if not crowded:
-        return rows.join(tiled_cells.repartition(*TILE), TILE)
+        return rows.join(tiled_cells.repartition(n_tasks, *TILE), TILE)
     blocks = F.broadcast(rows.sparkSession.createDataFrame(crowded, "tile_r int, tile_c int, _blocks int"))
     own = F.pmod(F.xxhash64(*key), F.coalesce("_blocks", F.lit(1)).cast("long")).cast("int")
     dealt = rows.join(blocks, TILE, "left").withColumn("_block", own).drop("_blocks")
     every = F.explode(F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1))
     cells = tiled_cells.join(blocks, TILE, "left").withColumn("_block", every).drop("_blocks")
-    return dealt.join(cells.repartition(*TILE, "_block"), [*TILE, "_block"]).drop("_block")
+    return dealt.join(cells.repartition(n_tasks, *TILE, "_block"), [*TILE, "_block"]).drop("_block")
 
 
 def _with_tile_cols(df: DataFrame, lon_lo: Column, lon_hi: Column, tile_deg: float) -> DataFrame:
@@ -122,6 +125,8 @@ def near_cells(points: DataFrame, cells: DataFrame, max_km: float, tile_deg: flo
     ct = cell_tiles(cells, tile_deg).select("cell_id", F.col("lon").alias("_clon"), F.col("lat").alias("_clat"),
                                             "tile_r", "tile_c")
     pairs = join_cells_by_tile(tiled, ct, points.columns).drop(*TILE)
+    # The latitude alone rules out many pairs, at far less cost than the distance.
+    pairs = pairs.where(F.abs(F.col("_clat") - F.col("lat")) <= F.lit(reach + 1e-6))
     r_km = geo.haversine_km(F.col("lat"), F.col("lon"), F.col("_clat"), F.col("_clon"))
     return pairs.withColumn("_r_km", r_km).where(F.col("_r_km") <= F.lit(max_km))
 

@@ -137,3 +137,12 @@ def test_crowded_tiles_are_dealt_out(spark):
     assert pairs.count() == rows.count() * 20 and pairs.columns == ["tile_r", "tile_c", "id", "cell_id"]
     sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 3 * sorted(sizes)[len(sizes) // 2]
+
+
+def test_wind_work_is_spread_though_the_cells_are_few(spark):
+    tiles = [(r, c) for r in range(12) for c in range(12)]
+    cells = spark.createDataFrame([(100 * r + c, 0.0, 0.0, r, c) for r, c in tiles], "cell_id long, lon double, lat double, tile_r int, tile_c int")
+    rows = spark.createDataFrame([(i, r, c) for r, c in tiles for i in range(3)], "i int, tile_r int, tile_c int")
+    joined = wind.join_cells_by_tile(F.broadcast(rows), cells, ["i"]).withColumn("task", F.spark_partition_id())
+    assert joined.count() == 3 * len(tiles)
+    assert joined.select("task").distinct().count() >= 8
