@@ -19,17 +19,21 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormgrid import schemas
 from stormgrid.functions import grid
 from stormgrid.functions.codes import ntz_literal
-from stormgrid.session import cut_lineage, work_path
+from stormgrid.session import work_path
 
 SERIES_PARTITIONS = ["basetime", "storm_id"]
+SERIES_ORDER = ("cell_id", "track_id")
+RUNS_AT_ONCE = 8  # stored runs that are overwritten at the same time
 CHECKS = ["track_fk", "cell_fk", "type_fk"]
 
 
@@ -133,29 +137,42 @@ def run_folder(run: _dt.datetime) -> str:
 
 
 def replace_runs(wh: Warehouse, name: str, rows: DataFrame, runs: list[_dt.datetime],
-                 only: DataFrame | None = None) -> None:
+                 only: DataFrame | None = None, order: tuple[str, ...] = ()) -> None:
     """Make ``rows`` the whole content of each listed run; other runs keep theirs.
 
-    With ``only``, stored rows of a listed run whose keys are not in it stay as well.
+    With ``only``, stored rows of a listed run whose keys are not in it stay as well.  Files are sorted by
+    storm and ``order``.
 
-    Runs not yet stored are written together in one job.  A run that is
-    already stored is overwritten as a unit (its folder with the ``storm_id``
-    partitions below it), so a storm that vanished from a rerun leaves no
-    stale rows; reruns are rare, so this per-run step stays short.
+    Runs not yet stored are written together in one job.  The new content of runs that are already stored is
+    written apart in one job, by run.  Then each run's folder is overwritten as a unit from its own part, so a
+    storm that vanished leaves no stale rows.  These last steps are short, and several run at a time.
     """
     stored = [r for r in runs if wh.exists(f"{name}/{run_folder(r)}")]
-    fresh = [r for r in runs if r not in stored]
+    known = set(stored)
+    fresh = [r for r in runs if r not in known]
     if fresh:
-        (rows.where(F.col("basetime").isin([ntz_literal(r) for r in fresh]))
-         .write.mode("append").partitionBy("basetime", "storm_id").parquet(wh.path(name)))
-    for run in stored:
-        part = rows.where(F.col("basetime") == ntz_literal(run))
-        if only is not None:
-            others = wh.read(name).where(F.col("basetime") == ntz_literal(run)).join(only, only.columns, "left_anti")
-            # Stored apart first, as the folder cannot be read and replaced at once.
-            part = cut_lineage(part.unionByName(others), "merged-run")
-        part = part.drop("basetime")
-        part.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("storm_id").parquet(f"{wh.path(name)}/{run_folder(run)}")
+        (rows.where(F.col("basetime").isin([ntz_literal(r) for r in fresh])).sortWithinPartitions(*SERIES_PARTITIONS, *order)
+         .write.mode("append").partitionBy(*SERIES_PARTITIONS).parquet(wh.path(name)))
+    if not stored:
+        return
+    listed = F.col("basetime").isin([ntz_literal(r) for r in stored])
+    content = rows.where(listed)
+    if only is not None:
+        content = content.unionByName(wh.read(name).where(listed).join(only, only.columns, "left_anti"))
+    apart = Warehouse.scratch(wh.spark, "replaced-runs")
+    apart.write("runs", content.hint("rebalance", *SERIES_PARTITIONS), partition_by=["basetime"])
+    schema = content.drop("basetime").schema
+    nothing = wh.spark.createDataFrame([], schema).where(F.lit(False))  # the filter makes it a plan without tasks
+
+    def overwrite(run: _dt.datetime) -> None:
+        folder = f"runs/{run_folder(run)}"
+        part = wh.spark.read.schema(schema).parquet(apart.path(folder)) if apart.exists(folder) else nothing
+        (part.sortWithinPartitions("storm_id", *order).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("storm_id").parquet(f"{wh.path(name)}/{run_folder(run)}"))
+
+    with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
+        list(pool.map(inheritable_thread_target(wh.spark)(overwrite), stored))
+    wh.remove_own(apart.root)
 
 
 def publish_series(wh: Warehouse, staging_path: str, tracks: DataFrame, cells: DataFrame,

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from stormgrid import schemas
 from stormgrid.operators import risk, views
-from stormgrid.plans.store import Warehouse, flag_series, publish_series, split_series, stage_series
+from stormgrid.plans.store import Warehouse, flag_series, publish_series, replace_runs, split_series, stage_series
 
 RUN = dt.datetime(2024, 8, 1)
 OLD = dt.datetime(2024, 7, 31, 12)
@@ -95,6 +96,24 @@ def test_republished_run_drops_vanished_storms(spark, tmp_path, mode):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
 
 
+def test_stored_runs_are_replaced_from_one_pass_over_the_rows(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    runs = [RUN + dt.timedelta(days=d) for d in range(5)]
+    rows = spark.createDataFrame([(A, 1, 1, 20.0, TS, run, storm) for run in runs for storm in ("05W", "06W")], schemas.SERIES)
+    replace_runs(wh, "series", rows, runs)
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    new = rows.where((F.col("storm_id") == "05W") & (F.col("basetime") > F.lit(RUN))).withColumn("value", F.lit(30.0))
+    replace_runs(wh, "series", new.mapInArrow(count, schemas.SERIES), runs)
+    assert passed.value == 4
+    assert sorted(map(str, wh.read("series").collect())) == sorted(map(str, new.collect()))
+
+
 def test_null_keys_pass_foreign_key_checks(spark):
     staged = spark.createDataFrame([(None, 1, 1, 20.0, TS, RUN, "05W"), (A, None, None, float("nan"), TS, RUN, "05W"),
                                     (A, None, None, float("nan"), TS, RUN, "05W"), (A, 1, 9, 20.0, TS, RUN, "05W")],
