@@ -104,27 +104,31 @@ def stage_series(wh: Warehouse, series: DataFrame) -> str:
 
 
 def flag_series(staged: DataFrame, tracks: DataFrame, cells: DataFrame, series_types: DataFrame) -> DataFrame:
-    """Each different staged row once, with its number of copies and a flag per foreign key it breaks.
-
-    A null key passes its check.  Rows lie together by run, storm and ten-degree
-    band of latitude, so that writing them by run makes few files.
-    """
+    """The staged rows with a flag per foreign key that they break; a null key passes its check."""
     flagged = staged
     for key, parent, name in [("track_id", tracks, "track_fk"), ("cell_id", cells, "cell_fk"),
                               ("type_id", series_types, "type_fk")]:
         keys = parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn(name, F.lit(True))
         flagged = flagged.join(keys, key, "left").withColumn(name, F.col(key).isNotNull() & F.col(name).isNull())
+    return flagged
+
+
+def distinct_series(rows: DataFrame) -> DataFrame:
+    """Each different row once, in the order in which runs are stored.
+
+    Rows lie together by run, storm and ten-degree band of latitude, so that writing them by run makes few
+    files.  Copies are found in the sorted rows, so the sort that storing needs is the only one.
+    """
     band = F.floor(grid.centre_lat(F.col("cell_id")) / 10)
-    return (
-        flagged.withColumn("_band", band).repartition(*SERIES_PARTITIONS, "_band")
-        .groupBy(*schemas.SERIES.names, *CHECKS, "_band").agg(F.count(F.lit(1)).alias("copies")).drop("_band")
-    )
+    spread = rows.withColumn("_band", band).repartition(*SERIES_PARTITIONS, "_band")
+    same = Window.partitionBy(*SERIES_PARTITIONS, *SERIES_ORDER, "type_id", "ts", "value", "_band").orderBy("ts")
+    return spread.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*schemas.SERIES.names)
 
 
 def split_series(flagged: DataFrame) -> PublishResult:
-    """The rows of ``flag_series`` that pass every check, and the number of staged rows each check refuses."""
-    published = flagged.where(~F.greatest(*CHECKS)).select(*schemas.SERIES.names)
-    counts = flagged.agg(*[F.coalesce(F.sum(F.when(F.col(c), F.col("copies"))), F.lit(0)).alias(c) for c in CHECKS])
+    """The different rows of ``flag_series`` that pass every check, and the number of rows each check refuses."""
+    published = distinct_series(flagged.where(~F.greatest(*CHECKS)).select(*schemas.SERIES.names))
+    counts = flagged.agg(*[F.count_if(c).alias(c) for c in CHECKS])
     return PublishResult(published, counts.unpivot([], CHECKS, "check", "n_rows"))
 
 
@@ -183,23 +187,17 @@ def publish_series(wh: Warehouse, staging_path: str, tracks: DataFrame, cells: D
     returned, and other rows of their runs stay.
     """
     staged = wh.spark.read.schema(schemas.SERIES).parquet(staging_path)
-    # The checks run once; rejects, run list and published rows are read from what they stored.
-    checked_path = staging_path.rstrip("/") + "-checked"
-    flagged = flag_series(staged, tracks, cells, series_types)
-    flagged.write.mode("overwrite").partitionBy("basetime").parquet(checked_path)
-    flagged = wh.spark.read.schema(flagged.schema).parquet(checked_path)
-    result = split_series(flagged)
-    staged_runs = flagged.select("basetime") if only is None else flagged.select("basetime").union(only.select("basetime"))
+    result = split_series(flag_series(staged, tracks, cells, series_types))
+    staged_runs = staged.select("basetime") if only is None else staged.select("basetime").union(only.select("basetime"))
     runs = [r["basetime"] for r in staged_runs.distinct().collect() if r["basetime"] is not None]
     keys = None if only is None else only.select("track_id", "type_id")
-    replace_runs(wh, "series", result.published.sortWithinPartitions(*SERIES_PARTITIONS, "cell_id", "track_id"), sorted(runs), keys)
+    replace_runs(wh, "series", result.published, sorted(runs), keys, SERIES_ORDER)
     # The counts are a three-row summary; keep them before the staged files go.
     rejected = wh.spark.createDataFrame(result.rejected.collect(), "check string, n_rows long")
     rejected.withColumn("published_at", F.lit(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
                         .cast("timestamp_ntz")).write.mode("append").parquet(wh.path("publish_rejects"))
     if remove_staging:
         wh.remove_own(staging_path)
-        wh.remove_own(checked_path)
     stored = wh.read("series")
     if runs:
         stored = stored.where(F.col("basetime").isin([ntz_literal(r) for r in runs]))

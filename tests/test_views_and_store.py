@@ -96,6 +96,14 @@ def test_republished_run_drops_vanished_storms(spark, tmp_path, mode):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
 
 
+def test_publishing_keeps_one_staged_copy(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    types = spark.createDataFrame([(1, "hazard", "wind")], schemas.SERIES_TYPES)
+    staging = stage_series(wh, _series(spark))
+    publish_series(wh, staging, _tracks(spark), _cells(spark), types, remove_staging=False)
+    assert [str(p) for p in (tmp_path / "wh" / "staging").iterdir()] == [staging]
+
+
 def test_stored_runs_are_replaced_from_one_pass_over_the_rows(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     runs = [RUN + dt.timedelta(days=d) for d in range(5)]
