@@ -57,11 +57,11 @@ def cell_tiles(cells: DataFrame, tile_deg: float) -> DataFrame:
 
 
 def join_cells_by_tile(rows: DataFrame, tiled_cells: DataFrame, key: list[str]) -> DataFrame:
-    """Track rows with all cells of their tile, partitioned so that no task gets a whole busy basin.
+    """Track rows with all cells of their tile, both partitioned so that no task gets a whole busy basin.
 
     ``key`` tells the rows of a tile apart.  Rows of a crowded tile are dealt out in blocks by their key, and
     the tile's cells, which are few, go to every block.  The list of counts has at most one entry per
-    tile of the globe.  Partitioning the cells also spreads the work per pair if the rows are broadcast.
+    tile of the globe.  As both sides are partitioned, the work per pair is spread whichever is broadcast.
     """
     counts = rows.groupBy(*TILE).count().collect()
     # Cells are small but each meets many rows: the number of tasks follows the rows, not the cells' bytes.
@@ -69,13 +69,14 @@ def join_cells_by_tile(rows: DataFrame, tiled_cells: DataFrame, key: list[str])
     n_tasks = max(2 * rows.sparkSession.sparkContext.defaultParallelism, sum(r["count"] for r in counts) // (8 * BLOCK_ROWS))
     crowded = [(*r[:2], -(-r["count"] // BLOCK_ROWS)) for r in counts if r["count"] > BLOCK_ROWS]
     if not crowded:
-        return rows.join(tiled_cells.repartition(n_tasks, *TILE), TILE)
+        return rows.repartition(n_tasks, *TILE).join(tiled_cells.repartition(n_tasks, *TILE), TILE)
     blocks = F.broadcast(rows.sparkSession.createDataFrame(crowded, "tile_r int, tile_c int, _blocks int"))
     own = F.pmod(F.xxhash64(*key), F.coalesce("_blocks", F.lit(1)).cast("long")).cast("int")
     dealt = rows.join(blocks, TILE, "left").withColumn("_block", own).drop("_blocks")
     every = F.explode(F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1))
     cells = tiled_cells.join(blocks, TILE, "left").withColumn("_block", every).drop("_blocks")
-    return dealt.join(cells.repartition(n_tasks, *TILE, "_block"), [*TILE, "_block"]).drop("_block")
+    parts = [*TILE, "_block"]
+    return dealt.repartition(n_tasks, *parts).join(cells.repartition(n_tasks, *parts), parts).drop("_block")
 
 
 def _with_tile_cols(df: DataFrame, lon_lo: Column, lon_hi: Column, tile_deg: float) -> DataFrame:

@@ -146,3 +146,12 @@ def test_wind_work_is_spread_though_the_cells_are_few(spark):
     joined = wind.join_cells_by_tile(F.broadcast(rows), cells, ["i"]).withColumn("task", F.spark_partition_id())
     assert joined.count() == 3 * len(tiles)
     assert joined.select("task").distinct().count() >= 8
+
+
+def test_few_rows_and_few_cells_still_meet_in_many_tasks(spark):
+    rows = [(T0, "01W", i, True, T0, 10.0 * i, 20.0, 950.0, 1010.0, 40.0, 5.0, None, 0.0) for i in range(16)]
+    cells = _cells(spark, [(10.0 * i, 20.5) for i in range(16)])
+    near = wind.near_cells(_points(spark, rows).coalesce(1), cells, 300.0)
+    found = near.select("cell_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r["cell_id"] for r in found) == list(range(16))
+    assert len({r["task"] for r in found}) > 4
