@@ -195,7 +195,8 @@ def publish_with_tracks(wh: Warehouse, tracks: DataFrame, series: DataFrame, cel
 def store_points(wh: Warehouse, points: DataFrame) -> None:
     """Store the 3-hourly points of some tracks; points of other tracks stay."""
     runs = sorted(r["basetime"] for r in points.select("basetime").distinct().collect())
-    replace_runs(wh, "track_points", points.select(*schemas.TRACK_POINTS.names), runs, points.select("track_id").distinct())
+    together = points.select(*schemas.TRACK_POINTS.names).repartition("basetime", "storm_id")  # one file per run and storm
+    replace_runs(wh, "track_points", together, runs, points.select("track_id").distinct())
 
 
 def store_forecast(wh: Warehouse, out: ForecastOutput, cells: DataFrame, series_types: DataFrame,

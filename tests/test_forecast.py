@@ -89,3 +89,11 @@ def test_far_north_series_stay_inside_the_corridor(spark):
     open_reach = {r["cell_id"] for r in fc.run_forecast(raw, cells, none, NOW, buffer_deg=30.0).series.collect()}
     inside = {r["cell_id"] for r in wind.corridor_cells(raw, cells).collect()}
     assert found == open_reach & inside and found < open_reach
+
+
+def test_points_of_a_storm_are_stored_in_one_file(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    points = spark.createDataFrame([(i, NOW, 130.0, 15.0, RUN, "01W") for i in range(40)], "track_id long, ts timestamp_ntz, lon double, lat double, basetime timestamp_ntz, storm_id string")
+    fc.store_points(wh, points.repartition(8))
+    assert wh.read("track_points").count() == 40
+    assert len(list((tmp_path / "wh" / "track_points").rglob("*.parquet"))) == 1
