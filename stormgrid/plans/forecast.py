@@ -47,12 +47,14 @@ def landed_tracks(raw: DataFrame) -> DataFrame:
         F.min("storm_name").alias("storm_name"), F.min("basin").alias("basin"), F.min("category").alias("category"))
 
 
-def assign_track_ids(landed: DataFrame, stored: DataFrame, insert_time: _dt.datetime) -> DataFrame:
+def assign_track_ids(landed: DataFrame, stored: DataFrame, insert_time: _dt.datetime,
+                     run_order: DataFrame | None = None) -> DataFrame:
     """Give each landed track key its id.
 
     A key already stored keeps its smallest stored id.  New keys get M+1, M+2,
     ... in order of (basetime, storm_id, ensemble_no, is_ensemble false, true,
-    null), M being the largest stored id.  Numbering is distributed: counts per
+    null), M being the largest stored id.  With ``run_order`` (basetime, place),
+    runs are taken by place instead.  Numbering is distributed: counts per
     (run, storm), summed over ranges of them, give each group its offset, and a
     window inside each group (at most a few dozen members) numbers the keys.
     """
@@ -63,7 +65,10 @@ def assign_track_ids(landed: DataFrame, stored: DataFrame, insert_time: _dt.date
     matched = keyed.join(known, _KEY, "left")
     old = matched.where(F.col("track_id").isNotNull())
     new = matched.where(F.col("track_id").isNull()).drop("track_id")
-    groups = new.groupBy("basetime", "storm_id").agg(F.count(F.lit(1)).alias("_n")).repartitionByRange("basetime", "storm_id")
+    groups, by = new.groupBy("basetime", "storm_id").agg(F.count(F.lit(1)).alias("_n")), ["basetime", "storm_id"]
+    if run_order is not None:
+        groups, by = groups.join(F.broadcast(run_order), "basetime"), ["place", *by]
+    groups = groups.repartitionByRange(*by)
     # Stored with their partition: sampling could draw other borders when the plan runs again.
     groups = cut_lineage(groups.withColumn("_part", F.spark_partition_id()), "track-groups")
     # One number per partition goes through here; sums inside the partitions do the rest.
@@ -71,7 +76,7 @@ def assign_track_ids(landed: DataFrame, stored: DataFrame, insert_time: _dt.date
     for part, n in groups.groupBy("_part").agg(F.sum("_n")).orderBy("_part").collect():
         before[part], total = total, total + n
     start = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])[F.col("_part")] if before else F.lit(base)
-    inside = F.sum("_n").over(Window.partitionBy("_part").orderBy("basetime", "storm_id").rowsBetween(Window.unboundedPreceding, -1))
+    inside = F.sum("_n").over(Window.partitionBy("_part").orderBy(*by).rowsBetween(Window.unboundedPreceding, -1))
     offsets = groups.select("basetime", "storm_id", (start + F.coalesce(inside, F.lit(0))).alias("_off"))
     numbered = new.join(offsets, ["basetime", "storm_id"]).withColumn(
         "track_id",
@@ -126,8 +131,8 @@ class ForecastOutput(NamedTuple):
 def run_forecast(raw: DataFrame, cells: DataFrame, stored_tracks: DataFrame, insert_time: _dt.datetime,
                  buffer_deg: float = 6.0, max_km: float = 300.0, threshold: float = wind.GALE_MS,
                  type_id: int = 1, tile_deg: float = wind.DEFAULT_TILE_DEG,
-                 materialize: bool = True) -> ForecastOutput:
-    """The whole forecast transformation.
+                 materialize: bool = True, run_order: DataFrame | None = None) -> ForecastOutput:
+    """The whole forecast transformation; ``run_order`` is that of ``assign_track_ids``.
 
     With ``materialize`` the three results every later step reuses (storms
     that are not skipped, track ids, and the resampled points with their ids)
@@ -141,7 +146,7 @@ def run_forecast(raw: DataFrame, cells: DataFrame, stored_tracks: DataFrame, ins
 
     ok = keep(storms_with_corridor(raw, cells, buffer_deg, tile_deg, scratch), "storms")
     # All landed tracks are numbered, also those of skipped storms, so that ids equal those of a plain load.
-    meta = keep(assign_track_ids(landed_tracks(raw), stored_tracks, insert_time)
+    meta = keep(assign_track_ids(landed_tracks(raw), stored_tracks, insert_time, run_order)
                 .join(ok, ["basetime", "storm_id"], "left_semi"), "tracks")
     ids = meta.select(*TRACK_KEY[:3], _ie(), "track_id")
     pts = keep(

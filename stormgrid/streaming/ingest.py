@@ -1,11 +1,13 @@
 """Incremental forecast ingestion: each newly landed run is processed once, as a whole.
 
 The landing folder is read as a file stream.  Each micro-batch holds whole
-runs (the forecast centre delivers one file per run); inside a batch the runs
-are taken in landing order, and for each run the forecast job stores tracks,
-points and series, then the latest-run tables are refreshed.  The latest run
-is always the greatest stored basetime, so a late, older run is stored but
-never becomes latest.
+runs (the forecast centre delivers one file per run).  One forecast job stores
+tracks, points and series of all runs of a batch, so a backlog of runs takes
+no longer than its rows need; new tracks are numbered in landing order.  Then
+the latest-run tables are refreshed: runs that are stored together become
+visible together, and only the newest can be the latest.  The latest run is
+always the greatest stored basetime, so a late, older run is stored but never
+becomes latest.
 
 Restart safety: the stream checkpoint records which files were processed;
 a replayed run reuses the stored ids of its track keys and replaces its own
@@ -34,7 +36,7 @@ from stormgrid.streaming.sources import stream_table
 
 def process_batch(wh: Warehouse, cells: DataFrame, exposure: DataFrame, regions: DataFrame,
                   series_types: DataFrame, level: int):
-    """foreachBatch function: run the forecast job for every run of the batch, in landing order."""
+    """foreachBatch function: run the forecast job over all runs of the batch, then refresh the latest-run tables."""
     assigned = {}
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -48,17 +50,16 @@ def process_batch(wh: Warehouse, cells: DataFrame, exposure: DataFrame, regions:
         batch.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("basetime").parquet(landed)
         rows = spark.read.schema(schemas.RAW_TRACKS).parquet(landed)
         everything = spark.read.schema(schemas.RAW_TRACKS).parquet(wh.path("landed")).select(rows.columns)
-        # One row per run in the batch: a short list that fixes the processing order.
-        order = rows.groupBy("basetime").agg(F.min("landed_at").alias("first_landed")).orderBy(
-            "first_landed", "basetime").collect()
-        for r in order:
-            run = r["basetime"]
-            run_rows = everything.where(F.col("basetime") == ntz_literal(run))
-            out = fc.run_forecast(run_rows, cells, wh.read("tracks"), _dt.datetime.now(_dt.timezone.utc)
-                                  .replace(tzinfo=None))
-            fc.store_forecast(wh, out, cells, series_types)
-            refresh_latest(wh, wh.read("tracks"), wh.read("series"), cells, exposure, regions, level,
-                           assigned["cells"])
+        # One row per run in the batch: a short list that fixes the order of new track ids.
+        runs = [r["basetime"] for r in rows.groupBy("basetime").agg(F.min("landed_at").alias("first_landed")).orderBy(
+            "first_landed", "basetime").collect()]
+        if not runs:
+            return
+        order = spark.createDataFrame([(run, place) for place, run in enumerate(runs)], "basetime timestamp_ntz, place int")
+        out = fc.run_forecast(everything.where(F.col("basetime").isin([ntz_literal(r) for r in runs])), cells, wh.read("tracks"),
+                              _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), run_order=order)
+        fc.store_forecast(wh, out, cells, series_types)
+        refresh_latest(wh, wh.read("tracks"), wh.read("series"), cells, exposure, regions, level, assigned["cells"])
 
     return process
 

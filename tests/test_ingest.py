@@ -73,3 +73,24 @@ def test_ingest_equals_batch_and_late_run_is_not_latest(spark, tmp_path):
     assert [r["latest"] for r in latest] == [NEW]
     # Every track key has exactly one id.
     assert wh.read("tracks").groupBy("basetime", "ensemble_no").count().where("count > 1").count() == 0
+
+
+def test_runs_that_land_together_take_one_forecast(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "tables")
+    cells = _cells(spark)
+    cells.write.parquet(f"{root}/cells.parquet")
+    for name in ("tracks", "exposure", "regions"):
+        spark.createDataFrame([], schemas.TABLES[name]).write.parquet(f"{root}/{name}.parquet")
+    spark.createDataFrame([(1, "hazard", "wind")], schemas.SERIES_TYPES).write.parquet(f"{root}/series_types.parquet")
+    rows = _run_rows(NEW, NEW + dt.timedelta(hours=7)) + _run_rows(OLD, NEW + dt.timedelta(hours=9))
+    spark.createDataFrame(rows, schemas.RAW_TRACKS).write.parquet(f"{root}/raw_tracks.parquet")
+    calls, run_forecast = [], fc.run_forecast
+    monkeypatch.setattr(fc, "run_forecast", lambda *args, **more: calls.append(1) or run_forecast(*args, **more))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    assert {r["basetime"] for r in ingest_runs(spark, root, wh).select("basetime").distinct().collect()} == {NEW, OLD}
+    assert len(calls) == 1
+    # The newer run landed first, so its tracks have the first ids.
+    ids = sorted((r["track_id"], r["basetime"], r["ensemble_no"]) for r in wh.read("tracks").collect())
+    assert ids == [(1 + 3 * i + m, run, m) for i, run in enumerate((NEW, OLD)) for m in range(3)]
+    latest = spark.read.parquet(wh.path("latest_run_tracks")).select("latest").distinct().collect()
+    assert [r["latest"] for r in latest] == [NEW]
