@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormgrid import schemas
+from stormgrid.functions import grid
 from stormgrid.operators.wind import GALE_MS
 from stormgrid.plans.store import SERIES_PARTITIONS, Warehouse
 from stormgrid.schemas import TRACK_KEY
@@ -40,9 +41,12 @@ def judge_series(series: DataFrame, tracks: DataFrame, cells: DataFrame, series_
         "cell_id", F.coalesce("kept_id", "track_id").alias("track_id"), "type_id", "value", "ts",
         F.when(F.col("kept_id").isNull(), F.col("basetime")).otherwise(F.col("run")).alias("basetime"),
         F.when(F.col("kept_id").isNull(), F.col("storm_id")).otherwise(F.col("storm")).alias("storm_id"), "reason")
-    best = Window.partitionBy(*SERIES_KEY).orderBy(F.col("reason").isNotNull(), F.desc("value"))
+    # Sound rows with one key have one run, storm and band too.  So copies meet where rows lie as they are stored.
+    band = F.floor(grid.centre_lat(F.col("cell_id")) / 10)
+    spread = moved.withColumn("band", band).repartition(*SERIES_PARTITIONS, "band")
+    best = Window.partitionBy(*SERIES_PARTITIONS, *SERIES_KEY, "band").orderBy(F.col("reason").isNotNull(), F.desc("value"))
     copy = F.col("reason").isNull() & (F.row_number().over(best) > 1)
-    return moved.withColumn("reason", F.when(copy, "copy").otherwise(F.col("reason")))
+    return spread.withColumn("reason", F.when(copy, "copy").otherwise(F.col("reason"))).drop("band")
 
 
 def repair_warehouse(wh: Warehouse, cells: DataFrame, series_types: DataFrame) -> DataFrame:
@@ -58,8 +62,7 @@ def repair_warehouse(wh: Warehouse, cells: DataFrame, series_types: DataFrame) -
     if not removed.isEmpty():
         removed.write.mode("append").parquet(wh.path("removed_series"))
     kept = judged.where("reason is null").drop("reason")
-    # Small runs share tasks, and a run that would fill one is split.
-    spread = kept.hint("rebalance", *SERIES_PARTITIONS).sortWithinPartitions(*SERIES_PARTITIONS, "cell_id")
-    spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*SERIES_PARTITIONS).parquet(wh.path("series"))
+    # The judged rows lie together by run and storm, so they are stored without another shuffle.
+    kept.sortWithinPartitions(*SERIES_PARTITIONS, "cell_id").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*SERIES_PARTITIONS).parquet(wh.path("series"))
     wh.write("tracks", tracks.where("track_id = kept_id").select(*schemas.TRACKS.names))
     return wh.read("series")

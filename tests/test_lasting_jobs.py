@@ -103,3 +103,19 @@ def test_losses_follow_the_forecast_wind(spark, tmp_path):
     for r in rows:
         n, total = lost[ids[tuple(r[:4])], r["region_key"]]
         assert r["n_cells"] == n and math.isclose(r["loss"], total, rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_judged_rows_of_a_storm_lie_together(spark):
+    cell, setting = (3 << 56) + (200 << 28) + 400, "spark.sql.adaptive.coalescePartitions.enabled"
+    tracks = spark.createDataFrame([(i, RUN, "05W", "Made", i, True, "WP", "1", RUN) for i in range(40)], schemas.TRACKS)
+    series = spark.createDataFrame([(cell + i % 3, i, 1, 20.0, RUN, RUN, "05W") for i in range(40)], schemas.SERIES)
+    cells = spark.createDataFrame([(cell + i, 20.25, 10.25, 5.0) for i in range(3)], schemas.CELLS)
+    types = spark.createDataFrame([(1, "hazard", "wind")], schemas.SERIES_TYPES)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        judged = repair.judge_series(series, repair.kept_tracks(tracks), cells, types)
+        tasks = [r[1] for r in judged.where("reason is null").select("track_id", F.spark_partition_id()).collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert len(tasks) == 40 and len(set(tasks)) == 1
