@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stormgrid.llm.filters import drop_rows
-from stormgrid.llm.text import ALPHANUMERIC, blocks, byte_values, ragged, rows_of, words
+from stormgrid.llm.text import ALPHANUMERIC, blocks, byte_values, ragged, releasing, rows_of, words
 from stormgrid.session import cut_lineage
 
 VALUES = byte_values(ALPHANUMERIC)
@@ -39,6 +39,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     the case of A to Z.  A null text has no words; rows with null or repeated ids are kept.
     """
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
@@ -149,6 +150,7 @@ def _covered(spans: np.ndarray) -> np.ndarray:
 
 
 def _search(index: DataFrame, queries: Broadcast, slack: int) -> DataFrame:
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -182,6 +184,7 @@ def _search(index: DataFrame, queries: Broadcast, slack: int) -> DataFrame:
 def _word_counts(index: DataFrame, terms: np.ndarray) -> np.ndarray:
     """How often each of the sorted words stands in the corpus."""
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(terms), np.int64)
         for batch in batches:

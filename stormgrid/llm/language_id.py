@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stormgrid.llm.text import blocks, byte_values, hash_runs, mix, powers, words
+from stormgrid.llm.text import blocks, byte_values, hash_runs, mix, powers, releasing, words
 
 LETTERS = b"abcdefghijklmnopqrstuvwxyz'" + bytes(range(128, 256))
 VALUES = byte_values(LETTERS + b" ", fold_case=False)
@@ -275,6 +275,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     key = docs.schema["doc_id"].dataType.simpleString()
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(shared.value)
         for batch in batches:

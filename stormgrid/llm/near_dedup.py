@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.llm.filters import drop_rows
 from stormgrid.operators.graph import components
-from stormgrid.llm.text import BLOCK_ROWS, NOT_SPACE, Block, blocks, byte_values, mix, rows_of, words
+from stormgrid.llm.text import BLOCK_ROWS, NOT_SPACE, Block, blocks, byte_values, mix, releasing, rows_of, words
 from stormgrid.session import cut_lineage
 
 VALUES = byte_values(NOT_SPACE)
@@ -96,6 +96,7 @@ def estimate(one: np.ndarray, two: np.ndarray, n_one: np.ndarray, n_two: np.ndar
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
     """Per document: number of shingles, two sums that tell equal sets, and the registers."""
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
@@ -122,6 +123,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 def _bands(sets: DataFrame) -> DataFrame:
     """One row per set and band: the hash of the band's registers."""
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = np.random.default_rng(6).integers(1, 1 << 63, (BANDS, ROWS), np.uint64) | np.uint64(1)
         for batch in batches:
@@ -136,6 +138,7 @@ def _bands(sets: DataFrame) -> DataFrame:
 def _compare(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """Add to pairs of ids their similarity, and whether it is exact or ruled out by the estimate."""
 
+    @releasing
     def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, REGISTERS) for c in ("registers_a", "registers_b"))
@@ -144,6 +147,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> D
             found = np.concatenate([np.zeros(0), *(estimate(one[p], two[p], n_one[p], n_two[p]) for p in parts)])
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found)], ["a", "b", "similarity"])
 
+    @releasing
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
@@ -189,6 +193,7 @@ def _deviations(members: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     misses a link with the centre.
     """
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p = PERCENT / 100
         for batch in batches:

@@ -7,7 +7,8 @@ steps compare and count integers instead of strings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,21 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Let a function over Arrow batches give back unused memory at its end.
+
+    Python workers stay for later tasks, and Arrow keeps the memory of freed batches.  Idle workers would
+    hold it while Spark needs it for sorts and joins.
+    """
+
+    @wraps(run)
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return wrapped
+
+
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """Split a text column into blocks of at most ``BLOCK_ROWS`` texts and, but for single long texts,
     ``limit`` bytes; a null text counts as empty."""

@@ -15,7 +15,9 @@ from tokenizers import Tokenizer
 
 from stormgrid.llm.text import Block, blocks, byte_values, hash_runs, ragged
 
-MAX_PIECES, BLOCK = 400_000, 1 << 20
+MAX_PIECES, BLOCK = 150_000, 1 << 20
+PART = 1 << 18  # bytes of text whose pieces are cut and looked up together
+LEARNED_AT_ONCE = 1 << 11  # pieces that the tokenizer encodes together, as it needs far more memory than their ids
 SPACE, LETTER, DIGIT, MARK, GLUE = range(5)
 
 
@@ -56,8 +58,10 @@ class WordEncoder:
             raw = block.data.tobytes()
             if any(s in raw for s in self.special):
                 yield block.row, *self._by_library(block, raw)
-            else:
-                yield block.row, *self._by_pieces(block, raw)
+                continue
+            own = texts[block.row : block.row + len(block.offsets) - 1]
+            ids, ends = zip(*(self._by_pieces(part, part.data.tobytes()) for part in blocks(own, PART)))
+            yield block.row, np.concatenate(ids), np.r_[0, np.cumsum(np.concatenate([np.diff(e) for e in ends]))]
 
     def _by_library(self, block: Block, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
         ends = block.offsets.tolist()
@@ -74,7 +78,9 @@ class WordEncoder:
         new = [i for i, key in enumerate(keys) if key not in self.rows]
         if new:
             ends = np.r_[starts[1:], len(raw)]
-            self._learn([keys[i] for i in new], [raw[starts[j] : ends[j]] for j in first[new]])
+            for at in range(0, len(new), LEARNED_AT_ONCE):
+                some = new[at : at + LEARNED_AT_ONCE]
+                self._learn([keys[i] for i in some], [raw[starts[j] : ends[j]] for j in first[some]])
         rows = np.fromiter(map(self.rows.__getitem__, keys), np.int64, len(keys))[inverse]
         lengths = self.lengths[rows]
         total = np.r_[0, np.cumsum(lengths)]

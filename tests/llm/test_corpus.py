@@ -11,16 +11,18 @@ import zlib
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from stormgrid.llm import decontamination, exact_dedup, language_id, near_dedup, packing, records, repeats, sharding, toxicity, url_filter
+from stormgrid.llm import decontamination, exact_dedup, language_id, near_dedup, packing, records, repeats, sharding, tokens, toxicity, url_filter
 from stormgrid.llm.checksum import crc32c
 from stormgrid.llm.queries import PIECES, URL_RULES, tokenizer_path
 from stormgrid.operators.graph import components
-from stormgrid.session import work_path
+from stormgrid.session import BATCH_BYTES, cut_lineage, work_path
 
 random = np.random.default_rng(3)
 VOCABULARY = ["".join(random.choice(list("abcdeéñ"), random.integers(1, 8))) for _ in range(400)]
@@ -313,3 +315,25 @@ def test_groups_of_items_keep_all_windows():
 def test_folders_under_any_scheme():
     found = [records.folder_uri(p) for p in ("/a/b", "file:/a/b", "s3a://bucket/a", "s3n://bucket/a", "hdfs://host/a")]
     assert found == ["file:///a/b", "file:///a/b", "s3://bucket/a", "s3://bucket/a", "hdfs://host/a"]
+
+
+def test_long_texts_travel_and_are_stored_in_small_portions(spark, tmp_path):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes], "rows": [batch.num_rows]})
+
+    texts = spark.range(0, 1500, 1, 1).select(F.expr("repeat(sha2(string(id), 512), 160)").alias("text"))
+    before = spark.conf.get(BATCH_BYTES)
+    found = cut_lineage(texts.mapInArrow(sizes, "bytes long, rows long")).collect()
+    assert sum(r["rows"] for r in found) == 1500 and max(r["bytes"] for r in found) < 5 << 20
+    assert spark.conf.get(BATCH_BYTES) == before
+    assert cut_lineage(texts, path=str(tmp_path / "texts")).distinct().count() == 1500
+
+
+def test_texts_encoded_in_parts_keep_the_library_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "PART", 300)
+    monkeypatch.setattr(tokens, "LEARNED_AT_ONCE", 7)
+    library = Tokenizer.from_file(tokenizer_path())
+    texts = [t for t in TEXTS if "<|" not in (t or "")]
+    for _, ids, ends in tokens.WordEncoder(tokenizer_path(), 500).encode(pa.array(texts)):
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
