@@ -337,3 +337,24 @@ def test_texts_encoded_in_parts_keep_the_library_ids(monkeypatch):
     texts = [t for t in TEXTS if "<|" not in (t or "")]
     for _, ids, ends in tokens.WordEncoder(tokenizer_path(), 500).encode(pa.array(texts)):
         assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+class OnlyManyWords:
+    """A tokenizer that takes no text of a single word."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def encode_batch_fast(self, texts, **options):
+        assert all(max(t) > "ÿ" or set(t) & set("'×÷") for t in texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_single_words_need_no_normalising():
+    library = Tokenizer.from_file(tokenizer_path())
+    signs = [chr(i) for i in [*range(128), *range(0xC0, 0x100)]]
+    texts = [*signs, *(f"Ab{c}{c.upper()}d" for c in signs if c != "ÿ"), "DÉJÀ vu, 12!!", "l'été d'Ötzi", "Ġa привет"]
+    encoder = tokens.WordEncoder(tokenizer_path())
+    encoder.tokenizer = OnlyManyWords(encoder.tokenizer)
+    found = [ids[a:b].tolist() for _, ids, ends in encoder.encode(pa.array(texts)) for a, b in zip(ends, ends[1:])]
+    assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
