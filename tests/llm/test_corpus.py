@@ -358,3 +358,13 @@ def test_single_words_need_no_normalising():
     encoder.tokenizer = OnlyManyWords(encoder.tokenizer)
     found = [ids[a:b].tolist() for _, ids, ends in encoder.encode(pa.array(texts)) for a, b in zip(ends, ends[1:])]
     assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_most_pieces_of_a_large_vocabulary_are_encoded_once(monkeypatch):
+    learned, learn = [], tokens.WordEncoder._learn
+    monkeypatch.setattr(tokens.WordEncoder, "_learn", lambda self, first, *rest: learned.append(len(first)) or learn(self, first, *rest))
+    letters = np.array(list("abcdefghijklmnopqrst"))
+    text = " ".join("".join(letters[[i % 20, i // 20 % 20, i // 400 % 20, i // 8000]]) for i in range(160_000))
+    encoder = tokens.WordEncoder(tokenizer_path())
+    first, second = [[ids.tolist() for _, ids, _ in encoder.encode(pa.array([text[i : i + 100_000] for i in range(0, len(text), 100_000)]))] for _ in range(2)]
+    assert first == second and sum(learned) < 1.3 * 160_000
