@@ -368,3 +368,15 @@ def test_most_pieces_of_a_large_vocabulary_are_encoded_once(monkeypatch):
     encoder = tokens.WordEncoder(tokenizer_path())
     first, second = [[ids.tolist() for _, ids, _ in encoder.encode(pa.array([text[i : i + 100_000] for i in range(0, len(text), 100_000)]))] for _ in range(2)]
     assert first == second and sum(learned) < 1.3 * 160_000
+
+
+def test_records_hold_the_library_ids_when_few_pieces_are_kept(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_IDS", 90)
+    monkeypatch.setattr(tokens, "PART", 200)
+    library = Tokenizer.from_file(tokenizer_path())
+    texts = [prose(40) for _ in range(60)]
+    encoder = tokens.WordEncoder(tokenizer_path(), 16)
+    for _ in range(2):
+        found = [ids[a:b].tolist() for _, ids, ends in encoder.encode(pa.array(texts)) for a, b in zip(ends, ends[1:])]
+        assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(encoder.hashes) == 16 and encoder.n_ids < 1000
